@@ -48,3 +48,18 @@ def parse_iso_date(c) -> Column:
 def parse_stored_date(c) -> Column:
     """Date text of a stored posting: ISO first, then the 'Month D, YYYY' form, else null."""
     return F.coalesce(parse_iso_date(c), parse_posted_date(c))
+
+
+def _utc_wall_clock(c) -> Column:
+    """A timestamp shifted so that its session-time-zone reading is its UTC reading."""
+    return F.to_utc_timestamp(_col(c), F.current_timezone())
+
+
+def utc_day(c) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(_utc_wall_clock(c))
+
+
+def utc_hour(c) -> Column:
+    """A timestamp truncated to its UTC hour."""
+    return F.from_utc_timestamp(F.date_trunc("hour", _utc_wall_clock(c)), F.current_timezone())

@@ -119,11 +119,11 @@ def classify(cards: DataFrame, boards: DataFrame) -> DataFrame:
     })
 
 
-def rejects(classified: DataFrame, key: str) -> DataFrame:
-    """One row per dropped or rejected card: stage and error codes."""
+def rejects(classified: DataFrame, key: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per dropped or rejected card: stage and error codes (plus ``extra`` columns)."""
     dropped = F.col("status") == "dropped"
-    return (classified.filter(F.col("status") != "valid")
-            .select(key, "card_pos",
+    return (classified.filter(F.col("status").isin("dropped", "rejected"))
+            .select(key, "card_pos", *extra,
                     F.when(dropped, F.lit(EXTRACT_STAGE)).otherwise(F.lit(VALIDATE_STAGE))
                     .alias("stage"),
                     F.when(dropped, F.array(F.col("drop_reason"))).otherwise(F.col("errors"))

@@ -24,17 +24,21 @@ from ..session import ensure_workers_can_import, spread_for_parsing
 PAGES_PER_BATCH = 64
 
 
-def record_schema(pages: DataFrame, profile: ExtractionProfile, keep: Sequence[str]) -> StructType:
+def record_schema(pages: DataFrame, profile: ExtractionProfile, keep: Sequence[str],
+                  keep_empty_pages: bool = False) -> StructType:
     fields = [pages.schema[c] for c in keep]
-    fields.append(StructField(profile.position_column, IntegerType(), False))
+    fields.append(StructField(profile.position_column, IntegerType(), keep_empty_pages))
     fields += [StructField(c, StringType(), True) for c, _ in profile.first_text]
-    fields += [StructField(c, ArrayType(StringType(), False), False) for c, _ in profile.all_text]
+    fields += [StructField(c, ArrayType(StringType(), False), keep_empty_pages)
+               for c, _ in profile.all_text]
     fields += [StructField(c, StringType(), True) for c, _, _ in profile.attributes]
     return StructType(fields)
 
 
-def _extractor(profile: ExtractionProfile, keep: Sequence[str], arrow_schema: pa.Schema):
+def _extractor(profile: ExtractionProfile, keep: Sequence[str], arrow_schema: pa.Schema,
+               keep_empty_pages: bool):
     keep = list(keep)
+    blank = [None] * len(profile.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for big in batches:
@@ -44,7 +48,13 @@ def _extractor(profile: ExtractionProfile, keep: Sequence[str], arrow_schema: pa
                 positions: list[int] = []
                 values: list[list] = [[] for _ in profile.columns]
                 for i, markup in enumerate(batch.column("html").to_pylist()):
-                    for pos, record in enumerate(extract_records(markup, profile)):
+                    records = extract_records(markup, profile)
+                    if not records and keep_empty_pages:
+                        rows.append(i)
+                        positions.append(None)
+                        for k in range(len(blank)):
+                            values[k].append(None)
+                    for pos, record in enumerate(records):
                         rows.append(i)
                         positions.append(pos)
                         for k, v in enumerate(record):
@@ -61,14 +71,17 @@ def _extractor(profile: ExtractionProfile, keep: Sequence[str], arrow_schema: pa
 
 
 def extract(pages: DataFrame, profile: ExtractionProfile = JOB_CARDS,
-            keep: Sequence[str] = ("page_id",)) -> DataFrame:
+            keep: Sequence[str] = ("page_id",), keep_empty_pages: bool = False) -> DataFrame:
     """One row per record of each page, numbered from 0 in document order per page.
 
     ``keep`` names page columns copied onto every record. A null page yields no records, and a
-    page without matching elements yields none.
+    page without matching elements yields none; with ``keep_empty_pages`` each such page yields
+    one marker row instead, whose position and fields are null, so that page-level counts see
+    every page without joining back to the page table.
     """
     spark = pages.sparkSession
     ensure_workers_can_import(spark)
-    schema = record_schema(pages, profile, keep)
+    schema = record_schema(pages, profile, keep, keep_empty_pages)
     source = spread_for_parsing(pages.select(*keep, "html"))
-    return source.mapInArrow(_extractor(profile, keep, to_arrow_schema(schema)), schema)
+    run = _extractor(profile, keep, to_arrow_schema(schema), keep_empty_pages)
+    return source.mapInArrow(run, schema)
