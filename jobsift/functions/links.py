@@ -29,6 +29,11 @@ USES_NETLOC = ["", "ftp", "http", "gopher", "nntp", "telnet", "imap", "wais", "f
                "https", "shttp", "snews", "prospero", "rtsp", "rtsps", "rtspu", "rsync", "svn",
                "svn+ssh", "sftp", "nfs", "git", "git+ssh", "ws", "wss", "itms-services"]
 
+# Schemes whose last path segment may carry ';params' (the standard library's
+# urllib.parse.uses_params); for other schemes a ';' is part of the path.
+USES_PARAMS = ["", "ftp", "hdl", "prospero", "http", "imap", "https", "shttp", "rtsp", "rtsps",
+               "rtspu", "sip", "sips", "mms", "sftp", "tel"]
+
 # A link that starts with '/' is simply appended to a bare-origin base unless it holds one of:
 # tab/CR/LF, a leading '//', a '.' or '..' segment, an empty trailing ';', '?' or '#', an empty
 # ';params' before '?' or '#', or an empty query before '#'.
@@ -112,11 +117,13 @@ def is_http_link(c) -> Column:
 def _url_parts(c: Column) -> dict[str, Column]:
     s = _unsafe_removed(c)
     path = F.regexp_extract(s, _SPLIT, 3)
+    scheme = F.lower(F.regexp_extract(s, _SPLIT, 1))
+    has_params = scheme.isin(USES_PARAMS)
     return {
-        "scheme": F.lower(F.regexp_extract(s, _SPLIT, 1)),
+        "scheme": scheme,
         "authority": F.substring(F.regexp_extract(s, _SPLIT, 2), 3, 1 << 30),
-        "path": F.regexp_extract(path, _PARAMS, 1),
-        "params": F.regexp_extract(path, _PARAMS, 2),
+        "path": F.when(has_params, F.regexp_extract(path, _PARAMS, 1)).otherwise(path),
+        "params": F.when(has_params, F.regexp_extract(path, _PARAMS, 2)).otherwise(F.lit("")),
         "full_path": path,
         "query": F.regexp_extract(s, _SPLIT, 4),
         "fragment": F.regexp_extract(s, _SPLIT, 5),
