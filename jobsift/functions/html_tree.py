@@ -1,7 +1,6 @@
 """HTML tree building for captured pages, following the HTML Standard's "in body" rules.
 
-Tokens come from the standard library's ``html.parser``; this module turns them into a tree the
-way a browser does, which matters for messy pages: ``<p>`` and ``<li>`` are closed implicitly,
+Tokens come from :mod:`.html_tokens`; this module turns them into a tree the way a browser does, which matters for messy pages: ``<p>`` and ``<li>`` are closed implicitly,
 unclosed formatting elements such as ``<b>`` are re-opened where text follows, misnested
 formatting end tags go through the adoption agency algorithm, void elements never get children,
 ``</p>`` without an open paragraph creates an empty one, and CR LF is read as LF. Script and
@@ -16,7 +15,8 @@ elements.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+
+from .html_tokens import tokenize
 
 # Elements that never have content.
 VOID_ELEMENTS = frozenset(
@@ -59,7 +59,7 @@ LIST_ITEM_SCOPE = SCOPE_BOUNDARY | {"ol", "ul"}
 RAW_TEXT = ("script", "style")
 
 _ASCII_WS = re.compile(r"[ \t\n\f\r]+")
-_TRUNCATED_TAG = re.compile(r"<[A-Za-z/!?][^>]*\Z")
+_NO_CLASSES: frozenset[str] = frozenset()
 
 
 class Comment:
@@ -74,7 +74,7 @@ class Comment:
 class Element:
     """An element node. ``children`` holds Elements, Comments and ``str`` text nodes."""
 
-    __slots__ = ("tag", "attrs", "children", "parent", "is_open", "ended", "_classes")
+    __slots__ = ("tag", "attrs", "children", "parent", "is_open", "ended", "classes")
 
     def __init__(self, tag: str, attrs: dict[str, str]):
         self.tag = tag
@@ -83,14 +83,9 @@ class Element:
         self.parent: Element | None = None
         self.is_open = False
         self.ended = False  # closed by its own end tag, as opposed to implicitly or by EOF
-        self._classes: frozenset[str] | None = None
-
-    @property
-    def classes(self) -> frozenset[str]:
-        if self._classes is None:
-            value = self.attrs.get("class", "")
-            self._classes = frozenset(t for t in _ASCII_WS.split(value) if t)
-        return self._classes
+        value = attrs.get("class")
+        self.classes = (frozenset(t for t in _ASCII_WS.split(value) if t) if value
+                        else _NO_CLASSES)
 
     def append(self, node) -> None:
         if isinstance(node, str):
@@ -121,11 +116,10 @@ class Element:
 _MARKER = object()
 
 
-class TreeBuilder(HTMLParser):
-    """Builds an element tree from one document; use :func:`parse_html`."""
+class TreeBuilder:
+    """Builds an element tree from one document's tokens; use :func:`parse_html`."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.document = Element("#document", {})
         self.document.is_open = True
         self.stack: list[Element] = [self.document]
@@ -304,16 +298,20 @@ class TreeBuilder(HTMLParser):
         return False
 
     # --- tokens ---------------------------------------------------------------------
-    def handle_startendtag(self, tag, attrs):
-        # A trailing "/" means nothing on HTML elements: the start tag stands alone.
-        self.handle_starttag(tag, attrs)
+    def feed(self, tokens) -> None:
+        for token in tokens:
+            kind = token[0]
+            if kind == "text":
+                self.handle_data(token[1])
+            elif kind == "start":
+                self.handle_starttag(token[1], token[2])
+            elif kind == "end":
+                self.handle_endtag(token[1])
+            else:
+                self.handle_comment(token[1])
 
-    def handle_starttag(self, tag, attrs):
+    def handle_starttag(self, tag, attributes: dict[str, str]):
         self.skip_newline = False
-        attributes: dict[str, str] = {}
-        for name, value in attrs:
-            if name not in attributes:  # the first of repeated attributes wins
-                attributes[name] = "" if value is None else value
         if tag in ("html", "body", "head"):
             return
         if tag in CLOSES_PARAGRAPH:
@@ -444,7 +442,7 @@ class TreeBuilder(HTMLParser):
             self._pop_until((tag,), by_end_tag=True)
             self._clear_formatting_to_marker()
         elif tag == "br":
-            self.handle_starttag("br", [])
+            self.handle_starttag("br", {})
         else:
             self._any_other_end_tag(tag)
 
@@ -479,24 +477,10 @@ class TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.current.children.append(Comment(data))
 
-    def handle_decl(self, decl):
-        pass
-
-    def handle_pi(self, data):
-        pass
-
-    def unknown_decl(self, data):
-        pass
-
 
 def parse_html(markup: str) -> Element:
     """Parse one document and return its root node."""
     text = markup.replace("\r\n", "\n").replace("\r", "\n")
-    # A tag cut off by the end of the input is dropped, not read as text.
-    cut = _TRUNCATED_TAG.search(text, max(0, text.rfind("<")))
-    if cut is not None:
-        text = text[: cut.start()]
     builder = TreeBuilder()
-    builder.feed(text)
-    builder.close()
+    builder.feed(tokenize(text))
     return builder.document

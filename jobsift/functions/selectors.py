@@ -108,58 +108,56 @@ NAV_LINKS = ExtractionProfile(
 )
 
 
-def _walk(root: Element):
-    """Yield ``(element, None)`` for descendant elements and ``(parent, text)`` for text nodes,
-    in document order."""
-    stack = [(root, iter(root.children))]
-    while stack:
-        parent, it = stack[-1]
-        for child in it:
-            if isinstance(child, str):
-                yield parent, child
-            elif isinstance(child, Element):
-                yield child, None
-                stack.append((child, iter(child.children)))
-                break
-        else:
-            stack.pop()
+def _step(chains, state: tuple[int, ...], el: Element):
+    """Advance each chain's matched-prefix length at ``el``; also report which chains ``el``
+    completes. Greedy matching of the earliest ancestors is exact for descendant combinators."""
+    nxt = []
+    done = []
+    for chain, k in zip(chains, state):
+        last = len(chain) - 1
+        done.append(k == last and chain[last].matches(el))
+        nxt.append(k + 1 if k < last and chain[k].matches(el) else k)
+    return tuple(nxt), done
 
 
 def extract_record(item: Element, profile: ExtractionProfile) -> list:
     """Field values of one record, in ``profile.columns`` order."""
     comp = profile.compiled()
-    n_first, n_all = len(comp["first"]), len(comp["all"])
+    first_chains, all_chains = comp["first"], comp["all"]
+    attr_chains = [c for c, _ in comp["attr"]]
+    attr_names = [a for _, a in comp["attr"]]
+    chains = first_chains + all_chains + attr_chains
+    n_first, n_all = len(first_chains), len(all_chains)
     first: list = [None] * n_first
     every: list[list[str]] = [[] for _ in range(n_all)]
-    attrs: list = [None] * len(comp["attr"])
-    memo: dict[int, tuple] = {}
-
-    def hits(el: Element) -> tuple:
-        key = id(el)
-        found = memo.get(key)
-        if found is None:
-            found = (
-                tuple(_matches_chain(el, c, item) for c in comp["first"]),
-                tuple(_matches_chain(el, c, item) for c in comp["all"]),
-            )
-            memo[key] = found
-        return found
-
-    for node, text in _walk(item):
-        if text is None:
-            for k, (chain, attr) in enumerate(comp["attr"]):
-                if attrs[k] is None and attr in node.attrs and _matches_chain(node, chain, item):
-                    attrs[k] = node.attrs[attr]
-            continue
-        if node is item:
-            continue  # the record's own text is not inside the record
-        in_first, in_all = hits(node)
-        for k in range(n_first):
-            if in_first[k] and first[k] is None:
-                first[k] = text
-        for k in range(n_all):
-            if in_all[k]:
-                every[k].append(text)
+    attrs: list = [None] * len(attr_chains)
+    n_text = n_first + n_all
+    # The record itself may match the leading steps of a field selector, not its last one.
+    start, _ = _step(chains, (0,) * len(chains), item)
+    stack = [(iter(item.children), start, [False] * len(chains))]
+    while stack:
+        children, state, parent_done = stack[-1]
+        for child in children:
+            if isinstance(child, str):
+                # Text nodes are visited in document order.
+                for k in range(n_text):
+                    if parent_done[k]:
+                        if k < n_first:
+                            if first[k] is None:
+                                first[k] = child
+                        else:
+                            every[k - n_first].append(child)
+                continue
+            if not isinstance(child, Element):
+                continue
+            inner, done = _step(chains, state, child)
+            for k, name in enumerate(attr_names):
+                if attrs[k] is None and done[n_text + k] and name in child.attrs:
+                    attrs[k] = child.attrs[name]
+            stack.append((iter(child.children), inner, done))
+            break
+        else:
+            stack.pop()
     return first + every + attrs
 
 

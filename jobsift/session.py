@@ -39,12 +39,13 @@ def ensure_workers_can_import(spark: SparkSession) -> None:
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
     """Pages spread over all cores when the scan itself would use fewer tasks (a few large files
-    of small row groups). Large inputs already arrive in many splits and are left alone, so the
-    page HTML is not shuffled at scale."""
+    of small row groups). Large batch inputs already arrive in many splits and are left alone,
+    so the page HTML is not shuffled at scale. A streaming micro-batch is bounded by its
+    trigger limit and parsing costs far more than moving it, so it is always spread."""
     spark = pages.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if pages.isStreaming:
-        return pages
+        return pages.repartition(cores)
     if pages.rdd.getNumPartitions() >= cores:
         return pages
     return pages.repartition(cores * 2)

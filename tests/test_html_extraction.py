@@ -14,10 +14,6 @@ from jobsift.functions.html_tree import Element, parse_html
 from jobsift.functions.selectors import JOB_CARDS, NAV_LINKS, ExtractionProfile, extract_records
 from jobsift.plans import pages
 
-LI = ExtractionProfile(item="li.x", first_text=(("t", "li.x"),), all_text=(("all", "li.x"),),
-                       require_end_tag=False)
-
-
 def first_text(markup, selector="li.x"):
     profile = ExtractionProfile(item="div.card", first_text=(("t", selector),),
                                 all_text=(("a", selector),))
@@ -162,3 +158,8 @@ def test_extraction_matches_regex_reading(spark, copy):
     assert len(set(expected) - set(got)) <= 2
     bad = [(k, got[k], expected[k]) for k in got if got[k] != expected[k]]
     assert not bad, bad[:3]
+
+
+def test_text_nodes_of_nested_matches_come_in_document_order():
+    markup = '<span class="x"><i><span class="x">in</span></i>out</span>'
+    assert first_text(markup, "span.x") == ["in", ["in", "out"]]
