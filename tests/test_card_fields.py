@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duckdb_rows
+from compare import assert_same_rows, data_dir, duckdb_rows
 from jobsift.plans import card_fields as cf
 
 CASES = [

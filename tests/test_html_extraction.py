@@ -9,7 +9,7 @@ import re
 import duckdb
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from jobsift.functions.html_tree import Element, parse_html
 from jobsift.functions.selectors import JOB_CARDS, NAV_LINKS, ExtractionProfile, extract_records
 from jobsift.plans import pages

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, normalized
+from compare import data_dir, normalized
 from jobsift.plans import card_fields, pages, store
 from jobsift.sources.tables import (SchemaMismatch, read_boards, read_snapshots,
                                     read_table, table_path)
