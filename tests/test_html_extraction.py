@@ -163,3 +163,16 @@ def test_extraction_matches_regex_reading(spark, copy):
 def test_text_nodes_of_nested_matches_come_in_document_order():
     markup = '<span class="x"><i><span class="x">in</span></i>out</span>'
     assert first_text(markup, "span.x") == ["in", ["in", "out"]]
+
+
+def test_random_markup_never_fails_to_parse():
+    import random
+    pieces = ["<", ">", "/", "</", "<!--", "-->", "<!", "<?", '"', "'", "=", " ", "\n", "&",
+              "&amp", "&#", ";", "a", "b", "p", "li", "ul", "nav", "article", "class",
+              "action-buttons", "span", "script", "style", "title", "table", "form", "button",
+              "i", "h3", "div", "nobr", "object", "pre", "br", "img", "dd", "plaintext", "\x00"]
+    rnd = random.Random(5)
+    for _ in range(3000):
+        doc = "".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 300)))
+        extract_records(doc, JOB_CARDS)
+        extract_records(doc, NAV_LINKS)
