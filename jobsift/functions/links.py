@@ -4,7 +4,8 @@ Everything common runs as JVM column expressions. Only links the fast path canno
 (relative paths, dot segments, bracketed hosts, stray whitespace) go to a vectorised pandas UDF
 that calls the standard library's ``urljoin`` / ``urlsplit``; those are a small share of cards.
 Python UDFs are not short-circuited inside ``when``, so the UDF is always given null for rows the
-fast path handles and null-safe on its side.
+fast path handles and null-safe on its side. The UDFs are marked non-deterministic only so that
+the optimizer never copies a call into a pushed-down filter, which would run it twice per row.
 """
 
 from __future__ import annotations
@@ -50,8 +51,7 @@ def _unsafe_removed(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"[\t\r\n]", ""), r"^[\x00-\x20]+", "")
 
 
-@F.pandas_udf(StringType())
-def _urljoin_udf(link: pd.Series, base: pd.Series) -> pd.Series:
+def _urljoin(link: pd.Series, base: pd.Series) -> pd.Series:
     def join(h, b):
         if h is None or b is None:
             return None
@@ -62,8 +62,7 @@ def _urljoin_udf(link: pd.Series, base: pd.Series) -> pd.Series:
     return pd.Series([join(h, b) for h, b in zip(link, base)], dtype=object)
 
 
-@F.pandas_udf(BooleanType())
-def _http_link_udf(link: pd.Series) -> pd.Series:
+def _http_link(link: pd.Series) -> pd.Series:
     def ok(u):
         if u is None:
             return None
@@ -75,6 +74,10 @@ def _http_link_udf(link: pd.Series) -> pd.Series:
     return pd.Series([ok(u) for u in link], dtype=object)
 
 
+_urljoin_udf = F.pandas_udf(_urljoin, StringType()).asNondeterministic()
+_http_link_udf = F.pandas_udf(_http_link, BooleanType()).asNondeterministic()
+
+
 def resolve_link(href, base) -> Column:
     """Absolute form of a card link; null when there is no link or it cannot be resolved.
 

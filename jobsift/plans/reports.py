@@ -18,7 +18,7 @@ from ..functions.links import link_identity, serialize_link
 from ..functions.selectors import JOB_CARDS
 from ..operators import cards as C
 from ..operators.extract import extract
-from ..session import new_run_folder
+from ..session import materialize, new_run_folder
 from ..sources.tables import read_boards, read_snapshots, table_path
 from . import pages
 
@@ -73,7 +73,7 @@ def page_card_yield(spark: SparkSession, tables: str) -> DataFrame:
 def board_daily_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Per board and UTC capture day: pages, empty pages, cards, dropped, rejected, valid and
     distinct valid links."""
-    cards = distinct_card_status(_classified(spark, tables))
+    cards = materialize(distinct_card_status(_classified(spark, tables)))
     day = utc_day("captured_at")
     per_page = page_yield(cards).withColumn("day", day)
     daily = per_page.groupBy("board_id", "day").agg(
@@ -199,8 +199,7 @@ def approx_sightings_quantiles(spark: SparkSession, tables: str, accuracy: int =
                                ) -> DataFrame:
     """Approximate median and 90th percentile of valid sightings per link, per board of the
     link's latest sighting."""
-    classified = _classified(spark, tables)
-    sightings = valid_sightings(classified)
+    sightings = materialize(valid_sightings(_classified(spark, tables)))
     history = sighting_history(sightings)
     latest = C.latest_per_link(sightings, "page_id").select("job_link", "board_id")
     joined = history.join(latest, "job_link")

@@ -67,6 +67,13 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/jobsift/{name}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from there, for a
+    frame that several branches of one job read (Spark does not reuse work across branches
+    that contain Python steps). The lineage is cut, so a lost executor never re-parses pages."""
+    return df.checkpoint(eager=True)
+
+
 def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged so that
     the join shuffles instead. The count is exact and runs on the (small) dimension table."""
