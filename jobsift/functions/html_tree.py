@@ -60,6 +60,17 @@ RAW_TEXT = ("script", "style")
 
 _ASCII_WS = re.compile(r"[ \t\n\f\r]+")
 _NO_CLASSES: frozenset[str] = frozenset()
+_CLASS_SETS: dict[str, frozenset[str]] = {}
+
+
+def _class_set(value: str) -> frozenset[str]:
+    """Class tokens of a class attribute; pages repeat the same few values, so they are kept."""
+    found = _CLASS_SETS.get(value)
+    if found is None:
+        found = frozenset(t for t in _ASCII_WS.split(value) if t)
+        if len(_CLASS_SETS) < 10_000:
+            _CLASS_SETS[value] = found
+    return found
 
 
 class Comment:
@@ -84,8 +95,7 @@ class Element:
         self.is_open = False
         self.ended = False  # closed by its own end tag, as opposed to implicitly or by EOF
         value = attrs.get("class")
-        self.classes = (frozenset(t for t in _ASCII_WS.split(value) if t) if value
-                        else _NO_CLASSES)
+        self.classes = _class_set(value) if value else _NO_CLASSES
 
     def append(self, node) -> None:
         if isinstance(node, str):

@@ -1,8 +1,8 @@
 """Job links: resolving against a board's base URL, validating, exporting and grouping.
 
 Everything common runs as JVM column expressions. Only links the fast path cannot decide
-(relative paths, dot segments, bracketed hosts, stray whitespace) go to a vectorised pandas UDF
-that calls the standard library's ``urljoin`` / ``urlsplit``; those are a small share of cards.
+(relative paths, dot segments, bracketed hosts, stray whitespace) go to an Arrow UDF that calls
+the standard library's ``urljoin`` / ``urlsplit``; those are a small share of cards.
 Python UDFs are not short-circuited inside ``when``, so the UDF is always given null for rows the
 fast path handles and null-safe on its side. The UDFs are marked non-deterministic only so that
 the optimizer never copies a call into a pushed-down filter, which would run it twice per row.
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from urllib.parse import urljoin, urlsplit
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
@@ -51,31 +53,44 @@ def _unsafe_removed(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"[\t\r\n]", ""), r"^[\x00-\x20]+", "")
 
 
-def _urljoin(link: pd.Series, base: pd.Series) -> pd.Series:
-    def join(h, b):
-        if h is None or b is None:
-            return None
-        try:
-            return urljoin(b, h)
-        except ValueError:
-            return None
-    return pd.Series([join(h, b) for h, b in zip(link, base)], dtype=object)
+def _on_valid(values: pa.Array, compute, typ: pa.DataType, *others: pa.Array) -> pa.Array:
+    """Apply ``compute`` to the non-null entries only; null entries stay null. Most rows reach
+    the UDF as null (the column expression decided them), so only the rest are converted."""
+    keep = pc.indices_nonzero(pc.is_valid(values))
+    out = np.full(len(values), None, dtype=object)
+    if len(keep):
+        picked = [values.take(keep).to_pylist()] + [o.take(keep).to_pylist() for o in others]
+        out[keep.to_numpy()] = [compute(*args) for args in zip(*picked)]
+    return pa.array(out, type=typ)
 
 
-def _http_link(link: pd.Series) -> pd.Series:
-    def ok(u):
-        if u is None:
-            return None
-        try:
-            parts = urlsplit(u)
-        except ValueError:
-            return False
-        return parts.scheme in ("http", "https") and bool(parts.netloc)
-    return pd.Series([ok(u) for u in link], dtype=object)
+def _join(href: str, base: str | None):
+    if base is None:
+        return None
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return None
 
 
-_urljoin_udf = F.pandas_udf(_urljoin, StringType()).asNondeterministic()
-_http_link_udf = F.pandas_udf(_http_link, BooleanType()).asNondeterministic()
+def _is_http(url: str) -> bool:
+    try:
+        parts = urlsplit(url)
+    except ValueError:
+        return False
+    return parts.scheme in ("http", "https") and bool(parts.netloc)
+
+
+def _urljoin(link: pa.Array, base: pa.Array) -> pa.Array:
+    return _on_valid(link, _join, pa.string(), base)
+
+
+def _http_link(link: pa.Array) -> pa.Array:
+    return _on_valid(link, _is_http, pa.bool_())
+
+
+_urljoin_udf = F.arrow_udf(_urljoin, StringType()).asNondeterministic()
+_http_link_udf = F.arrow_udf(_http_link, BooleanType()).asNondeterministic()
 
 
 def resolve_link(href, base) -> Column:

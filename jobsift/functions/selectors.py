@@ -108,16 +108,24 @@ NAV_LINKS = ExtractionProfile(
 )
 
 
-def _step(chains, state: tuple[int, ...], el: Element):
+def _step(chains, state: tuple[int, ...], el: Element, memo: dict):
     """Advance each chain's matched-prefix length at ``el``; also report which chains ``el``
-    completes. Greedy matching of the earliest ancestors is exact for descendant combinators."""
+    completes. Greedy matching of the earliest ancestors is exact for descendant combinators.
+    Results depend only on the element's tag and classes and the state, so they are kept."""
+    key = (el.tag, el.classes, state)
+    found = memo.get(key)
+    if found is not None:
+        return found
     nxt = []
     done = []
     for chain, k in zip(chains, state):
         last = len(chain) - 1
         done.append(k == last and chain[last].matches(el))
         nxt.append(k + 1 if k < last and chain[k].matches(el) else k)
-    return tuple(nxt), done
+    found = (tuple(nxt), done)
+    if len(memo) < 10_000:
+        memo[key] = found
+    return found
 
 
 def extract_record(item: Element, profile: ExtractionProfile) -> list:
@@ -133,7 +141,8 @@ def extract_record(item: Element, profile: ExtractionProfile) -> list:
     attrs: list = [None] * len(attr_chains)
     n_text = n_first + n_all
     # The record itself may match the leading steps of a field selector, not its last one.
-    start, _ = _step(chains, (0,) * len(chains), item)
+    memo = profile._compiled.setdefault("memo", {})
+    start, _ = _step(chains, (0,) * len(chains), item, memo)
     stack = [(iter(item.children), start, [False] * len(chains))]
     while stack:
         children, state, parent_done = stack[-1]
@@ -150,7 +159,7 @@ def extract_record(item: Element, profile: ExtractionProfile) -> list:
                 continue
             if not isinstance(child, Element):
                 continue
-            inner, done = _step(chains, state, child)
+            inner, done = _step(chains, state, child, memo)
             for k, name in enumerate(attr_names):
                 if attrs[k] is None and done[n_text + k] and name in child.attrs:
                     attrs[k] = child.attrs[name]
