@@ -62,6 +62,14 @@ def ingest_pages(spark: SparkSession, boards: DataFrame, snapshots: DataFrame,
     return IngestResult(postings=postings, rejects=rejects, cards=cards)
 
 
+def ingest_page_files(spark: SparkSession, boards_path: str, snapshots_path: str,
+                      out_folder: str) -> IngestResult:
+    """The page ingest from table locations: boards and snapshots read with their declared
+    schemas, postings and rejects written under ``out_folder``."""
+    return ingest_pages(spark, read_boards(spark, boards_path),
+                        read_snapshots(spark, snapshots_path), out_folder)
+
+
 POSTING_COLUMNS = ["job_link", "title", "date", "business", "location", "salary", "logo",
                    "source", "country", "page_id", "card_pos", "board_id", "captured_at"]
 
@@ -69,17 +77,15 @@ POSTING_COLUMNS = ["job_link", "title", "date", "business", "location", "salary"
 def ingest_batch(spark: SparkSession, tables: str) -> DataFrame:
     """The page ingest over all captured pages: current postings, one row per job link, with
     the winning sighting's page_id, card_pos, board_id and captured_at. Also writes rejects."""
-    out = new_run_folder(spark, "ingest_batch")
-    result = ingest_pages(spark, read_boards(spark, table_path(tables, "boards")),
-                          read_snapshots(spark, table_path(tables, "snapshots")), out)
+    result = ingest_page_files(spark, table_path(tables, "boards"),
+                               table_path(tables, "snapshots"), new_run_folder(spark, "ingest_batch"))
     return result.postings.select(*POSTING_COLUMNS)
 
 
 def ingest_batch_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """The rejects output of the page ingest: every dropped or rejected card of the pages."""
-    out = new_run_folder(spark, "ingest_batch")
-    result = ingest_pages(spark, read_boards(spark, table_path(tables, "boards")),
-                          read_snapshots(spark, table_path(tables, "snapshots")), out)
+    result = ingest_page_files(spark, table_path(tables, "boards"),
+                               table_path(tables, "snapshots"), new_run_folder(spark, "ingest_batch"))
     return result.rejects.select("page_id", "card_pos", "stage", "errors")
 
 

@@ -19,7 +19,8 @@ from ..functions.selectors import JOB_CARDS
 from ..operators import cards as C
 from ..operators.extract import extract
 from ..session import materialize, new_run_folder
-from ..sources.tables import read_boards, read_snapshots, table_path
+from ..operators.merge import collapse_store, typed_store
+from ..sources.tables import read_boards, read_posting_store, read_snapshots, table_path
 from . import pages
 
 # Default moment of the postings_as_of reconstruction.
@@ -50,7 +51,7 @@ def distinct_card_status(classified: DataFrame) -> DataFrame:
 
 
 def _count_status(status: str):
-    return F.sum((F.col("status") == status).cast("int")).cast("int")
+    return F.count(F.when(F.col("status") == status, F.lit(1))).cast("int")
 
 
 def page_yield(cards: DataFrame) -> DataFrame:
@@ -235,3 +236,48 @@ def export_postings_feed(spark: SparkSession, tables: str, out_folder: str | Non
     feed = postings_feed(_current_postings(spark, tables))
     feed.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{out}/feed")
     return spark.read.schema(feed.schema).json(f"{out}/feed").select(*FEED_COLUMNS)
+
+
+# --- reports added for operating the posting collection -------------------------------------
+
+# Shapes of salary text on the boards, checked in this order.
+SALARY_FORMS = [
+    ("hourly", r"^\$[0-9][0-9,]*(\.[0-9]+)? hourly$"),
+    ("annual_range", r"^\$[0-9][0-9,]* to \$[0-9][0-9,]* annually$"),
+    ("annual", r"^\$[0-9][0-9,]* annually$"),
+    ("not_available", r"(?i)not available"),
+]
+
+
+def salary_form(salary) -> F.Column:
+    """'null', 'blank', one of the SALARY_FORMS names, or 'other'."""
+    c = F.col(salary) if isinstance(salary, str) else salary
+    form = F.when(c.isNull(), F.lit("null")).when(c == "", F.lit("blank"))
+    for name, pattern in SALARY_FORMS:
+        form = form.when(c.rlike(pattern), F.lit(name))
+    return form.otherwise(F.lit("other"))
+
+
+def salary_text_forms(spark: SparkSession, tables: str) -> DataFrame:
+    """How the current postings of each board write their salary, to see how much of it could
+    be parsed into numbers: postings per (board, form) with the smallest example text."""
+    current = _current_postings(spark, tables)
+    return (current.withColumn("form", salary_form("salary"))
+            .groupBy("board_id", "form")
+            .agg(F.count(F.lit(1)).alias("postings"), F.min("salary").alias("example")))
+
+
+def stale_store_postings(spark: SparkSession, tables: str, days: int = 30) -> DataFrame:
+    """Stored postings whose job link has no valid sighting in the ``days`` before the latest
+    capture: candidates for expiry. ``last_seen`` is null for links never sighted at all."""
+    sightings = materialize(valid_sightings(_classified(spark, tables)))
+    latest = sightings.agg(F.max("captured_at")).first()[0]
+    stored = collapse_store(typed_store(read_posting_store(
+        spark, table_path(tables, "posting_store")))).select("job_link", "record_id",
+                                                                "title", "business")
+    seen = sightings.groupBy("job_link").agg(F.max("captured_at").alias("last_seen"))
+    cutoff = F.lit(latest) - F.expr(f"INTERVAL {int(days)} DAYS")
+    out = stored.join(seen, "job_link", "left")
+    if latest is not None:
+        out = out.filter(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff))
+    return out.select("job_link", "record_id", "title", "business", "last_seen")

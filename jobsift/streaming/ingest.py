@@ -149,7 +149,7 @@ def _page_status_stream(spark: SparkSession, boards: DataFrame, snapshots_path:
 
 def _status_counts():
     def count(status):
-        return F.sum((F.col("status") == status).cast("long")).alias(status)
+        return F.count(F.when(F.col("status") == status, F.lit(1))).alias(status)
     first_row = F.col("card_pos").isNull() | (F.col("card_pos") == 0)
     return [F.sum(first_row.cast("long")).alias("pages"), F.count("card_pos").alias("cards"),
             count("dropped"), count("rejected"), count("valid")]
