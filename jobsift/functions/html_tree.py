@@ -1,6 +1,7 @@
 """HTML tree building for captured pages, following the HTML Standard's "in body" rules.
 
-Tokens come from :mod:`.html_tokens`; this module turns them into a tree the way a browser does, which matters for messy pages: ``<p>`` and ``<li>`` are closed implicitly,
+Tokens come from :mod:`.html_tokens`; this module turns them into a tree the way a browser
+does, which matters for messy pages: ``<p>`` and ``<li>`` are closed implicitly,
 unclosed formatting elements such as ``<b>`` are re-opened where text follows, misnested
 formatting end tags go through the adoption agency algorithm, void elements never get children,
 ``</p>`` without an open paragraph creates an empty one, and CR LF is read as LF. Script and

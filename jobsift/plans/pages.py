@@ -77,15 +77,17 @@ POSTING_COLUMNS = ["job_link", "title", "date", "business", "location", "salary"
 def ingest_batch(spark: SparkSession, tables: str) -> DataFrame:
     """The page ingest over all captured pages: current postings, one row per job link, with
     the winning sighting's page_id, card_pos, board_id and captured_at. Also writes rejects."""
+    out = new_run_folder(spark, "ingest_batch")
     result = ingest_page_files(spark, table_path(tables, "boards"),
-                               table_path(tables, "snapshots"), new_run_folder(spark, "ingest_batch"))
+                               table_path(tables, "snapshots"), out)
     return result.postings.select(*POSTING_COLUMNS)
 
 
 def ingest_batch_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """The rejects output of the page ingest: every dropped or rejected card of the pages."""
+    out = new_run_folder(spark, "ingest_batch")
     result = ingest_page_files(spark, table_path(tables, "boards"),
-                               table_path(tables, "snapshots"), new_run_folder(spark, "ingest_batch"))
+                               table_path(tables, "snapshots"), out)
     return result.rejects.select("page_id", "card_pos", "stage", "errors")
 
 

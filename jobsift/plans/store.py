@@ -4,7 +4,6 @@ postings into it, and the incremental page ingest."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import cards as C
 from ..operators import merge as M

@@ -55,7 +55,8 @@ def stream_source(spark: SparkSession, path: str, declared, max_files_per_trigge
 
 def read_rejects(spark: SparkSession, out_folder: str) -> DataFrame | None:
     """The rejects table a stream has appended so far: all complete micro-batch parts."""
-    parts = [f"{out_folder}/{REJECTS}/{v}" for v in versioned.versions(spark, f"{out_folder}/{REJECTS}")]
+    table = f"{out_folder}/{REJECTS}"
+    parts = [f"{table}/{v}" for v in versioned.versions(spark, table)]
     return spark.read.parquet(*parts) if parts else None
 
 

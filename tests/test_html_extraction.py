@@ -83,13 +83,15 @@ def test_class_tokens_match_in_any_order_case_sensitively():
 
 
 def test_card_cut_off_by_truncation_is_no_card():
-    markup = card('<a class="resultJobItem" href="/1">x</a>') + '<article class="action-buttons"><a href="//ww'
+    markup = (card('<a class="resultJobItem" href="/1">x</a>')
+              + '<article class="action-buttons"><a href="//ww')
     assert len(extract_records(markup, JOB_CARDS)) == 1
 
 
 def test_first_link_with_the_attribute_wins_and_is_kept_as_written():
-    markup = card('<a class="resultJobItem">no</a><a class="resultJobItem" href="  /p?a=1&amp;b=2 ">'
-                  '</a><a class="resultJobItem" href="/2"></a>')
+    markup = card('<a class="resultJobItem">no</a>'
+                  '<a class="resultJobItem" href="  /p?a=1&amp;b=2 "></a>'
+                  '<a class="resultJobItem" href="/2"></a>')
     assert extract_records(markup, JOB_CARDS)[0][-1] == "  /p?a=1&b=2 "
 
 

@@ -78,8 +78,8 @@ def test_upsert_twice_changes_no_field_and_keeps_one_row_per_link(spark, folder,
 
 def test_stream_equals_batch_with_repeats_and_restarts(spark, folder, scratch):
     boards = read_boards(spark, table_path(folder, "boards"))
-    batch = pages.ingest_pages(spark, boards, read_snapshots(spark, table_path(folder, "snapshots")),
-                               f"{scratch}/batch")
+    snaps = read_snapshots(spark, table_path(folder, "snapshots"))
+    batch = pages.ingest_pages(spark, boards, snaps, f"{scratch}/batch")
     inbox = f"{scratch}/inbox"
     parts = _split_pages(spark, folder, f"{scratch}/parts", repeat=True)
     out, ckpt = f"{scratch}/stream", f"{scratch}/ckpt"

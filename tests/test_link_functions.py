@@ -141,3 +141,19 @@ def test_urljoin_fast_path_agrees_with_slow_path_on_base_with_path(spark):
     values = ["/x", "x", "../y", ""]
     assert _eval(spark, values, resolve_link(F.col("v"), F.lit(base))) == [
         urljoin(base, v) for v in values]
+
+
+def test_link_identity_matches_urlsplit_on_http_links(spark):
+    import re
+    from urllib.parse import urlsplit
+    rnd = random.Random(13)
+    hosts = ["Jobs.Example.org", "x.org:8080", "user@h.example", "h.example"]
+    parts = ["/postings", "/view", "/7", ";jsessionid=AB", ";x", "/", "?ref=1", "#top", "%2F", "A"]
+    values = [f"{rnd.choice(['http', 'HTTPS'])}://{rnd.choice(hosts)}"
+              + "".join(rnd.choice(parts) for _ in range(rnd.randint(0, 6))) for _ in range(500)]
+
+    def identity(u):
+        p = urlsplit(u)
+        return f"{p.scheme}://{p.netloc.lower()}" + re.sub(r";[^/]*", "", p.path)
+
+    assert _eval(spark, values, link_identity(F.col("v"))) == [identity(v) for v in values]

@@ -9,7 +9,6 @@ import re
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import data_dir, normalized
 from jobsift.functions.links import serialize_link
