@@ -15,10 +15,11 @@ from urllib.parse import urljoin, urlsplit
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
+from ..session import ensure_workers_can_import
 from .text import _col
 
 # Link statuses of card links.
@@ -93,6 +94,13 @@ _urljoin_udf = F.arrow_udf(_urljoin, StringType()).asNondeterministic()
 _http_link_udf = F.arrow_udf(_http_link, BooleanType()).asNondeterministic()
 
 
+def _ship_udfs() -> None:
+    """The UDFs live in this package, so Python workers must be able to import it."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ensure_workers_can_import(spark)
+
+
 def resolve_link(href, base) -> Column:
     """Absolute form of a card link; null when there is no link or it cannot be resolved.
 
@@ -100,6 +108,7 @@ def resolve_link(href, base) -> Column:
     against the board's base URL by RFC 3986 rules, and a link whose scheme differs from the
     base's is kept as written.
     """
+    _ship_udfs()
     href, base = _col(href), _col(base)
     fast = base.rlike(_BARE_ORIGIN) & (
         (href == "") | (href.startswith("/") & ~href.rlike(_NEEDS_JOIN)))
@@ -121,6 +130,7 @@ def link_status(href, resolved) -> Column:
 def is_http_link(c) -> Column:
     """True when a link has scheme http or https (any case) and a non-empty authority, and any
     bracket in the authority encloses one valid IPv6 host. Null for null or ''."""
+    _ship_udfs()
     c = _col(c)
     cleaned = F.regexp_replace(c, r"[\t\r\n]", "")
     authority = F.regexp_extract(cleaned, _HTTP_AUTHORITY, 1)
@@ -152,12 +162,7 @@ def _prefixed(mark: str, part: Column) -> Column:
     return F.when(part != "", F.concat(F.lit(mark), part)).otherwise(F.lit(""))
 
 
-def serialize_link(c) -> Column:
-    """Export form of a link: split it as a generic URI and reassemble it with the scheme
-    lower-cased and empty ';params', '?query' and '#fragment' parts dropped. No dot-segment
-    removal, host case and escapes kept; applying it twice equals applying it once."""
-    c = _col(c)
-    p = _url_parts(c)
+def _serialized(c: Column, p: dict[str, Column]) -> Column:
     url = F.concat(p["path"], _prefixed(";", p["params"]))
     starts_slash = url.startswith("/")
     url = (F.when(p["authority"] != "",
@@ -174,6 +179,29 @@ def serialize_link(c) -> Column:
     return F.when(c.isNotNull(), out)
 
 
+def serialize_link(c) -> Column:
+    """Export form of a link: split it as a generic URI and reassemble it with the scheme
+    lower-cased and empty ';params', '?query' and '#fragment' parts dropped. No dot-segment
+    removal, host case and escapes kept; applying it twice equals applying it once.
+
+    As one expression its parts are repeated many times over; on a DataFrame prefer
+    ``with_serialized_link``, which computes each part once."""
+    c = _col(c)
+    return _serialized(c, _url_parts(c))
+
+
+def with_serialized_link(df: DataFrame, src: str, name: str) -> DataFrame:
+    """``df`` with column ``name`` holding ``serialize_link(src)``, computed in stages: the link
+    is split into parts in one projection and reassembled in the next. The optimizer keeps the
+    two apart because the costly parts are read more than once, so each regex runs once per row
+    and the generated code stays small enough to be compiled."""
+    parts = _url_parts(F.col(src))
+    hidden = {k: f"__{name}_{k}" for k in parts}
+    staged = df.withColumns({hidden[k]: v for k, v in parts.items()})
+    out = _serialized(F.col(src), {k: F.col(v) for k, v in hidden.items()})
+    return staged.withColumn(name, out).drop(*hidden.values())
+
+
 def link_identity(c) -> Column:
     """What several keys of one job share: lower-cased scheme and authority, then the path with
     ';params' removed from every segment; query and fragment ignored."""

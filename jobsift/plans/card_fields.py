@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_posted_date
-from ..functions.links import serialize_link
+from ..functions.links import with_serialized_link
 from ..functions.text import clean_text, clean_title, join_location, strip_ws
 from ..operators import cards as C
 from ..session import new_run_folder
@@ -72,8 +72,8 @@ def resolved_card_links(spark: SparkSession, tables: str) -> DataFrame:
 def exported_card_links(spark: SparkSession, tables: str) -> DataFrame:
     """Export form of every resolved card link."""
     df = C.resolved_links(C.with_boards(_cards(spark, tables), _boards(spark, tables)))
-    return (df.filter(F.col("job_link").isNotNull())
-            .select(*KEY, "job_link", serialize_link("job_link").alias("export_link")))
+    links = df.filter(F.col("job_link").isNotNull()).select(*KEY, "job_link")
+    return with_serialized_link(links, "job_link", "export_link")
 
 
 def card_provenance(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_day
-from ..functions.links import link_identity, serialize_link
+from ..functions.links import link_identity, with_serialized_link
 from ..functions.selectors import JOB_CARDS
 from ..operators import cards as C
 from ..operators.extract import extract
@@ -224,9 +224,10 @@ FEED_COLUMNS = ["job_link", "export_link", "title", "date", "business", "locatio
 
 def postings_feed(current: DataFrame) -> DataFrame:
     """Current postings in export form: link serialised, date as ISO text, key unchanged."""
-    return current.select("job_link", serialize_link("job_link").alias("export_link"), "title",
-                          F.date_format("date", "yyyy-MM-dd").alias("date"), "business",
-                          "location", "salary", "logo", "source", "country")
+    feed = with_serialized_link(current, "job_link", "export_link")
+    return feed.select("job_link", "export_link", "title",
+                       F.date_format("date", "yyyy-MM-dd").alias("date"), "business",
+                       "location", "salary", "logo", "source", "country")
 
 
 def export_postings_feed(spark: SparkSession, tables: str, out_folder: str | None = None

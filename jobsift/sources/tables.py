@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from .. import schemas
+from ..session import ensure_workers_can_import
 
 
 class SchemaMismatch(ValueError):
@@ -37,6 +38,7 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
 
 def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Batch read of Parquet at ``path`` with a declared schema, failing on any mismatch."""
+    ensure_workers_can_import(spark)
     check_schema(spark.read.parquet(path).schema, declared, path)
     return spark.read.schema(declared).parquet(path)
 
@@ -44,6 +46,7 @@ def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFram
 def stream_table(spark: SparkSession, path: str, declared: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of the Parquet files in folder ``path`` with a declared schema."""
+    ensure_workers_can_import(spark)
     reader = spark.readStream.schema(declared)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from jobsift.functions.dates import parse_posted_date, parse_stored_date
-from jobsift.functions.links import is_http_link, link_identity, resolve_link, serialize_link
+from jobsift.functions.links import (is_http_link, link_identity, resolve_link, serialize_link,
+                                     with_serialized_link)
 from jobsift.functions.text import WS_CHARS, clean_text, join_location, strip_ws
 
 BASE = "https://jobs.example.org"
@@ -72,6 +73,14 @@ def test_serialize_link_matches_urlunparse_and_is_idempotent(spark, links):
     assert twice == got
 
 
+def test_staged_serialization_equals_the_single_expression(spark, links):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(links + [None])], "i int, v string")
+    staged = with_serialized_link(df, "v", "out")
+    assert staged.columns == ["i", "v", "out"]
+    got = [r.out for r in staged.orderBy("i").collect()]
+    assert got == _eval(spark, links + [None], serialize_link(F.col("v")))
+
+
 def test_link_identity_drops_params_query_and_fragment(spark):
     values = ["HTTPS://Jobs.Example.org/postings/view/7;jsessionid=A?ref=x#top",
               "https://jobs.example.org/postings/view/7", "https://jobs.example.org:8443/P;a/q"]
