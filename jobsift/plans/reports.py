@@ -282,3 +282,43 @@ def stale_store_postings(spark: SparkSession, tables: str, days: int = 30) -> Da
     if latest is not None:
         out = out.filter(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff))
     return out.select("job_link", "record_id", "title", "business", "last_seen")
+
+
+# Fields of a posting that its board can edit while the job link stays the same.
+EDITABLE_FIELDS = ["title", "date", "business", "location", "salary"]
+
+
+def edit_summary(sightings: DataFrame) -> DataFrame:
+    """Per job link seen with at least two distinct versions of its editable fields: versions,
+    sightings, the fields that changed (in EDITABLE_FIELDS order) and first and last seen.
+
+    A null and a value are different versions; two nulls are the same. Both levels are plain
+    grouped aggregations (distinct versions per link, then per link), each partially
+    aggregated on the map side, so a link sighted on a third of all pages is reduced per task
+    before it is shuffled."""
+    versions = sightings.groupBy("job_link", *EDITABLE_FIELDS).agg(
+        F.count(F.lit(1)).alias("n"), F.min("captured_at").alias("first_seen"),
+        F.max("captured_at").alias("last_seen"))
+    rows = F.count(F.lit(1))
+
+    def changed(f: str) -> F.Column:
+        differs = F.coalesce(F.min(f) != F.max(f), F.lit(False))
+        some_null = (F.count(f) > 0) & (F.count(f) < rows)
+        return (differs | some_null).alias(f)
+
+    per_link = versions.groupBy("job_link").agg(
+        rows.cast("int").alias("versions"), F.sum("n").cast("long").alias("sightings"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        *[changed(f) for f in EDITABLE_FIELDS])
+    changed_fields = F.array_compact(F.array(
+        *[F.when(F.col(f), F.lit(f)) for f in EDITABLE_FIELDS]))
+    return (per_link.filter(F.col("versions") >= 2)
+            .select("job_link", "versions", "sightings", changed_fields.alias("changed_fields"),
+                    "first_seen", "last_seen"))
+
+
+def posting_edits(spark: SparkSession, tables: str) -> DataFrame:
+    """Job links whose valid sightings show the posting edited under the same link (title,
+    date, business, location or salary changed), to see how often boards revise postings and
+    which fields they revise."""
+    return edit_summary(valid_sightings(_classified(spark, tables)))

@@ -287,3 +287,65 @@ def test_stale_store_postings(spark, world):
     want = {k for k in stored if k not in last or last[k] < cutoff}
     got = {r.job_link for r in reports.stale_store_postings(spark, folder).collect()}
     assert got == want
+
+
+def _edits(sightings):
+    """Plain-Python edit summary over (job_link, captured_at, fields...) tuples."""
+    by_link = defaultdict(list)
+    for s in sightings:
+        by_link[s[0]].append(s)
+    out = {}
+    for link, rows in by_link.items():
+        versions = {tuple(r[2:]) for r in rows}
+        if len(versions) < 2:
+            continue
+        changed = [f for i, f in enumerate(reports.EDITABLE_FIELDS)
+                   if len({v[i] for v in versions}) > 1]
+        out[link] = dict(versions=len(versions), sightings=len(rows), changed_fields=changed,
+                         first_seen=min(r[1] for r in rows), last_seen=max(r[1] for r in rows))
+    return out
+
+
+def test_edit_summary_on_built_rows(spark):
+    t = [dt.datetime(2026, 5, d, 12) for d in range(1, 6)]
+    day = dt.date(2026, 5, 1)
+    rows = [
+        # salary goes from a value to null and back: two versions, only salary changed
+        ("a", t[0], "T", day, "B", "L", "$20 hourly"),
+        ("a", t[1], "T", day, "B", "L", None),
+        ("a", t[2], "T", day, "B", "L", "$20 hourly"),
+        # the same fields every time: no edit
+        ("b", t[0], "T", day, "B", "L", None),
+        ("b", t[3], "T", day, "B", "L", None),
+        # title and date edited; an empty title is a value of its own
+        ("c", t[1], "Old", day, "B", "L", "x"),
+        ("c", t[4], "", dt.date(2026, 5, 2), "B", "L", "x"),
+        ("c", t[2], "New", dt.date(2026, 5, 2), "B", "L", "x"),
+        # every field null on one sighting
+        ("d", t[0], None, None, None, None, None),
+        ("d", t[1], "T", day, "B", "L", "s"),
+        # one link only once
+        ("e", t[0], "T", day, "B", "L", "s"),
+    ]
+    # a hot link with many repeated sightings and one late edit
+    rows += [("h", t[0], "T", day, "B", "L", "s")] * 500 + [("h", t[4], "T", day, "B2", "L", "s")]
+    df = spark.createDataFrame(rows, "job_link string, captured_at timestamp, title string, "
+                                     "date date, business string, location string, "
+                                     "salary string")
+    got = {r.job_link: r.asDict() for r in reports.edit_summary(df).collect()}
+    want = _edits(rows)
+    assert set(got) == {"a", "c", "d", "h"} == set(want)
+    for link, w in want.items():
+        g = {k: v for k, v in got[link].items() if k != "job_link"}
+        assert g == w, link
+    assert got["d"]["changed_fields"] == reports.EDITABLE_FIELDS
+
+
+def test_posting_edits(spark, world):
+    folder, _, valid, _ = world
+    rows = [(r.job_link, r.captured_at, *[r[f] for f in reports.EDITABLE_FIELDS])
+            for r in valid.values()]
+    want = _edits(rows)
+    got = reports.posting_edits(spark, folder).collect()
+    assert {r.job_link: {k: v for k, v in r.asDict().items() if k != "job_link"}
+            for r in got} == want
