@@ -111,6 +111,13 @@ SELECT record_id, job_link, title, {_sql_stored_date('date')} AS date, date AS d
 FROM posting_store
 """
 
-REPAIRED_STORE_COUNTS_SQL = """
-SELECT job_link, CAST(count(*) AS INTEGER) AS copies FROM posting_store GROUP BY job_link
+REPAIRED_STORE_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY job_link ORDER BY record_id) AS rn,
+         count(*) OVER (PARTITION BY job_link) AS copies
+  FROM posting_store
+)
+SELECT job_link, record_id, title, {_sql_stored_date('date')} AS date, business, location,
+       salary, logo, source, country, CAST(copies AS INTEGER) AS copies
+FROM ranked WHERE rn = 1
 """
