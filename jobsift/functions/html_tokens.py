@@ -84,7 +84,7 @@ def tokenize(markup: str):
             name = m.group(1).lower()
             attrs: dict[str, str] = {}
             p = m.end()
-            while True:
+            while p >= n or s[p] != ">":
                 a = _ATTR.match(s, p)
                 p = a.end()
                 key = a.group(1)

@@ -479,7 +479,8 @@ class TreeBuilder:
             self.skip_newline = False
             if data.startswith("\n"):
                 data = data[1:]
-        data = data.replace("\x00", "")
+        if "\x00" in data:
+            data = data.replace("\x00", "")
         if not data:
             return
         self._reconstruct_formatting()
