@@ -54,3 +54,22 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     several = (marked.where("_repeats > 1").withColumn("_key", text_key(F.col("text")))
                .dropDuplicates(["doc_id", "_key"]).drop("_key", "_repeats"))
     return single.unionByName(several)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
+                    folds: int = 5) -> list[tuple[str, int]]:
+    """Texts and 0/1 labels to train on: at most ``per_class`` documents of each class, the first in
+    hash order, without those whose ``remainder`` by ``folds`` is 0 (held out). Null labels and ids
+    are left out; a null text counts as empty."""
+    known = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()
+                          & (remainder(F.col("doc_id"), folds) != 0))
+             .groupBy("doc_id").agg(F.max(label).cast("int").alias("_label")))
+    order = (F.xxhash64("doc_id"), F.col("doc_id"))
+    chosen = None
+    for value in (0, 1):
+        some = known.where(F.col("_label") == value).orderBy(*order).limit(per_class)
+        chosen = some if chosen is None else chosen.unionByName(some)
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .dropDuplicates(["doc_id"]).orderBy("doc_id")
+            .select(F.coalesce("text", F.lit("")).alias("text"), "_label").collect())
+    return [(r["text"], r["_label"]) for r in rows]

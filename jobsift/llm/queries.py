@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from . import exact_dedup, mixing, url_rules
+from . import exact_dedup, lm, mixing, quality, toxicity, url_rules
 from .common import table
 
 URL_RULES = """SELECT * FROM VALUES
@@ -31,3 +30,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page with the rule that its URL falls under and the verdict."""
     return url_rules.judge(table(spark, folder, "pages"), spark.sql(URL_RULES))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality as the labelled ones near it have it."""
+    return quality.score_documents(table(spark, folder, "documents"),
+                                   table(spark, folder, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of a toxic word, with the offending offsets."""
+    return toxicity.score_documents(table(spark, folder, "documents"),
+                                    table(spark, folder, "labels"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a byte model of the corpus, beside a word baseline."""
+    return lm.score_documents(table(spark, folder, "documents"))
