@@ -1,14 +1,14 @@
 """Language-model scores by context-tree weighting over bytes.
 
-The training texts are counted once: how often each byte follows each context of up to four bytes,
+The training texts are counted once: how often each byte follows each context of up to five bytes,
 and how often each word occurs. A byte is eight binary decisions; each decision has a tree of
-contexts, from none to the last four bytes. At every node the Krichevsky-Trofimov estimate of its own
+contexts, from none to the last five bytes. At every node the Krichevsky-Trofimov estimate of its own
 counts competes with its longer contexts, weighted by how well either has coded the corpus. A text's
 score is the sum of the logarithms of the mixed probabilities.
 
-Tasks score with a copy of the tree. Its size is bounded at any corpus size: a context and byte are
-kept if they make up at least one part in ``1 / KEPT`` of the corpus, so at most ``KEPT`` pairs per
-context length. Longer contexts that are too rare for that leave the decision to shorter ones.
+Tasks score with a copy of the tree. Its size is bounded at any corpus size: a node is kept if it saw at
+least one in ``KEPT`` bytes of the corpus, so there are at most ``KEPT`` for each context length and
+bit. Longer contexts that are too rare for that leave the decision to shorter ones.
 The same bound gives the words whose counts travel along; all other words are looked up by a join.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from .common import remainder, stored
 
-DEPTH = 4
+DEPTH = 5
 KEPT = 1 << 19
 FOLDS, HELD_OUT = 7, 2
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -89,34 +89,28 @@ class ContextTree:
     ones: list[np.ndarray]
 
     @classmethod
-    def fit(cls, levels: list[tuple[np.ndarray, np.ndarray]]) -> "ContextTree":
-        """``levels[d]``: numbers of contexts of d bytes followed by a byte, and their counts."""
-        keys, zeros, ones = [], [], []
-        for grams, counts in levels:
-            context, byte = grams >> 8, grams & 255
-            nodes = np.concatenate([(context << 8) | (1 << bit) | (byte >> (8 - bit))
-                                    for bit in range(8)])
-            bits = np.concatenate([(byte >> (7 - bit)) & 1 for bit in range(8)])
-            key, at = np.unique(nodes, return_inverse=True)
-            every = np.tile(counts, 8)
-            keys.append(key)
-            ones.append(np.bincount(at, every * bits, len(key)))
-            zeros.append(np.bincount(at, every * (1 - bits), len(key)))
-        # Upwards: how well each node codes by itself, and with its longer contexts.
+    def fit(cls, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> "ContextTree":
+        """``levels[d]``: sorted node keys for contexts of d bytes, with how often a zero and a one
+        followed."""
+        keys, zeros, ones = ([level[i] for level in levels] for i in range(3))
+        # Upwards: how well each node codes by itself, and with its longer contexts. What followed
+        # longer contexts that were too rare to keep is coded by the node itself in either case.
         stop, below = [np.zeros(0)] * len(keys), None
         for d in range(len(keys) - 1, -1, -1):
             own = _log_kt(zeros[d], ones[d])
             if below is None:
-                stop[d], mixed = np.ones(len(own)), own
-            else:
-                longer = np.zeros(len(own))
-                parent = cls._parents(keys[d + 1], d + 1)
-                at = np.searchsorted(keys[d], parent)
-                known = (at < len(own)) & (keys[d][np.minimum(at, len(own) - 1)] == parent)
-                np.add.at(longer, at[known], below[known])
-                mixed = np.logaddexp(own, longer) - np.log(2)
-                stop[d] = np.where(longer < 0, np.exp(own - np.log(2) - mixed), 1.0)
-            below = mixed
+                stop[d], below = np.ones(len(own)), own
+                continue
+            longer, kept = np.zeros(len(own)), np.zeros((2, len(own)))
+            at = np.searchsorted(keys[d], cls._parents(keys[d + 1], d + 1))
+            np.add.at(longer, at, below)
+            np.add.at(kept[0], at, zeros[d + 1])
+            np.add.at(kept[1], at, ones[d + 1])
+            chance = (ones[d] + 0.5) / (zeros[d] + ones[d] + 1.0)
+            longer += (zeros[d] - kept[0]) * np.log1p(-chance) + (ones[d] - kept[1]) * np.log(chance)
+            both = np.logaddexp(own, longer)
+            stop[d] = np.where(kept.sum(0) > 0, np.exp(own - both), 1.0)
+            below = both - np.log(2)
         # Downwards: the mixture along the path to each node, if the path ends there.
         result, before, left = [], None, None
         for d, key in enumerate(keys):
@@ -155,6 +149,20 @@ class ContextTree:
         return total
 
 
+def _nodes(grams: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The binary decisions within the counted bytes that came up at least ``least`` times: sorted
+    keys, zeros and ones."""
+    bits = grams.select("gram", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit"))
+    key = F.expr("(gram & ~255L) | shiftleft(1L, bit) | shiftright(gram & 255L, 8 - bit)")
+    one = F.expr("(shiftright(gram, 7 - bit) & 1L) = 1L")
+    nodes = bits.groupBy(key.alias("key")).agg(
+        F.sum(F.when(one, 0).otherwise(F.col("n"))).alias("zeros"),
+        F.sum(F.when(one, F.col("n")).otherwise(0)).alias("ones"))
+    table = nodes.where(F.col("zeros") + F.col("ones") >= least).toArrow().sort_by("key")
+    return (table["key"].to_numpy(), table["zeros"].to_numpy().astype(float),
+            table["ones"].to_numpy().astype(float))
+
+
 def _train(docs: DataFrame) -> tuple[DataFrame, ContextTree | None, dict[str, int], int, int]:
     """Word counts as a table, the tree, the counts of frequent words, all tokens and distinct ones."""
     counts = stored(docs.select("text").mapInArrow(_count, "word string, gram long, n long")
@@ -167,11 +175,12 @@ def _train(docs: DataFrame) -> tuple[DataFrame, ContextTree | None, dict[str, in
     grams = counts.where("word is null").select("gram", "n")
     size = grams.agg(F.sum("n")).first()[0]
     levels = []
-    for depth in range(DEPTH + 1):
-        short = grams.select(F.col("gram").bitwiseAND((1 << (8 * depth + 8)) - 1).alias("gram"), "n")
-        kept = short.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= size / KEPT)
-        table = kept.toArrow().sort_by("gram")
-        levels.append((table["gram"].to_numpy(), table["n"].to_numpy().astype(float)))
+    for depth in range(DEPTH, -1, -1):
+        grams = grams.select(F.col("gram").bitwiseAND((1 << (8 * depth + 8)) - 1).alias("gram"),
+                             "n").groupBy("gram").agg(F.sum("n").alias("n"))
+        if depth:
+            grams = stored(grams, "context-counts")
+        levels.insert(0, _nodes(grams, size / KEPT))
     return words, ContextTree.fit(levels), frequent, total, distinct
 
 

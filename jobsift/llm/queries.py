@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import exact_dedup, lm, mixing, quality, toxicity, url_rules
+from . import exact_dedup, lm, mixing, near_dedup, quality, toxicity, url_rules
 from .common import table
 
 URL_RULES = """SELECT * FROM VALUES
@@ -47,3 +47,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a byte model of the corpus, beside a word baseline."""
     return lm.score_documents(table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates and whether it stays."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents")).drop("text_key")
