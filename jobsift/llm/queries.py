@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import exact_dedup, lm, mixing, near_dedup, quality, toxicity, url_rules
+from . import exact_dedup, lm, mixing, near_dedup, nearest, quality, toxicity, url_rules
 from .common import table
 
 URL_RULES = """SELECT * FROM VALUES
@@ -52,3 +52,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates and whether it stays."""
     return near_dedup.near_duplicates(table(spark, folder, "documents")).drop("text_key")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest.nearest_vectors(table(spark, folder, "embeddings"))
