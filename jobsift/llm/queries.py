@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from . import exact_dedup, lm, mixing, near_dedup, nearest, quality, toxicity, url_rules
+from . import exact_dedup, lm, mixing, near_dedup, nearest, pieces, quality, toxicity, url_rules
 from .common import table
 
+PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = """SELECT * FROM VALUES
     ('com', '/', 'allow'),
     ('example.com', '/en/', 'block'),
@@ -57,3 +60,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest.nearest_vectors(table(spark, folder, "embeddings"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as ids of the byte-pair pieces in the folder that TOKENIZER_DIR names."""
+    return pieces.encode_documents(table(spark, folder, "documents"),
+                                   os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
