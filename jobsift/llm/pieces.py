@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 _UNITS = re.compile(r" +[^ \n]*|\n|[^ \n]+")
-_WORDS_AT_ONCE = 200_000
+_WORDS_AT_ONCE = 100_000
 _NEVER = np.iinfo(np.int64).max
 _TIME = 1 << 31
 
