@@ -11,8 +11,8 @@ from .text import WS, _col
 MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august",
           "september", "october", "november", "december"]
 
-_POSTED = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_POSTED = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})\z"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def _make_date(year: Column, month: Column, day: Column) -> Column:
@@ -62,4 +62,4 @@ def utc_day(c) -> Column:
 
 def utc_hour(c) -> Column:
     """A timestamp truncated to its UTC hour."""
-    return F.from_utc_timestamp(F.date_trunc("hour", _utc_wall_clock(c)), F.current_timezone())
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(c)) / 3600) * 3600)

@@ -30,6 +30,8 @@ _REF = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-9]*)(;?)
 
 RAW_TEXT_ELEMENTS = frozenset("script style xmp iframe noembed noframes noscript".split())
 RCDATA_ELEMENTS = frozenset(("title", "textarea"))
+# No character has so high a number; the standard reads such references as U+FFFD.
+_OVERLONG = re.compile(r"&#(?:0*[1-9][0-9]{9,}|[xX]0*[1-9a-fA-F][0-9a-fA-F]{8,});?")
 _RAW_END: dict[str, re.Pattern] = {}
 
 
@@ -61,11 +63,11 @@ def _attr_ref(m: re.Match) -> str:
 def unescape_attribute(value: str) -> str:
     if "&" not in value:
         return value
-    return _REF.sub(_attr_ref, value)
+    return _REF.sub(_attr_ref, _OVERLONG.sub("\ufffd", value))
 
 
 def _text(data: str) -> str:
-    return unescape(data) if "&" in data else data
+    return unescape(_OVERLONG.sub("\ufffd", data)) if "&" in data else data
 
 
 def tokenize(markup: str):
@@ -105,6 +107,9 @@ def tokenize(markup: str):
                     return
             pos = p + 1
             yield ("start", name, attrs)
+            if name in ("svg", "math") and s[p - 1] == "/":
+                yield ("end", name)
+                continue
             if name in RAW_TEXT_ELEMENTS or name in RCDATA_ELEMENTS:
                 end = _raw_end(name).search(s, pos)
                 stop = end.start() if end else n

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import parse_posted_date
 from ..functions.links import is_http_link, link_status, resolve_link
 from ..functions.text import clean_text, clean_title, is_missing, join_location, strip_ws
-from ..session import broadcast_small
 
 # Why a card cannot become a posting at all (first that applies).
 NO_DATE_NODE = "no_date_node"
@@ -37,7 +36,7 @@ BOARD_COLUMNS = ["board_id", "base_url", "unwanted_text", "logo_url", "source_la
 
 def with_boards(cards: DataFrame, boards: DataFrame) -> DataFrame:
     """Cards with their board's profile columns; unknown boards give nulls."""
-    profile = broadcast_small(boards.select(*BOARD_COLUMNS))
+    profile = boards.select(*BOARD_COLUMNS)
     return cards.join(profile, "board_id", "left")
 
 

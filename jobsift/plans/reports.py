@@ -272,7 +272,8 @@ def stale_store_postings(spark: SparkSession, tables: str, days: int = 30) -> Da
     """Stored postings whose job link has no valid sighting in the ``days`` before the latest
     capture: candidates for expiry. ``last_seen`` is null for links never sighted at all."""
     sightings = materialize(valid_sightings(_classified(spark, tables)))
-    latest = sightings.agg(F.max("captured_at")).first()[0]
+    latest = read_snapshots(spark, table_path(tables, "snapshots")).agg(
+        F.max("captured_at")).first()[0]
     stored = collapse_store(typed_store(read_posting_store(
         spark, table_path(tables, "posting_store")))).select("job_link", "record_id",
                                                                 "title", "business")

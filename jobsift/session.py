@@ -1,5 +1,4 @@
-"""Session-level helpers: shipping the package, parallelism for parsing, shared folders and
-size-checked broadcasts."""
+"""Session-level helpers: shipping the package, parallelism for parsing and shared folders."""
 
 from __future__ import annotations
 
@@ -9,13 +8,9 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _SHIPPED: set[str] = set()
 
-# A dimension table is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def ensure_workers_can_import(spark: SparkSession) -> None:
     """Ship this package to the executors once per application, so that Python workers can
@@ -72,13 +67,3 @@ def materialize(df: DataFrame) -> DataFrame:
     frame that several branches of one job read (Spark does not reuse work across branches
     that contain Python steps). The lineage is cut, so a lost executor never re-parses pages."""
     return df.checkpoint(eager=True)
-
-
-def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged so that
-    the join shuffles instead. The count is exact and runs on the (small) dimension table."""
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -11,7 +11,6 @@ This rewrites the whole table per write. On a catalog with a table format that s
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,23 +43,24 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return f"{table.rstrip('/')}/{found[-1]}" if found else None
 
 
-def version_name(sequence: int | None = None) -> str:
-    """Sortable, unique version folder name; ``sequence`` (e.g. a micro-batch id) orders
-    versions, else the current time does."""
-    seq = sequence if sequence is not None else int(time.time() * 1_000_000)
-    return f"{seq:020d}-{uuid.uuid4().hex[:12]}"
+def _next_name(spark: SparkSession, table: str, key: str) -> str:
+    """Name of the version after the newest one. Versions are numbered by their order, not by a
+    clock, so a run on a host whose clock is behind still writes the newest."""
+    found = versions(spark, table)
+    number = int(found[-1].partition("-")[0]) + 1 if found else 0
+    return f"{number:020d}-{key}-{uuid.uuid4().hex[:12]}"
 
 
-def has_version(spark: SparkSession, table: str, sequence: int) -> bool:
-    """Is there a complete version written for ``sequence``?"""
-    prefix = f"{sequence:020d}-"
-    return any(name.startswith(prefix) for name in versions(spark, table))
+def has_version(spark: SparkSession, table: str, key: str) -> bool:
+    """Is there a complete version written for ``key``?"""
+    return any(f"-{key}-" in name for name in versions(spark, table))
 
 
-def write_version(df: DataFrame, table: str, sequence: int | None = None,
+def write_version(df: DataFrame, table: str, key: str = "run",
                   partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of ``table``; returns the version's path."""
-    target = f"{table.rstrip('/')}/{version_name(sequence)}"
+    """Write ``df`` as a new version of ``table``; returns the version's path.
+    ``key`` names what it was written for, such as a micro-batch."""
+    target = f"{table.rstrip('/')}/{_next_name(df.sparkSession, table, key)}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -16,6 +16,8 @@ postings table and an append-only rejects table, micro-batch by micro-batch.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,28 +66,40 @@ def read_postings(spark: SparkSession, out_folder: str) -> DataFrame | None:
     return versioned.read_current(spark, f"{out_folder}/{POSTINGS}")
 
 
-def _upsert_batch(out_folder: str, key: str):
+def _batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Names one micro-batch of one query. A new checkpoint counts batches from 0 again, so the
+    query's id (which Spark keeps in the checkpoint) is part of the name."""
+    query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"{query.replace('-', '')}.{batch_id}"
+
+
+def _read_through(batch: DataFrame) -> None:
+    """Run a batch whose results are already there: its streaming state must still be committed,
+    or the query could never go on."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
+def _upsert_batch(out_folder: str, key: str, checkpoint: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         postings_table = f"{out_folder}/{POSTINGS}"
         rejects_table = f"{out_folder}/{REJECTS}"
-        done_postings = versioned.has_version(spark, postings_table, batch_id)
-        done_rejects = versioned.has_version(spark, rejects_table, batch_id)
+        name = _batch_key(spark, checkpoint, batch_id)
+        done_postings = versioned.has_version(spark, postings_table, name)
+        done_rejects = versioned.has_version(spark, rejects_table, name)
         if done_postings and done_rejects:
-            return
-        cards_path = versioned.write_version(batch, f"{out_folder}/{CARDS}", sequence=batch_id)
+            return _read_through(batch)
+        cards_path = versioned.write_version(batch, f"{out_folder}/{CARDS}", name)
         cards = spark.read.parquet(cards_path)
-        if cards.isEmpty():
-            return
         if not done_rejects:
             part = C.rejects(cards, key).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            versioned.write_version(part, rejects_table, sequence=batch_id)
+            versioned.write_version(part, rejects_table, name)
         if not done_postings:
             current = C.latest_per_link(C.postings(cards), key)
             previous = versioned.read_current(spark, postings_table)
             if previous is not None:
                 current = C.latest_per_link(previous.unionByName(current), key)
-            versioned.write_version(current, postings_table, sequence=batch_id)
+            versioned.write_version(current, postings_table, name)
     return run
 
 
@@ -110,7 +124,7 @@ def start_page_ingest(spark: SparkSession, boards: DataFrame, snapshots_path: st
     stream = stream_source(spark, snapshots_path, schemas.SNAPSHOTS, max_files_per_trigger)
     cards = (C.classify(extract(stream, JOB_CARDS, keep=pages.PAGE_COLUMNS), boards)
              .select(*pages.CARD_COLUMNS).dropDuplicates(["page_id", "card_pos"]))
-    return _run(cards, _upsert_batch(out_folder, "page_id"), checkpoint,
+    return _run(cards, _upsert_batch(out_folder, "page_id", checkpoint), checkpoint,
                 available_now=available_now)
 
 
@@ -127,14 +141,16 @@ def start_card_ingest(spark: SparkSession, boards: DataFrame, raw_cards_path: st
     stream = stream_source(spark, raw_cards_path, schemas.RAW_CARDS, max_files_per_trigger)
     cards = (C.classify(stream, boards).select(*CARD_STREAM_COLUMNS)
              .dropDuplicates(["capture_id", "card_pos"]))
-    return _run(cards, _upsert_batch(out_folder, "capture_id"), checkpoint,
+    return _run(cards, _upsert_batch(out_folder, "capture_id", checkpoint), checkpoint,
                 available_now=available_now)
 
 
-def _write_complete(table: str):
+def _write_complete(table: str, checkpoint: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        if not versioned.has_version(batch.sparkSession, table, batch_id):
-            versioned.write_version(batch, table, sequence=batch_id)
+        name = _batch_key(batch.sparkSession, checkpoint, batch_id)
+        if versioned.has_version(batch.sparkSession, table, name):
+            return _read_through(batch)
+        versioned.write_version(batch, table, name)
     return run
 
 
@@ -167,7 +183,7 @@ def start_hourly_card_counts(spark: SparkSession, boards: DataFrame, snapshots_p
     counts = (rows.dropDuplicates(["page_id", "card_pos"])
               .groupBy("board_id", utc_hour("captured_at").alias("hour"))
               .agg(*_status_counts()))
-    return _run(counts, _write_complete(f"{out_folder}/counts"), checkpoint,
+    return _run(counts, _write_complete(f"{out_folder}/counts", checkpoint), checkpoint,
                 output_mode="complete", available_now=available_now)
 
 

@@ -178,3 +178,14 @@ def test_random_markup_never_fails_to_parse():
         doc = "".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 300)))
         extract_records(doc, JOB_CARDS)
         extract_records(doc, NAV_LINKS)
+
+
+def test_overlong_character_reference_is_replaced():
+    from jobsift.functions.html_tokens import tokenize
+    page = "<p title='&#" + "9" * 5000 + ";'>a&#x" + "f" * 5000 + ";b&#0000000000065;"
+    assert list(tokenize(page)) == [("start", "p", {"title": "�"}), ("text", "a�bA")]
+
+
+def test_self_closed_svg_holds_no_text():
+    from jobsift.functions.html_tokens import tokenize
+    assert list(tokenize("<svg/> July")) == [("start", "svg", {}), ("end", "svg"), ("text", " July")]
