@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,3 +78,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
             .dropDuplicates(["doc_id"]).orderBy("doc_id")
             .select(F.coalesce("text", F.lit("")).alias("text"), "_label").collect())
     return [(r["text"], r["_label"]) for r in rows]
+
+
+def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Parts of Arrow batches with about ``size`` bytes of their column ``text`` each (a longer text is
+    a part of its own), to bound what a Python worker holds."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for low, high in zip(cuts, cuts[1:]):
+            if low < high:
+                yield batch.slice(low, high - low)

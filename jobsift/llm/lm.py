@@ -24,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import remainder, stored
+from .common import remainder, slices, stored
 
 DEPTH = 5
 KEPT = 1 << 19
+_SLICE_BYTES = 5_000_000
 FOLDS, HELD_OUT = 7, 2
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _LOWER = {ord(a): a.lower() for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
@@ -52,10 +53,8 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of one task: words, and contexts with their byte."""
-    for batch in batches:
+    for batch in slices(batches, _SLICE_BYTES):
         texts = [(t or "").translate(_LOWER) for t in batch.column(0).to_pylist()]
-        if not texts:
-            continue
         words = Counter()
         for text in texts:
             words.update(_WORD.findall(text))
@@ -200,10 +199,8 @@ def score_documents(docs: DataFrame, folds: int = FOLDS, held_out: int = HELD_OU
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, known_words = model.value
-        for batch in batches:
+        for batch in slices(batches, _SLICE_BYTES):
             texts = [(t or "").translate(_LOWER) for t in batch.column("text").to_pylist()]
-            if not texts:
-                continue
             grams, ends = _grams(texts)
             distinct_grams, at = np.unique(grams, return_inverse=True)
             logs = tree.log10(distinct_grams) if tree else np.full(len(distinct_grams),
