@@ -29,6 +29,7 @@ from .common import remainder, slices, stored
 DEPTH = 5
 KEPT = 1 << 19
 _SLICE_BYTES = 5_000_000
+_REMEMBERED = 2_000_000
 FOLDS, HELD_OUT = 7, 2
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _LOWER = {ord(a): a.lower() for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
@@ -199,12 +200,21 @@ def score_documents(docs: DataFrame, folds: int = FOLDS, held_out: int = HELD_OU
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, known_words = model.value
+        seen = np.full(1, -1), np.zeros(1)  # bytes in context that this task has scored before
         for batch in slices(batches, _SLICE_BYTES):
             texts = [(t or "").translate(_LOWER) for t in batch.column("text").to_pylist()]
             grams, ends = _grams(texts)
             distinct_grams, at = np.unique(grams, return_inverse=True)
-            logs = tree.log10(distinct_grams) if tree else np.full(len(distinct_grams),
-                                                                   -8 * np.log10(2))
+            logs = np.full(len(distinct_grams), -8 * np.log10(2))
+            if tree:
+                place = np.searchsorted(seen[0], distinct_grams)
+                old = seen[0][np.minimum(place, len(seen[0]) - 1)] == distinct_grams
+                logs[old] = seen[1][place[old]]
+                logs[~old] = tree.log10(distinct_grams[~old])
+                if len(seen[0]) < _REMEMBERED:
+                    grams_seen = np.concatenate([seen[0], distinct_grams[~old]])
+                    order = np.argsort(grams_seen)
+                    seen = grams_seen[order], np.concatenate([seen[1], logs[~old]])[order]
             sums = np.add.reduceat(logs[at], np.concatenate([[0], ends[:-1]]))
             tokens, known, part_score, rare = [], [], [], []
             for text in texts:
