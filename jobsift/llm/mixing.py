@@ -81,11 +81,13 @@ def _multipliers(cells: DataFrame, sources: DataFrame, most: int) -> DataFrame:
     the solution is replaced by its middle."""
     less = F.col("target") < F.col("source_size")
     least = F.col("least") / F.col("scale")
+    share = F.log(F.greatest("target", F.lit(1e-9)) / F.col("source_size"))
+    # A source whose target is the limit itself takes every document that often.
+    full = F.col("target") >= F.col("source_size") * (most * (1 - 1e-9))
+    high = F.when(less, F.lit(0.0)).otherwise(F.log(F.lit(float(most))) / least)
     state = stored(sources.where("source_size > 0").select(
-        "source", F.lit(0.0).alias("at"),
-        F.when(less, F.log(F.greatest("target", F.lit(1e-9)) / F.col("source_size")) / least)
-        .otherwise(F.lit(0.0)).alias("low"),
-        F.when(less, F.lit(0.0)).otherwise(F.log(F.lit(float(most))) / least).alias("high")),
+        "source", F.when(full, high).otherwise(share).alias("at"),
+        F.when(less, share / least).otherwise(F.lit(0.0)).alias("low"), high.alias("high")),
         "multipliers")
     words = _rate(most) * F.col("rows") * F.col("size")
     for _ in range(_NEWTON_STEPS):
