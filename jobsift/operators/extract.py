@@ -24,19 +24,26 @@ from ..session import ensure_workers_can_import, spread_for_parsing
 PAGES_PER_BATCH = 64
 
 
+# Column that says why a page could not be read, for callers that ask for failed pages.
+PAGE_ERROR = "page_error"
+
+
 def record_schema(pages: DataFrame, profile: ExtractionProfile, keep: Sequence[str],
-                  keep_empty_pages: bool = False) -> StructType:
+                  keep_empty_pages: bool = False, keep_failed_pages: bool = False) -> StructType:
+    markers = keep_empty_pages or keep_failed_pages
     fields = [pages.schema[c] for c in keep]
-    fields.append(StructField(profile.position_column, IntegerType(), keep_empty_pages))
+    fields.append(StructField(profile.position_column, IntegerType(), markers))
     fields += [StructField(c, StringType(), True) for c, _ in profile.first_text]
-    fields += [StructField(c, ArrayType(StringType(), False), keep_empty_pages)
+    fields += [StructField(c, ArrayType(StringType(), False), markers)
                for c, _ in profile.all_text]
     fields += [StructField(c, StringType(), True) for c, _, _ in profile.attributes]
+    if keep_failed_pages:
+        fields.append(StructField(PAGE_ERROR, StringType(), True))
     return StructType(fields)
 
 
 def _extractor(profile: ExtractionProfile, keep: Sequence[str], arrow_schema: pa.Schema,
-               keep_empty_pages: bool):
+               keep_empty_pages: bool, keep_failed_pages: bool):
     keep = list(keep)
     blank = [None] * len(profile.columns)
 
@@ -47,9 +54,13 @@ def _extractor(profile: ExtractionProfile, keep: Sequence[str], arrow_schema: pa
                 rows: list[int] = []
                 positions: list[int] = []
                 values: list[list] = [[] for _ in profile.columns]
+                failed: dict[int, str] = {}
                 for i, markup in enumerate(batch.column("html").to_pylist()):
-                    records = extract_records(markup, profile)
-                    if not records and keep_empty_pages:
+                    try:
+                        records = extract_records(markup, profile)
+                    except Exception as error:  # one odd page must not stop the job
+                        records, failed[i] = [], f"{type(error).__name__}: {error}"
+                    if not records and (keep_empty_pages or keep_failed_pages and i in failed):
                         rows.append(i)
                         positions.append(None)
                         for k in range(len(blank)):
@@ -65,23 +76,30 @@ def _extractor(profile: ExtractionProfile, keep: Sequence[str], arrow_schema: pa
                 for k, name in enumerate(profile.columns):
                     typ = arrow_schema.field(name).type
                     columns.append(pa.array(values[k], type=typ))
+                if keep_failed_pages:
+                    columns.append(pa.array([failed.get(i) for i in rows], type=pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     return run
 
 
 def extract(pages: DataFrame, profile: ExtractionProfile = JOB_CARDS,
-            keep: Sequence[str] = ("page_id",), keep_empty_pages: bool = False) -> DataFrame:
+            keep: Sequence[str] = ("page_id",), keep_empty_pages: bool = False,
+            keep_failed_pages: bool = False) -> DataFrame:
     """One row per record of each page, numbered from 0 in document order per page.
 
     ``keep`` names page columns copied onto every record. A null page yields no records, and a
     page without matching elements yields none; with ``keep_empty_pages`` each such page yields
     one marker row instead, whose position and fields are null, so that page-level counts see
     every page without joining back to the page table.
+
+    A page that cannot be read counts as one without records and never stops the job. With
+    ``keep_failed_pages`` it yields a marker row too, and the column ``page_error`` (null on all
+    other rows) says what went wrong.
     """
     spark = pages.sparkSession
     ensure_workers_can_import(spark)
-    schema = record_schema(pages, profile, keep, keep_empty_pages)
+    schema = record_schema(pages, profile, keep, keep_empty_pages, keep_failed_pages)
     source = spread_for_parsing(pages.select(*keep, "html"))
-    run = _extractor(profile, keep, to_arrow_schema(schema), keep_empty_pages)
+    run = _extractor(profile, keep, to_arrow_schema(schema), keep_empty_pages, keep_failed_pages)
     return source.mapInArrow(run, schema)

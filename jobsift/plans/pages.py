@@ -10,10 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.selectors import JOB_CARDS, NAV_LINKS
 from ..operators import cards as C
-from ..operators.extract import extract
+from ..operators.extract import PAGE_ERROR, extract
 from ..session import new_run_folder
 from ..sources import versioned
 from ..sources.tables import read_boards, read_pages, read_snapshots, scan_snapshots, table_path
@@ -37,11 +38,25 @@ def classified_page_cards(snapshots: DataFrame, boards: DataFrame) -> DataFrame:
     return C.classify(page_cards(snapshots), boards)
 
 
+def ingested_cards(snapshots: DataFrame, boards: DataFrame) -> DataFrame:
+    """What an ingest stores of its pages: every classified card, and a marker row with
+    ``page_error`` for each page that could not be read."""
+    rows = extract(snapshots, JOB_CARDS, keep=PAGE_COLUMNS, keep_failed_pages=True)
+    return C.classify(rows, boards).select(*CARD_COLUMNS, PAGE_ERROR)
+
+
+def failed_pages(stored_cards: DataFrame) -> DataFrame:
+    """Pages among the stored cards that could not be read, each once, with the error."""
+    return (stored_cards.where(F.col(PAGE_ERROR).isNotNull()).select(*PAGE_COLUMNS, PAGE_ERROR)
+            .dropDuplicates(["page_id"]))
+
+
 @dataclass
 class IngestResult:
     postings: DataFrame
     rejects: DataFrame
     cards: DataFrame
+    failed_pages: DataFrame
 
 
 def ingest_pages(spark: SparkSession, boards: DataFrame, snapshots: DataFrame,
@@ -51,15 +66,17 @@ def ingest_pages(spark: SparkSession, boards: DataFrame, snapshots: DataFrame,
     Pages are parsed once: the classified cards are written to ``out_folder/cards`` and both
     outputs are computed from that table, which also cuts the lineage back to the HTML.
     Postings go to ``out_folder/postings`` and rejects to ``out_folder/rejects``, each as a new
-    complete version.
+    complete version. A page that cannot be read is listed in ``failed_pages``.
     """
-    classified = classified_page_cards(snapshots, boards).select(*CARD_COLUMNS)
-    cards = spark.read.parquet(versioned.write_version(classified, f"{out_folder}/cards"))
+    stored = spark.read.parquet(versioned.write_version(ingested_cards(snapshots, boards),
+                                                        f"{out_folder}/cards"))
+    cards = stored.where(F.col(PAGE_ERROR).isNull()).drop(PAGE_ERROR)
     current = C.latest_per_link(C.postings(cards), "page_id")
     postings = spark.read.parquet(versioned.write_version(current, f"{out_folder}/postings"))
     dropped = C.rejects(cards, "page_id").dropDuplicates(["page_id", "card_pos"])
     rejects = spark.read.parquet(versioned.write_version(dropped, f"{out_folder}/rejects"))
-    return IngestResult(postings=postings, rejects=rejects, cards=cards)
+    return IngestResult(postings=postings, rejects=rejects, cards=cards,
+                        failed_pages=failed_pages(stored))
 
 
 def ingest_page_files(spark: SparkSession, boards_path: str, snapshots_path: str,

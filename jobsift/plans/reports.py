@@ -18,7 +18,7 @@ from ..functions.links import link_identity, with_serialized_link
 from ..functions.selectors import JOB_CARDS
 from ..operators import cards as C
 from ..operators.extract import extract
-from ..session import materialize, new_run_folder
+from ..session import new_run_folder
 from ..operators.merge import collapse_store, typed_store
 from ..sources.tables import read_boards, read_posting_store, read_snapshots, table_path
 from . import pages
@@ -74,19 +74,16 @@ def page_card_yield(spark: SparkSession, tables: str) -> DataFrame:
 def board_daily_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Per board and UTC capture day: pages, empty pages, cards, dropped, rejected, valid and
     distinct valid links."""
-    cards = materialize(distinct_card_status(_classified(spark, tables)))
-    day = utc_day("captured_at")
-    per_page = page_yield(cards).withColumn("day", day)
-    daily = per_page.groupBy("board_id", "day").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.sum((F.col("cards") == 0).cast("long")).alias("empty_pages"),
-        *[F.sum(c).cast("long").alias(c) for c in ("cards", "dropped", "rejected", "valid")])
-    links = (cards.filter(F.col("status") == "valid").withColumn("day", day)
-             .groupBy("board_id", "day").agg(F.countDistinct("job_link").alias("valid_links")))
-    return (daily.join(links, ["board_id", "day"], "left")
-            .withColumn("valid_links", F.coalesce("valid_links", F.lit(0)).cast("long"))
-            .select("board_id", "day", "pages", "empty_pages", "cards", "dropped", "rejected",
-                    "valid", "valid_links"))
+    cards = distinct_card_status(_classified(spark, tables))
+    with_cards = F.countDistinct(F.when(F.col("card_pos").isNotNull(), F.col("page_id")))
+    daily = cards.groupBy("board_id", utc_day("captured_at").alias("day")).agg(
+        F.countDistinct("page_id").alias("pages"), with_cards.alias("with_cards"),
+        F.count("card_pos").alias("cards"),
+        *[_count_status(s).cast("long").alias(s) for s in ("dropped", "rejected", "valid")],
+        F.countDistinct(F.when(F.col("status") == "valid", F.col("job_link"))).alias("valid_links"))
+    return daily.select("board_id", "day", "pages",
+                        (F.col("pages") - F.col("with_cards")).alias("empty_pages"), "cards",
+                        "dropped", "rejected", "valid", "valid_links")
 
 
 def reject_code_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,10 +95,14 @@ def reject_code_counts(spark: SparkSession, tables: str) -> DataFrame:
     return codes.groupBy("board_id", "stage", "code").agg(F.count(F.lit(1)).alias("cards"))
 
 
+def _valid_cards(classified: DataFrame) -> DataFrame:
+    """Valid cards, copies included: enough for first and last sightings and distinct links."""
+    return classified.filter(F.col("status") == "valid")
+
+
 def valid_sightings(classified: DataFrame) -> DataFrame:
     """Valid cards in stored form, one row per distinct (page_id, card_pos)."""
-    valid = C.postings(classified.filter(F.col("status") == "valid"))
-    return valid.dropDuplicates(["page_id", "card_pos"])
+    return C.postings(_valid_cards(classified)).dropDuplicates(["page_id", "card_pos"])
 
 
 def sighting_history(sightings: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def top_sighted_links(spark: SparkSession, tables: str, top: int = 100) -> DataF
 
 def new_postings_per_day(spark: SparkSession, tables: str) -> DataFrame:
     """Job links seen valid for the first time, per board and UTC day of that first sighting."""
-    sightings = valid_sightings(_classified(spark, tables))
+    sightings = _valid_cards(_classified(spark, tables))
     first = sightings.groupBy("job_link").agg(F.min_by(
         F.struct("board_id", "captured_at"),
         F.struct("captured_at", "page_id", "card_pos")).alias("f"))
@@ -191,7 +192,7 @@ def approx_distinct_links_per_day(spark: SparkSession, tables: str, rsd: float =
                                   ) -> DataFrame:
     """Estimated distinct valid links per board and UTC capture day (HyperLogLog++, relative
     standard deviation ``rsd``), for dashboards where exact distinct counts cost too much."""
-    sightings = valid_sightings(_classified(spark, tables))
+    sightings = _valid_cards(_classified(spark, tables))
     return (sightings.groupBy("board_id", utc_day("captured_at").alias("day"))
             .agg(F.approx_count_distinct("job_link", rsd).cast("double").alias("approx_links")))
 
@@ -200,11 +201,10 @@ def approx_sightings_quantiles(spark: SparkSession, tables: str, accuracy: int =
                                ) -> DataFrame:
     """Approximate median and 90th percentile of valid sightings per link, per board of the
     link's latest sighting."""
-    sightings = materialize(valid_sightings(_classified(spark, tables)))
-    history = sighting_history(sightings)
-    latest = C.latest_per_link(sightings, "page_id").select("job_link", "board_id")
-    joined = history.join(latest, "job_link")
-    return joined.groupBy("board_id").agg(
+    per_link = valid_sightings(_classified(spark, tables)).groupBy("job_link").agg(
+        F.count(F.lit(1)).alias("sightings"),
+        F.max_by("board_id", F.struct("captured_at", "page_id", "card_pos")).alias("board_id"))
+    return per_link.groupBy("board_id").agg(
         F.count(F.lit(1)).alias("links"),
         F.percentile_approx("sightings", 0.5, accuracy).cast("long").alias("p50"),
         F.percentile_approx("sightings", 0.9, accuracy).cast("long").alias("p90"))
@@ -271,7 +271,7 @@ def salary_text_forms(spark: SparkSession, tables: str) -> DataFrame:
 def stale_store_postings(spark: SparkSession, tables: str, days: int = 30) -> DataFrame:
     """Stored postings whose job link has no valid sighting in the ``days`` before the latest
     capture: candidates for expiry. ``last_seen`` is null for links never sighted at all."""
-    sightings = materialize(valid_sightings(_classified(spark, tables)))
+    sightings = _valid_cards(_classified(spark, tables))
     latest = read_snapshots(spark, table_path(tables, "snapshots")).agg(
         F.max("captured_at")).first()[0]
     stored = collapse_store(typed_store(read_posting_store(

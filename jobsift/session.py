@@ -60,10 +60,3 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/jobsift/{name}/{uuid.uuid4().hex}"
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue from there, for a
-    frame that several branches of one job read (Spark does not reuse work across branches
-    that contain Python steps). The lineage is cut, so a lost executor never re-parses pages."""
-    return df.checkpoint(eager=True)

@@ -25,7 +25,7 @@ from .. import schemas
 from ..functions.dates import utc_hour
 from ..functions.selectors import JOB_CARDS
 from ..operators import cards as C
-from ..operators.extract import extract
+from ..operators.extract import PAGE_ERROR, extract
 from ..plans import pages
 from ..plans.card_fields import CURRENT_COLUMNS
 from ..session import new_run_folder
@@ -66,6 +66,13 @@ def read_postings(spark: SparkSession, out_folder: str) -> DataFrame | None:
     return versioned.read_current(spark, f"{out_folder}/{POSTINGS}")
 
 
+def read_failed_pages(spark: SparkSession, out_folder: str) -> DataFrame | None:
+    """Pages that a page ingest could not read, with the error; the stream went on without them."""
+    table = f"{out_folder}/{CARDS}"
+    parts = [f"{table}/{v}" for v in versioned.versions(spark, table)]
+    return pages.failed_pages(spark.read.parquet(*parts)) if parts else None
+
+
 def _batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
     """Names one micro-batch of one query. A new checkpoint counts batches from 0 again, so the
     query's id (which Spark keeps in the checkpoint) is part of the name."""
@@ -91,6 +98,8 @@ def _upsert_batch(out_folder: str, key: str, checkpoint: str):
             return _read_through(batch)
         cards_path = versioned.write_version(batch, f"{out_folder}/{CARDS}", name)
         cards = spark.read.parquet(cards_path)
+        if PAGE_ERROR in cards.columns:
+            cards = cards.where(F.col(PAGE_ERROR).isNull()).drop(PAGE_ERROR)
         if not done_rejects:
             part = C.rejects(cards, key).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             versioned.write_version(part, rejects_table, name)
@@ -122,8 +131,7 @@ def start_page_ingest(spark: SparkSession, boards: DataFrame, snapshots_path: st
     ingest. Postings and rejects accumulate under ``out_folder``; progress is kept in
     ``checkpoint``, so starting again with the same folders resumes where it stopped."""
     stream = stream_source(spark, snapshots_path, schemas.SNAPSHOTS, max_files_per_trigger)
-    cards = (C.classify(extract(stream, JOB_CARDS, keep=pages.PAGE_COLUMNS), boards)
-             .select(*pages.CARD_COLUMNS).dropDuplicates(["page_id", "card_pos"]))
+    cards = pages.ingested_cards(stream, boards).dropDuplicates(["page_id", "card_pos"])
     return _run(cards, _upsert_batch(out_folder, "page_id", checkpoint), checkpoint,
                 available_now=available_now)
 
