@@ -82,10 +82,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 
 def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Parts of Arrow batches with about ``size`` bytes of their column ``text`` each (a longer text is
-    a part of its own), to bound what a Python worker holds."""
+    a part of its own), to bound what a Python worker holds. A row counts for 100 bytes more, which
+    bounds the rows of a part too."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-        part = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
+        lengths = lengths.astype(np.int64) + 100
+        part = (np.cumsum(lengths) - lengths) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for low, high in zip(cuts, cuts[1:]):
             if low < high:

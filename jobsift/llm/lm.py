@@ -14,13 +14,12 @@ The same bound gives the words whose counts travel along; all other words are lo
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,40 +30,45 @@ KEPT = 1 << 19
 _SLICE_BYTES = 5_000_000
 _REMEMBERED = 2_000_000
 FOLDS, HELD_OUT = 7, 2
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_LOWER = {ord(a): a.lower() for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
 
-def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _lowered(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z as a-z and null as empty."""
+    return pc.ascii_lower(pc.fill_null(texts.cast(pa.string()), ""))
+
+
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, then an empty one for the end of each, and the text each belongs to."""
+    split = pc.ascii_split_whitespace(texts)
+    words, owner = pc.list_flatten(split), pc.list_parent_indices(split)
+    some = pc.greater(pc.binary_length(words), 0)
+    return (pa.concat_arrays([words.filter(some), pa.array([""] * len(texts), pa.string())]),
+            np.concatenate([owner.filter(some).to_numpy(), np.arange(len(texts))]))
+
+
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each byte of the texts, each ended by a zero byte: its context and itself as one number
-    (first byte highest; zeros stand before a text). Also the position after each text's end."""
-    start = b"\0" * DEPTH
-    parts = [t.encode("utf-8", "replace") for t in texts]
-    data = np.frombuffer(b"".join(start + p + b"\0" for p in parts), np.uint8).astype(np.int64)
-    found = np.zeros(len(data) - DEPTH, np.int64)
-    for i in range(DEPTH + 1):
-        found = (found << 8) | data[i:len(data) - DEPTH + i]
-    ends = np.cumsum([len(p) + 1 + DEPTH for p in parts]) - DEPTH
-    begins = np.array([0, *(ends[:-1] + DEPTH)])
-    inside = np.zeros(len(found) + 1, np.int8)
-    np.add.at(inside, begins, 1)
-    np.add.at(inside, ends, -1)
-    return found[np.cumsum(inside[:-1]) > 0], np.cumsum([len(p) + 1 for p in parts])
+    (first byte highest; zeros stand before a text). Also how many bytes each text has, with its end."""
+    parts = texts.cast(pa.binary()).to_pylist()
+    unread = 7 - DEPTH  # numbers are read eight bytes at a time, of which the first are cut off
+    data = b"\0" * unread + b"".join(b"\0" * DEPTH + p + b"\0" for p in parts)
+    numbers = np.ndarray((len(data) - 7,), ">i8", data, strides=(1,))
+    lengths = np.array([len(p) + 1 for p in parts])
+    pattern = np.stack([lengths, np.full(len(parts), DEPTH)], axis=1).ravel()
+    inside = np.repeat(np.tile([True, False], len(parts)), pattern)[:len(numbers)]
+    return numbers[inside].astype(np.int64) & ((1 << (8 * DEPTH + 8)) - 1), lengths
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of one task: words, and contexts with their byte."""
     for batch in slices(batches, _SLICE_BYTES):
-        texts = [(t or "").translate(_LOWER) for t in batch.column(0).to_pylist()]
-        words = Counter()
-        for text in texts:
-            words.update(_WORD.findall(text))
-        words[""] = len(texts)  # ends; no word is empty
+        texts = _lowered(batch.column("text"))
+        words = pc.value_counts(_tokens(texts)[0])
         grams, counts = np.unique(_grams(texts)[0], return_counts=True)
         yield pa.record_batch(
-            [pa.array([*words, *[None] * len(grams)], pa.string()),
+            [pa.concat_arrays([words.field("values"), pa.nulls(len(grams), pa.string())]),
              pa.array(np.concatenate([np.zeros(len(words), np.int64), grams])),
-             pa.array(np.concatenate([np.fromiter(words.values(), np.int64), counts]))],
+             pa.array(np.concatenate([words.field("counts").to_numpy(), counts]))],
             ["word", "gram", "n"])
 
 
@@ -163,15 +167,15 @@ def _nodes(grams: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray, np.n
             table["ones"].to_numpy().astype(float))
 
 
-def _train(docs: DataFrame) -> tuple[DataFrame, ContextTree | None, dict[str, int], int, int]:
+def _train(docs: DataFrame) -> tuple[DataFrame, ContextTree | None, pa.Table | None, int, int]:
     """Word counts as a table, the tree, the counts of frequent words, all tokens and distinct ones."""
     counts = stored(docs.select("text").mapInArrow(_count, "word string, gram long, n long")
                     .groupBy("word", "gram").agg(F.sum("n").alias("n")), "corpus-counts")
     words = counts.where("word is not null").select("word", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     if not total:
-        return words, None, {}, 0, 0
-    frequent = {r["word"]: r["n"] for r in words.where(F.col("n") >= total / KEPT).collect()}
+        return words, None, None, 0, 0
+    frequent = words.where(F.col("n") >= total / KEPT).toArrow()
     grams = counts.where("word is null").select("gram", "n")
     size = grams.agg(F.sum("n")).first()[0]
     levels = []
@@ -196,40 +200,52 @@ def score_documents(docs: DataFrame, folds: int = FOLDS, held_out: int = HELD_OU
     spark = docs.sparkSession
     part = remainder(F.col("doc_id"), folds) == held_out
     words, tree, frequent, total, distinct = _train(docs.where(~part))
-    model = spark.sparkContext.broadcast((tree, {w: np.log10(n + 1.0) for w, n in frequent.items()}))
+    common = pa.array([], pa.string()), np.zeros(0)
+    if frequent:
+        common = (frequent["word"].combine_chunks().cast(pa.string()),
+                  np.log10(frequent["n"].to_numpy() + 1.0))
+    model = spark.sparkContext.broadcast((tree, *common))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known_words = model.value
+        tree, common_words, word_logs = model.value
         seen = np.full(1, -1), np.zeros(1)  # bytes in context that this task has scored before
         for batch in slices(batches, _SLICE_BYTES):
-            texts = [(t or "").translate(_LOWER) for t in batch.column("text").to_pylist()]
-            grams, ends = _grams(texts)
-            distinct_grams, at = np.unique(grams, return_inverse=True)
-            logs = np.full(len(distinct_grams), -8 * np.log10(2))
+            texts = _lowered(batch.column("text"))
+            number = len(texts)
+            grams, lengths = _grams(texts)
+            # Sorted with the text's number in the lowest bits, equal grams are scored once.
+            both = grams.astype(np.uint64) << np.uint64(16)
+            both |= np.repeat(np.arange(number, dtype=np.uint64), lengths)
+            both.sort()
+            grams, owner = (both >> np.uint64(16)).astype(np.int64), both & np.uint64(0xFFFF)
+            first = np.flatnonzero(np.diff(grams, prepend=-1))
+            distinct_grams = grams[first]
+            logs = np.full(len(first), -8 * np.log10(2))
             if tree:
-                place = np.searchsorted(seen[0], distinct_grams)
-                old = seen[0][np.minimum(place, len(seen[0]) - 1)] == distinct_grams
+                place = np.minimum(np.searchsorted(seen[0], distinct_grams), len(seen[0]) - 1)
+                old = seen[0][place] == distinct_grams
                 logs[old] = seen[1][place[old]]
                 logs[~old] = tree.log10(distinct_grams[~old])
                 if len(seen[0]) < _REMEMBERED:
                     grams_seen = np.concatenate([seen[0], distinct_grams[~old]])
-                    order = np.argsort(grams_seen)
+                    order = np.argsort(grams_seen, kind="stable")
                     seen = grams_seen[order], np.concatenate([seen[1], logs[~old]])[order]
-            sums = np.add.reduceat(logs[at], np.concatenate([[0], ends[:-1]]))
-            tokens, known, part_score, rare = [], [], [], []
-            for text in texts:
-                found = [*_WORD.findall(text), ""]
-                values = [known_words[w] for w in found if w in known_words]
-                tokens.append(len(found))
-                known.append(len(values))
-                part_score.append(float(sum(values)))
-                rare.append([] if len(values) == len(found) else
-                            [w for w in found if w not in known_words])
+            sums = np.bincount(owner.astype(np.int64), minlength=number,
+                               weights=np.repeat(logs, np.diff(first, append=len(grams))))
+            words, owner = _tokens(texts)
+            place = pc.index_in(words, value_set=common_words)
+            known = place.is_valid().to_numpy(zero_copy_only=False)
+            word_sums = np.bincount(owner[known], minlength=number,
+                                    weights=word_logs[place.drop_null().to_numpy()])
+            rare = np.flatnonzero(~known)
+            rare = rare[np.argsort(owner[rare], kind="stable")]
+            ends = np.cumsum(np.bincount(owner[rare], minlength=number))
             yield pa.record_batch(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(tokens, pa.int64()),
-                 pa.array(known, pa.int64()), pa.array(part_score, pa.float64()),
-                 pa.array(sums), pa.array(np.diff(ends, prepend=0)),
-                 pa.array(rare, pa.list_(pa.string()))],
+                [batch.column("doc_id"), batch.column("held_out"),
+                 pa.array(np.bincount(owner, minlength=number)),
+                 pa.array(np.bincount(owner[known], minlength=number)), pa.array(word_sums),
+                 pa.array(sums), pa.array(lengths),
+                 pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), words.take(rare))],
                 ["doc_id", "held_out", "n_tokens", "known", "part", "score", "bytes", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

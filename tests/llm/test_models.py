@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import os
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jobsift.llm import lm, nearest, pieces, quality, toxicity, warc
@@ -91,6 +93,21 @@ def test_context_tree_is_a_distribution_and_learns(spark):
     assert abs((10 ** tree.log10(np.arange(256))).sum() - 1) < 1e-9
 
 
+def test_language_model_tokens_and_contexts_equal_plain_python():
+    texts = ["  Ab\tÉa \x1c\x0b", "", None, "x\u00a0y  x", "abcdefghi"]
+    lowered = lm._lowered(pa.array(texts))
+    words, owner = lm._tokens(lowered)
+    plain = [re.sub("[A-Z]", lambda m: m[0].lower(), t or "") for t in texts]
+    want = [(i, w) for i, t in enumerate(plain) for w in [*re.findall(r"[^\x20\x09-\x0D]+", t), ""]]
+    assert sorted(zip(owner.tolist(), words.to_pylist())) == sorted(want)
+    grams, lengths = lm._grams(lowered)
+    ended = [t.encode() + b"\0" for t in plain]
+    assert lengths.tolist() == [len(t) for t in ended]
+    width = lm.DEPTH + 1
+    assert grams.tolist() == [int.from_bytes((b"\0" * width + t)[i + 1:i + 1 + width], "big")
+                              for t in ended for i in range(len(t))]
+
+
 def _labelled(spark, good, bad):
     """Texts made up for the test: class 1 is built from ``bad`` words now and then."""
     rng = random.Random(4)
