@@ -155,6 +155,16 @@ def connected(links: DataFrame) -> DataFrame:
         roots.select("node", F.col("node").alias("root")))
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, root) after linking nodes a and b. Only the groups that links touch are
+    connected, not all earlier links again."""
+    one = groups.select(F.col("node").alias("a"), F.col("root").alias("_a"))
+    two = groups.select(F.col("node").alias("b"), F.col("root").alias("_b"))
+    between = links.join(one, "a").join(two, "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+    roots = connected(between).select(F.col("node").alias("root"), F.col("root").alias("_new"))
+    return groups.join(roots, "root", "left").select("node", F.coalesce("_new", "root").alias("root"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose sets of runs have at least this Jaccard similarity."""
     one = sets.select(F.col("node").alias("a"), F.col("runs").alias("_a"))
@@ -192,7 +202,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     slots = stored(slots.join(wanted.select("node", "degree"), "node"), "buckets")
 
     groups = wanted.select("node", F.col("node").alias("root"))
-    links = asked = compared = None
+    asked = compared = None
     leaders = 1
     while True:
         members = slots.join(groups, "node")
@@ -219,11 +229,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         compared = pairs if compared is None else compared.unionByName(pairs)
         found = stored(_similar(pairs, sets, similarity), "similar-pairs")
         if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            roots = connected(links)
-            groups = stored(wanted.select("node").join(roots, "node", "left").select(
-                "node", F.coalesce("root", "node").alias("root")), "groups")
-        leaders *= 4
+            groups = stored(_merged(groups, found), "groups")
+        leaders *= 8
     named = sketches.join(nodes, "digest").join(groups, "node", "left").select(
         "doc_id", "text_key", "row", F.coalesce("root", "node").alias("root"))
     named = stored(named, "near-groups")
