@@ -2,12 +2,14 @@
 
 A file whose columns or types differ from the declared schema fails the job instead of being
 silently coerced (Parquet readers widen some types on their own). The check reads only Parquet
-footers; the data is then scanned with the declared schema, so filters and column pruning still
+footers, those of all files in one Spark job. It finds a wrong type or an unexpected column in any
+file; a column that only some files lack is read as null. The data is then scanned with the declared schema, so filters and column pruning still
 reach the scan.
 """
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -39,7 +41,13 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
 def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Batch read of Parquet at ``path`` with a declared schema, failing on any mismatch."""
     ensure_workers_can_import(spark)
-    check_schema(spark.read.parquet(path).schema, declared, path)
+    try:
+        found = spark.read.option("mergeSchema", True).parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{path}: files differ in their column types") from error
+    check_schema(found, declared, path)
     return spark.read.schema(declared).parquet(path)
 
 
