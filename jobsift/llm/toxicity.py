@@ -4,7 +4,8 @@ Labels say which documents are toxic, not where. Words that occur in a much larg
 than of clean training documents label the tokens of the toxic ones. On these token sequences a
 two-state chain is trained: a weight for each such word, one for all other words, and one for each
 pair of neighbouring states. Forward-backward then gives every token's probability of being toxic
-given its whole document, and the document's probability of having any toxic token.
+given its whole document. A document's score is the probability that any of its telling words is
+toxic: the small chances of all other words say nothing about it and would add up with its length.
 
 Words without a weight of their own all act alike, so a run of them is one power of a fixed 2x2
 matrix. That keeps long texts exact and cheap: only the words that matter are visited one by one.
@@ -67,30 +68,31 @@ class Chain:
     @classmethod
     def fit(cls, sample: list[tuple[str, int]], lift: float = 8.0, steps: int = 60,
             rate: float = 0.5, decay: float = 0.1, window: int = 48) -> "Chain":
-        """Gradient ascent on the likelihood of the token labels, over windows of ``window``
-        tokens (all that hold a telling word, and one of each document)."""
+        """Gradient ascent on the likelihood of the token labels, over all tokens of the sample in
+        windows of ``window``. Equal windows, such as those without a telling word, are worked out
+        once and counted as often as they occur."""
         telling = {w: i + 1 for i, w in enumerate(sorted(_telling_words(sample, lift)))}
-        rows, truth = [], []
+        alike: Counter[tuple] = Counter()
         for text, toxic in sample:
             ids = [telling.get(w, 0) for w in _WORD.findall(text.lower())]
             for at in range(0, len(ids), window):
-                part = ids[at:at + window]
-                if at == 0 or any(part):
-                    rows.append(part + [-1] * (window - len(part)))
-                    truth.append([int(toxic and i > 0) for i in part] + [0] * (window - len(part)))
+                part = tuple(ids[at:at + window])
+                alike[part, bool(toxic) and any(part)] += 1
         if not telling:
             return cls({}, -12.0, np.zeros((2, 2)))
-        ids, states = np.array(rows).T, np.array(truth).T
+        ids = np.array([part + (-1,) * (window - len(part)) for part, _ in alike]).T
+        states = (ids > 0) & np.array([toxic for _, toxic in alike])
         real = ids >= 0
+        times = real * np.array(list(alike.values()))
         weights, moves = np.zeros(len(telling) + 1), np.zeros((2, 2))
         # No other word is ever labelled toxic: its weight is the rate that so many would allow.
-        weights[0] = -np.log((ids == 0).sum() + 2.0)
+        weights[0] = -np.log(times[ids == 0].sum() + 2.0)
         sums = [np.ones(weights.shape), np.ones((2, 2))]
-        seen_moves = np.array([[(real[1:] & (states[:-1] == a) & (states[1:] == b)).sum()
+        seen_moves = np.array([[(times[1:] * (states[:-1] == a) * (states[1:] == b)).sum()
                                 for b in (0, 1)] for a in (0, 1)])
         for _ in range(steps):
-            marginal, joint = cls._expect(np.where(real, np.exp(weights[ids]), 1.0), real, moves)
-            slopes = [np.bincount(ids[real], (states - marginal)[real], len(weights))
+            marginal, joint = cls._expect(np.where(real, np.exp(weights[ids]), 1.0), times, moves)
+            slopes = [np.bincount(ids[real], (times * (states - marginal))[real], len(weights))
                       - decay * weights, seen_moves - joint - decay * moves]
             slopes[0][0] = 0.0
             for value, slope, total in zip((weights, moves), slopes, sums):
@@ -99,10 +101,10 @@ class Chain:
         return cls({w: float(weights[i]) for w, i in telling.items()}, float(weights[0]), moves)
 
     @staticmethod
-    def _expect(emit: np.ndarray, real: np.ndarray, moves: np.ndarray) -> tuple:
+    def _expect(emit: np.ndarray, times: np.ndarray, moves: np.ndarray) -> tuple:
         """Forward-backward over padded windows (one per column): P(state 1) of each token, and
-        the expected number of each pair of neighbouring states. Messages are kept as odds of
-        state 1 against state 0."""
+        the expected number of each pair of neighbouring states. ``times`` is how often each token
+        counts, 0 for padding. Messages are kept as odds of state 1 against state 0."""
         (stay, rise), (fall, last) = np.exp(moves)
         ahead, back = np.empty_like(emit), np.ones_like(emit)
         ahead[0] = emit[0]
@@ -110,55 +112,54 @@ class Chain:
             ahead[t] = emit[t] * (rise + ahead[t - 1] * last) / (stay + ahead[t - 1] * fall)
         for t in range(len(emit) - 1, 0, -1):
             value = emit[t] * back[t]
-            back[t - 1] = np.where(real[t], (fall + last * value) / (stay + rise * value), 1.0)
+            back[t - 1] = np.where(times[t] > 0, (fall + last * value) / (stay + rise * value), 1.0)
         odds = ahead * back
         value = emit[1:] * back[1:]
         pairs = np.stack([np.full_like(value, stay), rise * value, ahead[:-1] * fall,
                           ahead[:-1] * last * value])
-        joint = (pairs / pairs.sum(0) * real[1:]).sum((1, 2)).reshape(2, 2)
+        joint = (pairs / pairs.sum(0) * times[1:]).sum((1, 2)).reshape(2, 2)
         return odds / (1 + odds), joint
 
-    def _run(self, length: int, powers: dict[int, tuple]) -> tuple[np.ndarray, float]:
-        """The matrix of ``length`` other words in a row, scaled, and the logarithm of the scale."""
+    def _run(self, length: int, powers: dict[int, np.ndarray]) -> np.ndarray:
+        """The matrix of ``length`` other words in a row, scaled."""
         if length not in powers:
             if length == 0:
-                powers[0] = (np.eye(2), 0.0)
+                powers[0] = np.eye(2)
             elif length == 1:
                 one = np.exp(self.moves) * np.array([1.0, np.exp(self.other)])
-                powers[1] = (one / one.max(), float(np.log(one.max())))
+                powers[1] = one / one.max()
             else:
-                (a, x), (b, y) = self._run(length // 2, powers), self._run(length - length // 2,
-                                                                          powers)
-                both = a @ b
-                powers[length] = (both / both.max(), x + y + float(np.log(both.max())))
+                both = self._run(length // 2, powers) @ self._run(length - length // 2, powers)
+                powers[length] = both / both.max()
         return powers[length]
 
-    def read(self, text: str | None, powers: dict[int, tuple]) -> tuple[float, list[tuple]]:
-        """P(any token is toxic), and (start, stop, probability) of tokens at 0.5 or more."""
+    def read(self, text: str | None, powers: dict[int, np.ndarray]) -> tuple[float, list[tuple]]:
+        """P(any telling word is toxic), and (start, stop, probability) of tokens at 0.5 or more."""
         words = _WORD.findall((text or "").lower())
-        if not words:
-            return 0.0, []
         at = [i for i, w in enumerate(words) if w in self.words]
-        stay = self.moves[0, 0] * (len(words) - 1)
+        if not at:
+            return 0.0, []
         # Messages before and after each word that matters; the first word has no move into it.
         emits = {i: np.array([1.0, np.exp(self.words[words[i]])]) for i in at}
         step = np.exp(self.moves)
         value = emits.get(0, np.array([1.0, np.exp(self.other)]))
-        log, last, ahead = 0.0, 0, {0: value}
+        value = value / value.sum()
+        last, ahead = 0, {0: value}
+        # ``clean`` is the part of ``value`` in which no telling word so far is toxic.
+        clean = value * [1.0, 0.0] if 0 in emits else value
         for i in [*(i for i in at if i > 0), len(words)]:
-            gap, scale = self._run(i - last - 1, powers)
-            value = value @ gap
-            log += scale
+            gap = self._run(i - last - 1, powers)
+            value, clean = value @ gap, clean @ gap
             if i < len(words):
-                value = (value @ step) * emits[i]
+                value, clean = (value @ step) * emits[i], (clean @ step) * [1.0, 0.0]
                 last = i
             total = value.sum()
-            value, log = value / total, log + float(np.log(total))
+            value, clean = value / total, clean / total
             ahead[i] = value
-        score = -np.expm1(min(stay - log, 0.0))
+        score = min(max(1.0 - clean.sum(), 0.0), 1.0)
         spans, back, following = [], np.ones(2), len(words)
         for i in reversed(at):
-            gap, _ = self._run(following - i - 1, powers)
+            gap = self._run(following - i - 1, powers)
             back = gap @ back if following == len(words) else gap @ (step @ (emits[following] * back))
             back, following = back / back.sum(), i
             both = ahead[i] * back
@@ -173,13 +174,13 @@ class Chain:
 
 def tagger(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS):
     """A column function text -> (score, spans), trained on ``labels`` (doc_id, toxic) of ``docs``.
-    Null and empty texts score 0 and have no spans, as has every text if no label can be learnt."""
+    Texts without a telling word score 0 and have no spans, as has every text if no label can be learnt."""
     chain = Chain.fit(labelled_sample(docs, labels, "toxic", per_class))
     model = docs.sparkSession.sparkContext.broadcast(chain)
 
     @F.pandas_udf(SPANS)
     def tag(texts: pd.Series) -> pd.DataFrame:
-        powers: dict[int, tuple] = {}
+        powers: dict[int, np.ndarray] = {}
         found = [model.value.read(t, powers) for t in texts]
         return pd.DataFrame({
             "score": [score for score, _ in found],

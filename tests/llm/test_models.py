@@ -136,6 +136,22 @@ def test_toxic_spans(spark):
         assert bool(r.spans) == bool(label)
 
 
+def test_length_makes_no_text_toxic():
+    """A long text of harmless words is as clean as a short one. The texts are made up for the test."""
+    rng = random.Random(2)
+    sample = []
+    for i in range(400):
+        words = [f"w{rng.randrange(300)}" for _ in range(1000)]
+        if i % 2:
+            for _ in range(4):
+                words[rng.randrange(1000)] = "vile"
+        sample.append((" ".join(words), i % 2))
+    chain = toxicity.Chain.fit(sample)
+    assert abs(np.exp(-chain.other) - 400_000) < 2000
+    assert chain.read("w1 " * 100_000, {})[0] < 0.01
+    assert chain.read("w1 " * 50_000 + "vile " + "w1 " * 50_000, {})[0] > 0.5
+
+
 def test_chain_matches_enumeration():
     """The shortcut over runs of other words gives the same as summing over all label sequences."""
     from itertools import product
@@ -147,7 +163,7 @@ def test_chain_matches_enumeration():
         weight = np.exp(sum(a for a, s in zip(adds, states) if s)
                         + sum(chain.moves[a, b] for a, b in zip(states, states[1:])))
         total += weight
-        clean += weight * (not any(states))
+        clean += weight * (not any(s for s, w in zip(states, words) if w in chain.words))
     assert abs(chain.read(" ".join(words), {})[0] - (1 - clean / total)) < 1e-9
 
 
