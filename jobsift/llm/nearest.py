@@ -3,9 +3,12 @@
 A vector is represented by the order in which it meets a fixed set of pivots, nearest first. Vectors
 that are close see the pivots in much the same order, so the footrule distance between two orders
 (how far each pivot moves) predicts which vectors are near. The index keeps, for each pivot, the
-place it has for every vector of a block. A query adds up the moves of its own nearest pivots over
-these lists, takes the share of the block with the smallest sums, and ranks those by exact inner
-product.
+place it has for every vector of a block. A query adds up the moves of all pivots over these lists,
+takes the share of the block with the smallest sums, and ranks those by exact inner product.
+
+Orders only tell directions, while an inner product also grows with length. So vectors get one more
+coordinate that makes all of them equally long, and queries a zero there: the inner products stay the
+same, and the largest now belong to the nearest directions.
 
 Queries and vectors meet block by block: each pair of blocks is one group of bounded size.
 """
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from .common import stored
 
-PIVOTS, PREFIX, RERANK_SHARE = 128, 96, 0.2
+PIVOTS, RERANK_SHARE = 256, 0.2
 VECTOR_BLOCK, QUERY_BLOCK = 8192, 2048
 _LEAST = 256
 
@@ -33,30 +36,38 @@ def _usable(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").cast("long").alias("vec_id"), "embedding").distinct()
 
 
+def _levelled(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """The vectors in units of ``longest``, with the coordinate that gives each the length 1."""
+    scaled = vectors / longest
+    rest = np.sqrt(np.maximum(1.0 - (scaled ** 2).sum(1), 0.0))
+    return np.column_stack([scaled, rest])
+
+
 def _places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """For each vector the place of each pivot, nearest first; places from PREFIX on count alike."""
-    lengths = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
-    order = np.argsort(-(vectors / lengths) @ pivots.T, axis=1, kind="stable")
+    """For each vector the place of each pivot, nearest first."""
+    order = np.argsort(-vectors @ pivots.T, axis=1, kind="stable")
     places = np.empty(order.shape, np.int16)
     np.put_along_axis(places, order, np.arange(order.shape[1], dtype=np.int16)[None], 1)
-    return np.minimum(places, PREFIX)
+    return places
 
 
-def search_block(queries: pd.DataFrame, vectors: pd.DataFrame, pivots: np.ndarray, nearest: int,
-                 share: float) -> pd.DataFrame:
-    """The best ``nearest`` vectors of a block for each query: query_id, vec_id, score."""
+def search_block(queries: pd.DataFrame, vectors: pd.DataFrame, pivots: np.ndarray,
+                 longest: float, nearest: int, share: float) -> pd.DataFrame:
+    """The best ``nearest`` vectors of a block for each query: query_id, vec_id, score. ``pivots`` are
+    levelled to ``longest``, the length of the longest vector of all blocks."""
     ids = vectors["vec_id"].to_numpy()
     order = np.argsort(ids, kind="stable")
     ids = ids[order]
     exact = np.stack(vectors["embedding"].to_numpy()).astype(np.float64)[order]
     asked = np.stack(queries["embedding"].to_numpy()).astype(np.float64)
-    lists = np.ascontiguousarray(_places(exact, pivots).T)
+    lists = np.ascontiguousarray(_places(_levelled(exact, longest), pivots).T)
     wanted = min(len(ids), max(_LEAST, nearest + 1, int(share * len(ids))))
     found = []
-    for query, vector, places in zip(queries["vec_id"], asked, _places(asked, pivots)):
+    asked_places = _places(asked / longest, pivots[:, :-1])
+    for query, vector, places in zip(queries["vec_id"], asked, asked_places):
         moves = np.zeros(len(ids), np.int32)
-        for pivot in np.flatnonzero(places < PREFIX):
-            moves += np.abs(lists[pivot] - places[pivot])
+        for other, place in zip(lists, places):
+            moves += np.abs(other - place)
         near = np.sort(np.argpartition(moves, wanted - 1)[:wanted])
         near = near[ids[near] != query]
         scores = exact[near] @ vector
@@ -83,8 +94,9 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, nearest: int = 20, pivo
         return spark.createDataFrame([], empty)
     usable = usable.where(F.size("embedding") == length["length"])
     chosen = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
-    points = np.array([r["embedding"] for r in chosen], np.float64)
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2)
+    longest = max(usable.agg(F.sqrt(F.max(squares))).first()[0], 1e-300)
+    points = _levelled(np.array([r["embedding"] for r in chosen], np.float64), longest)
     model = spark.sparkContext.broadcast(points)
     queries = usable.where(F.col("vec_id") % every == 0)
     vector_blocks = usable.count() // VECTOR_BLOCK + 1
@@ -98,7 +110,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, nearest: int = 20, pivo
     def search(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or block.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return search_block(asked, block, model.value, nearest, share)
+        return search_block(asked, block, model.value, longest, nearest, share)
 
     asked = spread(queries, "query_block", query_blocks, "vector_block", vector_blocks)
     blocks = spread(usable, "vector_block", vector_blocks, "query_block", query_blocks)

@@ -47,6 +47,19 @@ def test_nearest_recall(spark):
     assert hits / len(found) >= 0.9
 
 
+def test_nearest_recall_beyond_the_least_rerank_and_with_uneven_lengths(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(3000, 64)) * np.exp(0.5 * rng.normal(size=(3000, 1)))
+    found = nearest.nearest_vectors(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    hits = 0
+    for r in found.collect():
+        scores = vectors @ vectors[r.query_id]
+        scores[r.query_id] = -np.inf
+        hits += r.vec_id in np.argpartition(-scores, 20)[:20]
+    assert hits / (150 * 20) >= 0.95
+
+
 def test_warc_derivatives_link_to_the_response(spark):
     page = "<title>T</title><p>a &amp; b<script>no()</script><p>c" + "&#" + "9" * 5000 + ";"
     block = ("HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-A: 1\r\n\r\n" + page).encode()
