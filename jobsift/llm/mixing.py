@@ -112,37 +112,34 @@ def _multipliers(cells: DataFrame, sources: DataFrame, most: int) -> DataFrame:
 
 
 def _whole_copies(cells: DataFrame, most: int) -> DataFrame:
-    """``cells`` with ``copies`` of all rows of a size together. The words that rounding leaves over
-    are settled from large sizes down: the largest size that still fits gives or takes copies."""
-    rounded = stored(cells.withColumn(
-        "copies", F.round(F.col("rows") * _rate(most)).cast("long")), "rounded-copies")
-    state = rounded.groupBy("source", "target").agg(
-        (F.round("target") - F.sum(F.col("copies") * F.col("size"))).cast("long").alias("debt")
-    ).select("source", "debt", F.lit(None).cast("long").alias("size"),
-             F.lit(0).cast("long").alias("moved"))
-    moves = []
+    """``cells`` with ``copies`` of all rows of a size together. Rates are added up along the sizes of
+    a source and the sums rounded, so that sizes with few rows share their fractions with the next.
+    The words that this leaves over, less than the longest document has, are settled by documents of
+    about that size; none leaves the two whole numbers around its rate."""
+    source = Window.partitionBy("source")
+    rated = cells.withColumn("rate", _rate(most))
+    until = F.sum(F.col("rows") * F.col("rate")).over(source.orderBy("size"))
+    state = stored(rated.withColumn("until", F.round(until).cast("long")).withColumn(
+        "copies", F.least(F.col("until") - F.lag("until", 1, 0).over(source.orderBy("size")),
+                          F.col("rows") * most)).select(
+        "source", "size", "rows", "target", "rate", "copies"), "rounded-copies")
+    debt, size = F.col("debt"), F.col("size")
+    room = F.when(debt > 0, F.ceil("rate") * F.col("rows") - F.col("copies")).otherwise(
+        F.col("copies") - F.floor("rate") * F.col("rows"))
+    # A copy of less than twice the debt brings the source nearer to its target.
+    fits = (F.col("room") > 0) & (size < 2 * F.abs(debt))
+    best = source.orderBy(F.when(fits, F.abs(F.abs(debt) - size)).asc_nulls_last(), "size")
+    count = F.least("room", F.greatest(F.floor(F.abs(debt) / size), F.lit(1))) * F.signum(debt)
     while True:
-        room = F.when(F.col("debt") > 0, most * F.col("rows") - F.col("copies")).otherwise(
-            F.col("copies"))
-        fits = ((room > 0) & (F.col("size") <= F.abs("debt"))
-                & (F.col("below").isNull() | (F.col("size") < F.col("below"))))
-        open_cells = _join_source(rounded, state.select(
-            "source", "debt", F.col("size").alias("below"))).where(fits)
-        chosen = open_cells.groupBy("source", "debt").agg(
-            F.max(F.struct("size", room.alias("room"))).alias("cell"))
-        count = F.least("cell.room", F.floor(F.abs("debt") / F.col("cell.size"))) * F.signum("debt")
-        state = stored(chosen.select(
-            "source", F.col("cell.size").alias("size"), count.cast("long").alias("moved"),
-            (F.col("debt") - count * F.col("cell.size")).cast("long").alias("debt")), "settled")
-        if state.isEmpty():
-            break
-        moves.append(state.select("source", "size", "moved"))
-    for moved in moves[1:]:
-        moves[0] = moves[0].unionByName(moved)
-    if moves:
-        rounded = _join_source(rounded, moves[0], "size").withColumn(
-            "copies", F.col("copies") + F.coalesce("moved", F.lit(0)))
-    return rounded.select("source", "size", "rows", "copies")
+        moved = stored(state.withColumn(
+            "debt", F.round("target") - F.sum(F.col("copies") * size).over(source))
+            .withColumn("room", room).withColumn("place", F.row_number().over(best)).withColumn(
+            "moved", F.when(fits & (F.col("place") == 1), count).otherwise(0).cast("long")).select(
+            "source", "size", "rows", "target", "rate",
+            (F.col("copies") + F.col("moved")).alias("copies"), "moved"), "settled-copies")
+        state = moved.drop("moved")
+        if moved.where("moved != 0").isEmpty():
+            return state.select("source", "size", "rows", "copies")
 
 
 def plan_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import defaultdict
@@ -107,6 +108,24 @@ def test_mix_meets_targets(spark):
     assert mixed.count() == sum(r.copies for r in plan)
 
 
+def test_mix_takes_long_documents_at_their_rate(spark):
+    """Documents that are alone at their size are taken as often as their neighbours' rates add up to."""
+    sizes = [10 * i for i in range(1, 301)]
+    docs = spark.createDataFrame([(i, "w " * n, "a", 0) for i, n in enumerate(sizes)], DOCS)
+    copies = {r["size"]: r.copies for r in mixing.plan_copies(docs, share=0.5).collect()}
+    low, high = -1.0, 0.0
+    for _ in range(100):
+        middle = (low + high) / 2
+        if sum(n * math.exp(middle * n) for n in sizes) > sum(sizes) / 2:
+            high = middle
+        else:
+            low = middle
+    for at in range(0, 300, 50):
+        some = sizes[at:at + 50]
+        assert abs(sum(copies[n] for n in some) - sum(math.exp(low * n) for n in some)) <= 3
+    assert abs(sum(n * c for n, c in copies.items()) - sum(sizes) / 2) <= 10
+
+
 def test_url_rules_by_brute_force(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("example.net", "", "allow"), ("example.com", "/en/a", "allow")]
