@@ -6,10 +6,11 @@ contexts, from none to the last five bytes. At every node the Krichevsky-Trofimo
 counts competes with its longer contexts, weighted by how well either has coded the corpus. A text's
 score is the sum of the logarithms of the mixed probabilities.
 
-Tasks score with a copy of the tree. Its size is bounded at any corpus size: a node is kept if it saw at
-least one in ``KEPT`` bytes of the corpus, so there are at most ``KEPT`` for each context length and
-bit. Longer contexts that are too rare for that leave the decision to shorter ones.
-The same bound gives the words whose counts travel along; all other words are looked up by a join.
+Every context of the corpus is kept, so the model grows with it. The tree is cut below contexts of one
+byte: what is above has a fixed size and travels to all tasks; what is below falls into buckets by
+the last two bytes of context. Texts are read in blocks; the distinct bytes in context of each block
+meet the corpus counts in their bucket, and their scores go back to the block.
+The counts of frequent words travel along too; all other words are looked up by a join.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ from .common import remainder, slices, stored
 DEPTH = 5
 KEPT = 1 << 19
 _SLICE_BYTES = 5_000_000
-_REMEMBERED = 2_000_000
+_BLOCK_BYTES = 16_000_000
+_BUCKET_GRAMS = 200_000
 FOLDS, HELD_OUT = 7, 2
 
 
@@ -84,50 +87,70 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
             - np.log(np.pi))
 
 
+def _levels(grams: np.ndarray, n: np.ndarray, depths: range) -> list[tuple]:
+    """For contexts of each length: the binary decisions within the counted bytes, as sorted keys
+    (context and the bits of the byte so far), and how often a zero and a one followed."""
+    levels = []
+    for depth in depths:
+        some, at = np.unique(grams & ((1 << (8 * depth + 8)) - 1), return_inverse=True)
+        times, byte = np.bincount(at, n, len(some)), some & 255
+        keys, at = np.unique(np.concatenate(
+            [(some & ~np.int64(255)) | (1 << bit) | (byte >> (8 - bit)) for bit in range(8)]),
+            return_inverse=True)
+        one = np.concatenate([(byte >> (7 - bit)) & 1 for bit in range(8)])
+        times = np.tile(times, 8)
+        levels.append((keys, np.bincount(at, times * (1 - one), len(keys)),
+                       np.bincount(at, times * one, len(keys))))
+    return levels
+
+
 @dataclass
 class ContextTree:
     """For each context length: sorted node keys (context and the bits of the byte so far), and the
-    mixed probability of a one there if no longer context is known."""
+    mixed probability of a one there if no longer context is known. ``below`` has the keys of the
+    last level, with the mixture up to there and the weight left for longer contexts."""
 
     keys: list[np.ndarray]
     ones: list[np.ndarray]
+    below: tuple | None = None
 
     @classmethod
-    def fit(cls, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> "ContextTree":
-        """``levels[d]``: sorted node keys for contexts of d bytes, with how often a zero and a one
-        followed."""
-        keys, zeros, ones = ([level[i] for level in levels] for i in range(3))
-        # Upwards: how well each node codes by itself, and with its longer contexts. What followed
-        # longer contexts that were too rare to keep is coded by the node itself in either case.
-        stop, below = [np.zeros(0)] * len(keys), None
-        for d in range(len(keys) - 1, -1, -1):
-            own = _log_kt(zeros[d], ones[d])
-            if below is None:
-                stop[d], below = np.ones(len(own)), own
-                continue
-            longer, kept = np.zeros(len(own)), np.zeros((2, len(own)))
-            at = np.searchsorted(keys[d], cls._parents(keys[d + 1], d + 1))
-            np.add.at(longer, at, below)
-            np.add.at(kept[0], at, zeros[d + 1])
-            np.add.at(kept[1], at, ones[d + 1])
-            chance = (ones[d] + 0.5) / (zeros[d] + ones[d] + 1.0)
-            longer += (zeros[d] - kept[0]) * np.log1p(-chance) + (ones[d] - kept[1]) * np.log(chance)
-            both = np.logaddexp(own, longer)
-            stop[d] = np.where(kept.sum(0) > 0, np.exp(own - both), 1.0)
-            below = both - np.log(2)
-        # Downwards: the mixture along the path to each node, if the path ends there.
-        result, before, left = [], None, None
-        for d, key in enumerate(keys):
-            own = (ones[d] + 0.5) / (zeros[d] + ones[d] + 1.0)
-            if before is None:
-                before, left = np.zeros(len(key)), np.ones(len(key))
+    def weigh(cls, levels: list[tuple], first: int = 0,
+              longer: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+        """Upwards from the longest contexts: each node's weight against its longer contexts, and how
+        well the nodes of the first level code with all below them. ``levels`` start at contexts of
+        ``first`` bytes; ``longer`` says how well contexts longer than theirs code."""
+        stops, total = [], longer
+        for d in range(len(levels) - 1, -1, -1):
+            keys, zeros, ones = levels[d]
+            own = _log_kt(zeros, ones)
+            if total is None:
+                stop, total = np.ones(len(own)), own
             else:
-                at = np.minimum(np.searchsorted(keys[d - 1], cls._parents(key, d)),
-                                len(keys[d - 1]) - 1)
-                before, left = before[at], left[at]
+                both = np.logaddexp(own, total)
+                stop, total = np.exp(own - both), both - np.log(2)
+            stops.insert(0, stop)
+            if d:
+                upper = levels[d - 1][0]
+                total = np.bincount(np.searchsorted(upper, cls._parents(keys, first + d)), total,
+                                    len(upper))
+        return stops, total
+
+    @classmethod
+    def fit(cls, levels: list[tuple], first: int = 0, longer: np.ndarray | None = None,
+            above: tuple | None = None) -> "ContextTree":
+        """``levels`` as for ``weigh``; ``above`` is ``below`` of the tree of shorter contexts."""
+        result = []
+        # Downwards: the mixture along the path to each node, if the path ends there.
+        for d, ((key, zeros, ones), stop) in enumerate(zip(levels, cls.weigh(levels, first, longer)[0])):
+            own = (ones + 0.5) / (zeros + ones + 1.0)
+            before, left = np.zeros(len(key)), np.ones(len(key))
+            if above:
+                at = np.searchsorted(above[0], cls._parents(key, first + d))
+                before, left = above[1][at], above[2][at]
             result.append(before + left * own)
-            before, left = before + left * stop[d] * own, left * (1 - stop[d])
-        return cls(keys, result)
+            above = key, before + left * stop * own, left * (1 - stop)
+        return cls([level[0] for level in levels], result, above)
 
     @staticmethod
     def _parents(keys: np.ndarray, depth: int) -> np.ndarray:
@@ -144,6 +167,8 @@ class ContextTree:
             node = (grams & ~np.int64(255)) | (1 << bit) | (byte >> (8 - bit))
             open_, at_open = node, np.arange(len(grams))
             for d, keys in enumerate(self.keys):
+                if not len(keys):
+                    break
                 wanted = self._parents(open_, d + 1)
                 at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 known = keys[at] == wanted
@@ -153,39 +178,77 @@ class ContextTree:
         return total
 
 
-def _nodes(grams: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The binary decisions within the counted bytes that came up at least ``least`` times: sorted
-    keys, zeros and ones."""
-    bits = grams.select("gram", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit"))
-    key = F.expr("(gram & ~255L) | shiftleft(1L, bit) | shiftright(gram & 255L, 8 - bit)")
-    one = F.expr("(shiftright(gram, 7 - bit) & 1L) = 1L")
-    nodes = bits.groupBy(key.alias("key")).agg(
-        F.sum(F.when(one, 0).otherwise(F.col("n"))).alias("zeros"),
-        F.sum(F.when(one, F.col("n")).otherwise(0)).alias("ones"))
-    table = nodes.where(F.col("zeros") + F.col("ones") >= least).toArrow().sort_by("key")
-    return (table["key"].to_numpy(), table["zeros"].to_numpy().astype(float),
-            table["ones"].to_numpy().astype(float))
-
-
-def _train(docs: DataFrame) -> tuple[DataFrame, ContextTree | None, pa.Table | None, int, int]:
-    """Word counts as a table, the tree, the counts of frequent words, all tokens and distinct ones."""
+def _bucketed(grams: DataFrame, buckets: int) -> DataFrame:
+    """``grams`` with the bucket of their last two bytes of context."""
+    return grams.withColumn("bucket", F.pmod(F.xxhash64(F.expr("shiftright(gram, 8) & 65535L")),
+                                             F.lit(buckets)))
+
+
+def _top(grams: DataFrame) -> ContextTree:
+    """The tree of contexts up to one byte, weighed against all longer ones of the bucketed counts."""
+    def weigh(table: pa.Table) -> pa.Table:
+        levels = _levels(table["gram"].to_numpy(), table["n"].to_numpy(), range(2, DEPTH + 1))
+        keys, at = np.unique(ContextTree._parents(levels[0][0], 2), return_inverse=True)
+        return pa.table({"key": keys, "longer": np.bincount(at, ContextTree.weigh(levels, 2)[1])})
+
+    longer = (grams.groupBy("bucket").applyInArrow(weigh, "key long, longer double")
+              .groupBy("key").agg(F.sum("longer").alias("longer")).toArrow().sort_by("key"))
+    short = grams.groupBy(F.expr("gram & 65535L").alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    levels = _levels(short["gram"].to_numpy(), short["n"].to_numpy(), range(2))
+    return ContextTree.fit(levels, longer=longer["longer"].to_numpy())
+
+
+def _gram_scores(asked: DataFrame, grams: DataFrame, top: ContextTree | None) -> DataFrame:
+    """log10 probability of each asked (block, gram), both tables bucketed alike."""
+    model = asked.sparkSession.sparkContext.broadcast(top)
+
+    def score(wanted: pa.Table, counted: pa.Table) -> pa.Table:
+        tree = top = model.value
+        if top and len(counted):
+            part = ContextTree.fit(
+                _levels(counted["gram"].to_numpy(), counted["n"].to_numpy(), range(2, DEPTH + 1)),
+                2, above=top.below)
+            tree = ContextTree(top.keys + part.keys, top.ones + part.ones)
+        some, at = np.unique(wanted["gram"].to_numpy(), return_inverse=True)
+        logs = tree.log10(some) if tree else np.full(len(some), -8 * np.log10(2))
+        return pa.table({"block": wanted["block"], "gram": wanted["gram"], "log": logs[at]})
+
+    return asked.groupBy("bucket").cogroup(grams.groupBy("bucket")).applyInArrow(
+        score, "block long, gram long, log double")
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with the number of their block."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in slices(batches, _BLOCK_BYTES):
+        yield batch.append_column("block", pa.array(np.full(batch.num_rows, block)))
+        block += 1
+
+
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct bytes in context of each block."""
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), batch.num_rows]
+        for low, high in zip(cuts, cuts[1:]):
+            some = [np.unique(_grams(_lowered(part.column("text")))[0])
+                    for part in slices([batch.slice(low, high - low)], _SLICE_BYTES)]
+            if some:
+                grams = np.unique(np.concatenate(some))
+                yield pa.record_batch([pa.array(np.full(len(grams), blocks[low])), pa.array(grams)],
+                                      ["block", "gram"])
+
+
+def _train(docs: DataFrame) -> tuple[DataFrame, DataFrame, pa.Table | None, int, int]:
+    """Counts of words and of bytes in context as tables, the counts of frequent words, all tokens and
+    distinct ones."""
     counts = stored(docs.select("text").mapInArrow(_count, "word string, gram long, n long")
                     .groupBy("word", "gram").agg(F.sum("n").alias("n")), "corpus-counts")
     words = counts.where("word is not null").select("word", "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    if not total:
-        return words, None, None, 0, 0
-    frequent = words.where(F.col("n") >= total / KEPT).toArrow()
     grams = counts.where("word is null").select("gram", "n")
-    size = grams.agg(F.sum("n")).first()[0]
-    levels = []
-    for depth in range(DEPTH, -1, -1):
-        grams = grams.select(F.col("gram").bitwiseAND((1 << (8 * depth + 8)) - 1).alias("gram"),
-                             "n").groupBy("gram").agg(F.sum("n").alias("n"))
-        if depth:
-            grams = stored(grams, "context-counts")
-        levels.insert(0, _nodes(grams, size / KEPT))
-    return words, ContextTree.fit(levels), frequent, total, distinct
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    frequent = words.where(F.col("n") >= total / KEPT).toArrow() if total else None
+    return words, grams, frequent, total, distinct
 
 
 def score_documents(docs: DataFrame, folds: int = FOLDS, held_out: int = HELD_OUT) -> DataFrame:
@@ -199,17 +262,25 @@ def score_documents(docs: DataFrame, folds: int = FOLDS, held_out: int = HELD_OU
     is that of random bits and ``base_score`` is 0."""
     spark = docs.sparkSession
     part = remainder(F.col("doc_id"), folds) == held_out
-    words, tree, frequent, total, distinct = _train(docs.where(~part))
+    words, grams, frequent, total, distinct = _train(docs.where(~part))
+    buckets = grams.count() // _BUCKET_GRAMS + 2 * spark.sparkContext.defaultParallelism
+    grams = _bucketed(grams, buckets)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = stored(docs.select("doc_id", part.alias("held_out"), "text").mapInArrow(
+        _in_blocks, f"doc_id {kind}, held_out boolean, text string, block long"), "text-blocks")
+    asked = _bucketed(texts.select("block", "text").mapInArrow(_asked, "block long, gram long"), buckets)
+    gram_scores = _gram_scores(asked, grams, _top(grams) if total else None)
     common = pa.array([], pa.string()), np.zeros(0)
     if frequent:
         common = (frequent["word"].combine_chunks().cast(pa.string()),
                   np.log10(frequent["n"].to_numpy() + 1.0))
-    model = spark.sparkContext.broadcast((tree, *common))
+    model = spark.sparkContext.broadcast(common)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common_words, word_logs = model.value
-        seen = np.full(1, -1), np.zeros(1)  # bytes in context that this task has scored before
-        for batch in slices(batches, _SLICE_BYTES):
+    def score(block: pa.Table, scores: pa.Table) -> pa.Table:
+        common_words, word_logs = model.value
+        known_grams, at = np.unique(scores["gram"].to_numpy(), return_index=True)
+        gram_logs, done = scores["log"].to_numpy()[at], []
+        for batch in slices(block.combine_chunks().to_batches(), _SLICE_BYTES):
             texts = _lowered(batch.column("text"))
             number = len(texts)
             grams, lengths = _grams(texts)
@@ -219,17 +290,7 @@ def score_documents(docs: DataFrame, folds: int = FOLDS, held_out: int = HELD_OU
             both.sort()
             grams, owner = (both >> np.uint64(16)).astype(np.int64), both & np.uint64(0xFFFF)
             first = np.flatnonzero(np.diff(grams, prepend=-1))
-            distinct_grams = grams[first]
-            logs = np.full(len(first), -8 * np.log10(2))
-            if tree:
-                place = np.minimum(np.searchsorted(seen[0], distinct_grams), len(seen[0]) - 1)
-                old = seen[0][place] == distinct_grams
-                logs[old] = seen[1][place[old]]
-                logs[~old] = tree.log10(distinct_grams[~old])
-                if len(seen[0]) < _REMEMBERED:
-                    grams_seen = np.concatenate([seen[0], distinct_grams[~old]])
-                    order = np.argsort(grams_seen, kind="stable")
-                    seen = grams_seen[order], np.concatenate([seen[1], logs[~old]])[order]
+            logs = gram_logs[np.searchsorted(known_grams, grams[first])]
             sums = np.bincount(owner.astype(np.int64), minlength=number,
                                weights=np.repeat(logs, np.diff(first, append=len(grams))))
             words, owner = _tokens(texts)
@@ -240,16 +301,16 @@ def score_documents(docs: DataFrame, folds: int = FOLDS, held_out: int = HELD_OU
             rare = np.flatnonzero(~known)
             rare = rare[np.argsort(owner[rare], kind="stable")]
             ends = np.cumsum(np.bincount(owner[rare], minlength=number))
-            yield pa.record_batch(
+            done.append(pa.record_batch(
                 [batch.column("doc_id"), batch.column("held_out"),
                  pa.array(np.bincount(owner, minlength=number)),
                  pa.array(np.bincount(owner[known], minlength=number)), pa.array(word_sums),
                  pa.array(sums), pa.array(lengths),
                  pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), words.take(rare))],
-                ["doc_id", "held_out", "n_tokens", "known", "part", "score", "bytes", "rare"])
+                ["doc_id", "held_out", "n_tokens", "known", "part", "score", "bytes", "rare"]))
+        return pa.Table.from_batches(done)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(docs.select("doc_id", part.alias("held_out"), "text").mapInArrow(
+    scored = stored(texts.groupBy("block").cogroup(gram_scores.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, known long, part double, "
                "score double, bytes long, rare array<string>")
         .withColumn("row", F.monotonically_increasing_id()), "scored-documents")

@@ -106,6 +106,18 @@ def test_context_tree_is_a_distribution_and_learns(spark):
     assert abs((10 ** tree.log10(np.arange(256))).sum() - 1) < 1e-9
 
 
+def test_every_context_of_a_large_corpus_counts(spark):
+    """A context seen a few times in millions of bytes still predicts what follows it."""
+    rows = [(i, "a" * 20_000) for i in range(200)] + [(1000 + i, "zebra quilt") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in lm.score_documents(docs, held_out=-1).collect()}
+    assert len(found) == len(rows)
+    grams, n = np.unique(lm._grams(pa.array([t for _, t in rows]))[0], return_counts=True)
+    whole = lm.ContextTree.fit(lm._levels(grams, n, range(lm.DEPTH + 1)))
+    want = whole.log10(lm._grams(pa.array(["zebra quilt"]))[0]).sum()
+    assert abs(found[1000].score - want) < 1e-6 and found[1000].bits_per_byte < 3
+
+
 def test_language_model_tokens_and_contexts_equal_plain_python():
     texts = ["  Ab\tÉa \x1c\x0b", "", None, "x\u00a0y  x", "abcdefghi"]
     lowered = lm._lowered(pa.array(texts))
