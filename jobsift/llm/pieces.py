@@ -298,3 +298,20 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, ids array<int>, n_ids long, exact boolean")
+
+
+def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
+    """For each row of ``encoded`` (doc_id, ids): doc_id and the text that its ids stand for. Null ids
+    give an empty text."""
+    model = encoded.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = model.value
+        for batch in batches:
+            texts = [decode(np.array(ids or [], np.int64), vocabulary)
+                     for ids in batch.column("ids").to_pylist()]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string())],
+                                  ["doc_id", "text"])
+
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, text string")

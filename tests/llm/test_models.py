@@ -30,6 +30,15 @@ def test_pieces_equal_the_library(spark):
         assert r.ids == library.encode(text) and r.exact and r.n_ids == len(r.ids)
 
 
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="needs TOKENIZER_DIR")
+def test_stored_pieces_decode_to_the_texts(spark, scratch):
+    texts = ["", "a", "  a  b ", "x" * 300, "日本語 벨로 🎉\n\n\tz", "\0é", None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    pieces.encode_documents(docs, MODEL).write.parquet(f"{scratch}/ids")
+    found = pieces.decode_documents(spark.read.parquet(f"{scratch}/ids"), MODEL).collect()
+    assert {r.doc_id: r.text for r in found} == {i: t or "" for i, t in enumerate(texts)}
+
+
 def test_nearest_recall(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(800, 16))
