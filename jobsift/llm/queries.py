@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import exact_dedup, lm, mixing, near_dedup, nearest, pieces, quality, toxicity, url_rules
+from . import (exact_dedup, lm, mixing, near_dedup, nearest, packing, pieces, quality, toxicity,
+               url_rules)
 from .common import table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 URL_RULES = """SELECT * FROM VALUES
     ('com', '/', 'allow'),
     ('example.com', '/en/', 'block'),
@@ -66,3 +69,13 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as ids of the byte-pair pieces in the folder that TOKENIZER_DIR names."""
     return pieces.encode_documents(table(spark, folder, "documents"),
                                    os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces with their places in sequences of 2048 tokens. Of the ids only a checksum
+    is kept."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
+        pieces = packing.token_pieces(table(spark, folder, "documents"), file.read())
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(checked).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id",
+                                        "offset")
