@@ -13,7 +13,9 @@ is repeated while pieces last, which keeps the plan small however many documents
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -27,7 +29,7 @@ from .common import slices, stored
 
 SEQUENCE = 2048
 END = 0
-_BATCH_BYTES, _CACHE_CHARS = 1 << 21, 1 << 22
+_BATCH_BYTES, _CACHE_CHARS = 1 << 21, 1 << 23
 _AT_ONCE = 32
 _WORD = re.compile(r"\s*\S+|\s+")
 
@@ -50,19 +52,23 @@ class _Words:
         for part in [[word] for word in first] + [new[i:i + _AT_ONCE] for i in range(0, len(new), _AT_ONCE)]:
             self._learn(part)
         for words in found:
-            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), "<u4")
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
     def _learn(self, words: list[str]) -> None:
         """Tokenize words joined to one text, which costs less than one by one."""
         tokens = self.model.encode("".join(words), add_special_tokens=False)
-        ends = accumulate(map(len, words))
-        owners, end = iter(words), 0
-        for token, (begin, _) in zip(tokens.ids, tokens.offsets):
-            while begin >= end:
-                ids, end = self.known.setdefault(next(owners), []), next(ends)
-            ids.append(token)
-        for word in owners:
-            self.known[word] = []
+        ids = np.array(tokens.ids, "<u4").tobytes()
+        begins, at = [begin for begin, _ in tokens.offsets], 0
+        for word, end in zip(words, accumulate(map(len, words))):
+            after = bisect_left(begins, end, at)
+            self.known[word] = ids[4 * at:4 * after]
+            at = after
+
+
+@lru_cache(1)
+def _words(tokenizer: str) -> _Words:
+    """One memory for all tasks that a Python worker runs."""
+    return _Words(tokenizer)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end: int = END) -> DataFrame:
@@ -75,7 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end: int
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(content.value)
+        words = _words(content.value)
         for batch in slices(batches, _BATCH_BYTES):
             rows, numbers, starts, lengths, ids = [], [], [], [], []
             texts = [text or "" for text in batch.column("text").to_pylist()]
