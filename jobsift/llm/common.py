@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_workers_can_import, new_run_folder
+from ..session import ensure_workers_can_import, stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,15 +19,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the cluster's shared folder and read back. Later steps read the
-    files, so a lost executor costs no recomputation, and numbers that depend on row order (such
-    as ``monotonically_increasing_id``) are settled."""
-    path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def remainder(doc_id: Column, parts: int) -> Column:
     """CRC-32 of the id written as text, modulo ``parts``: a split that never changes. A null id
     counts as empty text."""
@@ -40,24 +31,35 @@ def text_key(text: Column) -> Column:
     return F.when(text.isNull(), F.lit(0)).otherwise(F.xxhash64(text))
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores before it as it takes to be no column of ``docs``."""
+    taken = {column.lower() for column in docs.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        free.append(name)
+    return free
+
+
 def with_decision(docs: DataFrame, decided: DataFrame, value: str) -> DataFrame:
-    """``docs`` with column ``value`` from ``decided`` (doc_id, text_key, value; one row for each
-    pair). Only rows that have a decision stay."""
-    keyed = decided.select(F.col("doc_id").alias("_decided_id"),
-                           F.col("text_key").alias("_decided_key"), F.col(value))
-    same = (docs["doc_id"].eqNullSafe(keyed["_decided_id"])
-            & (text_key(docs["text"]) == keyed["_decided_key"]))
-    return docs.join(keyed, same).drop("_decided_id", "_decided_key")
+    """``docs`` with column ``value``, which they must not have, from ``decided`` (doc_id, text_key,
+    value; one row for each pair). Only rows that have a decision stay."""
+    own_id, own_key = free_names(docs, "decided_id", "decided_key")
+    keyed = decided.select(F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key), F.col(value))
+    same = (docs["doc_id"].eqNullSafe(keyed[own_id]) & (text_key(docs["text"]) == keyed[own_key]))
+    return docs.join(keyed, same).drop(own_id, own_key)
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` named by ``kept`` (doc_id, text_key, repeats), each once, with all
     their columns. ``repeats`` counts the rows of ``docs`` under that key; only rows with more than
     one are compared with each other, so texts are not shuffled a second time."""
-    marked = with_decision(docs, kept.withColumnRenamed("repeats", "_repeats"), "_repeats")
-    single = marked.where("_repeats = 1").drop("_repeats")
-    several = (marked.where("_repeats > 1").withColumn("_key", text_key(F.col("text")))
-               .dropDuplicates(["doc_id", "_key"]).drop("_key", "_repeats"))
+    repeats, key = free_names(docs, "repeats", "key")
+    marked = with_decision(docs, kept.withColumnRenamed("repeats", repeats), repeats)
+    single = marked.where(F.col(repeats) == 1).drop(repeats)
+    several = (marked.where(F.col(repeats) > 1).withColumn(key, text_key(F.col("text")))
+               .dropDuplicates(["doc_id", key]).drop(key, repeats))
     return single.unionByName(several)
 
 

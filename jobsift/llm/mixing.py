@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import stored, text_key, with_decision
+from .common import free_names, stored, text_key, with_decision
 
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
@@ -184,13 +184,13 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
         most: int = MAX_COPIES) -> DataFrame:
     """``docs`` with each row as often as the plan takes it, all columns unchanged."""
     plan = stored(plan_copies(docs, weights, share, most), "mix-plan")
+    copies, copy, key = free_names(docs, "copies", "copy", "key")
     counted = plan.groupBy("doc_id", "text_key").agg(
-        F.sum("copies").alias("_copies"), F.count("*").alias("rows"))
+        F.sum("copies").alias(copies), F.count("*").alias("_rows")).where(F.col(copies) > 0)
     # Rows that repeat a doc_id and text are alike: each takes its part of their copies.
-    once = counted.where("rows = 1").select("doc_id", "text_key", "_copies")
-    taken = with_decision(docs, once.where("_copies > 0"), "_copies")
-    repeated = counted.where("rows > 1 and _copies > 0").select("doc_id", "text_key", "_copies")
-    alike = with_decision(docs, repeated, "_copies").withColumn("_key", text_key(F.col("text")))
-    taken = taken.unionByName(alike.dropDuplicates(["doc_id", "_key"]).drop("_key"))
-    times = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return taken.withColumn("_copy", times).drop("_copy", "_copies")
+    taken = with_decision(docs, counted.where("_rows = 1").drop("_rows"), copies)
+    alike = with_decision(docs, counted.where("_rows > 1").drop("_rows"), copies).withColumn(
+        key, text_key(F.col("text")))
+    taken = taken.unionByName(alike.dropDuplicates(["doc_id", key]).drop(key))
+    times = F.explode(F.sequence(F.lit(1), F.col(copies).cast("int")))
+    return taken.withColumn(copy, times).drop(copy, copies)

@@ -1,15 +1,15 @@
 """Near duplicates by DartMinHash and banded joining.
 
-A text is the set of its runs of five words, each with a weight. Hashed darts are thrown at the
-plane of rank and weight that belongs to a run; those that land under its weight count. For each of
+A text is the set of its runs of five words, each weighted by how often it occurs. Hashed darts are thrown
+at the plane of rank and weight that belongs to a run; those that land under its weight count. For each of
 64 coordinates the dart of lowest rank is kept. Two texts keep the same dart with a probability equal
 to their weighted Jaccard similarity, and a text needs only a few hundred darts, however long it is.
 
-Coordinates are joined in bands of four. Texts in one bucket of a band are not all paired: a
-bucket's most connected member is compared with the rest first, and links join documents into groups.
-Only members still outside the main group of a bucket are then compared further, in growing
-numbers, until every pair of a bucket is in one group or has been compared. Each comparison is
-exact, on the sets of word runs.
+Coordinates are joined in bands of four, and each band also together with the next one. Texts in one bucket
+are not paired with each other: each is compared with the bucket's leaders, its first and its last text, so
+comparisons grow with the texts and not with the square of a bucket. Two similar texts share several buckets, with
+different leaders; the double bands keep texts apart that merely share a passage. Each comparison is
+exact, on the runs of both texts.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import keep_rows, stored, text_key
+from ..operators.groups import connected
+from .common import keep_rows, slices, stored, text_key
 
 RUN, SIMILARITY = 5, 0.8
 COORDINATES, BAND = 64, 4
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_BATCH = 500
+_BATCH_BYTES = 1 << 21
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -38,9 +39,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_runs(texts: list[str | None]) -> list[np.ndarray]:
-    """For each text the sorted hashes of its distinct runs of five words, in lower case. A shorter
-    text is one run; one without words is the empty run."""
+def word_runs(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text the sorted hashes of its distinct runs of five words, in lower case, and how often each
+    occurs. A shorter text is one run; one without words is the empty run."""
     hashes: dict[str, int] = {}
     sets = []
     for text in texts:
@@ -52,10 +53,17 @@ def word_runs(texts: list[str | None]) -> list[np.ndarray]:
         runs = np.zeros(max(len(values) - RUN + 1, 1), np.uint64)
         for i in range(min(RUN, len(values))):
             runs = _mix(runs + np.uint64(i + 1)) ^ values[i:i + len(runs)]
-        sets.append(np.unique(_mix(runs)))
+        sets.append(np.unique(_mix(runs), return_counts=True))
     return sets
 
 
+def each_occurrence(runs: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """A set with one element for each occurrence of a run: the Jaccard similarity of two such sets is the
+    weighted one of the runs."""
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return np.repeat(runs, times) + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
 def dart_minhash(sets: list[np.ndarray], weights: list[np.ndarray] | None = None,
                  coordinates: int = COORDINATES) -> np.ndarray:
     """Signatures of weighted sets of 64-bit elements, one row each. ``weights`` are positive; without
@@ -105,135 +113,64 @@ def _poisson(uniform: np.ndarray, mean: float) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Instead of each text: a digest of its set of runs, and its bands."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, _BATCH):
-            part = batch.slice(at, _BATCH)
-            sets = word_runs(part.column("text").to_pylist())
-            darts = dart_minhash(sets).reshape(len(sets), -1, BAND)
-            bands = np.zeros(darts.shape[:2], np.uint64) + np.arange(darts.shape[1], dtype=np.uint64)
-            for i in range(BAND):
-                bands = _mix(bands) ^ darts[:, :, i]
-            bands = _mix(bands).view(np.int64)
-            digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            yield pa.record_batch(
-                [part.column("doc_id"), part.column("text_key"), pa.array(digests, pa.binary()),
-                 pa.array(list(bands), pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "digest", "bands"])
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [s.view(np.int64) for s in word_runs(batch.column("text").to_pylist())]
-        yield pa.record_batch([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))],
-                              ["node", "runs"])
-
-
-def connected(links: DataFrame) -> DataFrame:
-    """Groups of linked nodes: (node, root) for every node of ``links`` (a, b), where root is the
-    smallest node of its group. Links are turned into stars, from large nodes to small and back, until
-    nothing changes; the number of rounds grows with the logarithm of a group's width."""
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .where("a > b").distinct(), "links")
-    before = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least"))
-        large = (both.join(least, "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        edges = stored(large.join(least, "a").select(
-            F.explode(F.array(F.struct("a", F.col("least").alias("b")),
-                              F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
-            .select("e.*").where("a > b").distinct(), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
-        if state == before:
-            break
-        before = state
-    roots = edges.select(F.col("b").alias("node")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-        roots.select("node", F.col("node").alias("root")))
-
-
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` (node, root) after linking nodes a and b. Only the groups that links touch are
-    connected, not all earlier links again."""
-    one = groups.select(F.col("node").alias("a"), F.col("root").alias("_a"))
-    two = groups.select(F.col("node").alias("b"), F.col("root").alias("_b"))
-    between = links.join(one, "a").join(two, "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
-    roots = connected(between).select(F.col("node").alias("root"), F.col("root").alias("_new"))
-    return groups.join(roots, "root", "left").select("node", F.coalesce("_new", "root").alias("root"))
+    """Instead of each text: its runs as 32-bit numbers, a digest of them and the keys of its buckets."""
+    for batch in slices(batches, _BATCH_BYTES):
+        found = word_runs(batch.column("text").to_pylist())
+        darts = dart_minhash([runs for runs, _ in found], [times for _, times in found])
+        darts = darts.reshape(len(found), -1, BAND)
+        bands = np.zeros(darts.shape[:2], np.uint64) + np.arange(darts.shape[1], dtype=np.uint64)
+        for i in range(BAND):
+            bands = _mix(bands) ^ darts[:, :, i]
+        double = _mix(_mix(bands) + np.roll(bands, 1, axis=1))
+        buckets = np.concatenate([_mix(bands), double], axis=1).view(np.int64)
+        sets = [each_occurrence(*each) for each in found]
+        yield pa.record_batch(
+            [batch.column("doc_id"), batch.column("text_key"),
+             pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+             pa.array(list(buckets), pa.list_(pa.int64())),
+             pa.array([(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets],
+                      pa.list_(pa.int32()))],
+            ["doc_id", "text_key", "digest", "buckets", "runs"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose sets of runs have at least this Jaccard similarity."""
     one = sets.select(F.col("node").alias("a"), F.col("runs").alias("_a"))
     two = sets.select(F.col("node").alias("b"), F.col("runs").alias("_b"))
-    both = pairs.join(one, "a").join(two, "b")
     shared = F.size(F.array_intersect("_a", "_b"))
-    return both.where(shared >= similarity * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
+    return (pairs.join(one, "a").join(two, "b").select("a", "b", "_a", "_b", shared.alias("shared"))
+            .where(F.col("shared") >= similarity * (F.size("_a") + F.size("_b") - F.col("shared")))
+            .select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, group_id (smallest doc_id of its group),
     group_size, kept (one row of each group) and text_key.
 
-    Documents are in one group if a chain of texts links them, each at least ``similarity`` like the
-    next. Texts of fewer than five words are alike only if equal in lower case; null and empty texts
-    form one group. Null ids come last; repeated rows belong to one group."""
-    sketches = stored(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
-                      .mapInArrow(_sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                                           "text_key long, digest binary, bands array<long>")
-                      .withColumn("row", F.monotonically_increasing_id()), "sketches")
-    # Equal sets are one node: copies are neither paired nor compared.
+    A group is a set of texts that links connect. A text is linked to each leader of its buckets that is at
+    least ``similarity`` like it, and to texts with the same runs. Two similar texts without a link of
+    their own are in one group if leaders connect them, as nearly always. Texts of fewer than five words
+    are alike only if equal in lower case; null and empty texts form one group. Null ids come last;
+    repeated rows belong to one group."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    sketches = stored(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text").mapInArrow(
+        _sketch, f"doc_id {kind}, text_key long, digest binary, buckets array<long>, runs array<int>")
+        .withColumn("row", F.monotonically_increasing_id()), "sketches")
+    # Equal texts are one node: copies are not compared.
     nodes = stored(sketches.groupBy("digest").agg(F.min("row").alias("node")), "nodes")
-    slots = (sketches.join(nodes.select("node"), F.col("row") == F.col("node"))
-             .select("node", F.explode("bands").alias("band")))
-    buckets = slots.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    slots = stored(slots.join(buckets, "band"), "buckets")
-    wanted = slots.groupBy("node").agg(F.sum("size").alias("degree"))
-    wanted = stored(wanted.join(sketches.select(F.col("row").alias("node"), "doc_id", "text_key"),
-                                "node"), "candidates")
-    texts = (docs.withColumn("_key", text_key(F.col("text"))).select("doc_id", "_key", "text")
-             .join(wanted.select("node", F.col("doc_id").alias("_id"), "text_key"),
-                   F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("text_key"))))
-    sets = stored(texts.select("node", "text").mapInArrow(_runs, "node long, runs array<long>")
-                  .dropDuplicates(["node"]), "word-runs")
-    slots = stored(slots.join(wanted.select("node", "degree"), "node"), "buckets")
-
-    groups = wanted.select("node", F.col("node").alias("root"))
-    asked = compared = None
-    leaders = 1
-    while True:
-        members = slots.join(groups, "node")
-        parts = members.groupBy("band", "root").agg(F.count("*").alias("n"))
-        main = parts.groupBy("band").agg(F.max(F.struct("n", "root")).alias("main"),
-                                         F.count("*").alias("parts")).where("parts > 1")
-        split = stored(members.join(main.select("band", F.col("main.root").alias("main")), "band"),
-                       "split-buckets")
-        outside = split if asked is None else split.where("root != main").join(
-            asked, ["band", "node"], "left_anti")
-        best = outside.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(leaders)).alias("part")).agg(
-            F.max(F.struct("degree", "node", "root")).alias("leader"))
-        best = stored(best.select("band", F.col("leader.node").alias("leader"),
-                                  F.col("leader.root").alias("leader_root")), "bucket-leaders")
-        if best.isEmpty():
-            break
-        now = best.select("band", F.col("leader").alias("node"))
-        asked = now if asked is None else asked.unionByName(now)
-        pairs = split.join(best, "band").where("root != leader_root").select(
-            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        found = stored(_similar(pairs, sets, similarity), "similar-pairs")
-        if not found.isEmpty():
-            groups = stored(_merged(groups, found), "groups")
-        leaders *= 8
-    named = sketches.join(nodes, "digest").join(groups, "node", "left").select(
-        "doc_id", "text_key", "row", F.coalesce("root", "node").alias("root"))
-    named = stored(named, "near-groups")
+    firsts = sketches.join(nodes.select("node"), F.col("row") == F.col("node"))
+    members = stored(firsts.select("node", F.explode("buckets").alias("bucket")), "buckets")
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    pairs = stored(members.join(leaders.where("first != last"), "bucket").select(
+        "node", F.explode(F.array("first", "last")).alias("leader")).where("node != leader").select(
+        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), "pairs")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = stored(sketches.select(F.col("row").alias("node"), "runs").join(compared, "node"), "word-runs")
+    groups = connected(stored(_similar(pairs, sets, similarity), "similar-pairs"))
+
+    named = stored(sketches.select("doc_id", "text_key", "row", "digest").join(nodes, "digest")
+                   .join(groups, "node", "left").select(
+        "doc_id", "text_key", "row", F.coalesce("root", "node").alias("root")), "near-groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
     sizes = named.groupBy("root").agg(first, F.count("*").alias("group_size"))
     return named.join(sizes, "root").select(

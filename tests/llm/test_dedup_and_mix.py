@@ -6,7 +6,9 @@ import hashlib
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+from pyspark.sql import functions as F
 
 from jobsift.llm import exact_dedup, mixing, near_dedup, url_rules
 
@@ -56,7 +58,11 @@ def test_near_groups_equal_all_pairs(spark):
                 copy[rng.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
     texts += [None, "", "one two", "One  two", "one two three"]
-    sets = near_dedup.word_runs(texts)
+    sets = []
+    for text in texts:
+        words = (text or "").lower().split()
+        runs = Counter(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1)))
+        sets.append({(run, n) for run, times in runs.items() for n in range(times)})
     root = list(range(len(texts)))
 
     def find(i):
@@ -64,9 +70,9 @@ def test_near_groups_equal_all_pairs(spark):
             i = root[i]
         return i
 
-    for i, a in enumerate(map(lambda s: set(s.tolist()), sets)):
+    for i, a in enumerate(sets):
         for j in range(i):
-            b = set(sets[j].tolist())
+            b = sets[j]
             if len(a & b) >= 0.8 * len(a | b):
                 x, y = find(i), find(j)
                 root[max(x, y)] = min(x, y)
@@ -76,6 +82,26 @@ def test_near_groups_equal_all_pairs(spark):
     assert sum(r.kept for r in found) == len({find(i) for i in range(len(texts))})
 
 
+def test_a_large_group_of_near_copies_is_found(spark):
+    """Each text is compared with leaders only; measured against all pairs of similar texts."""
+    rng = random.Random(8)
+    base = _words(77, 200).split()
+    texts = []
+    for i in range(900):
+        copy = list(base) if i < 700 else _words(1000 + i, 60).split() + base[:90]  # share a passage only
+        for _ in range(rng.randrange(4)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame([(i, t, "s", 0) for i, t in enumerate(texts)], DOCS)
+    groups = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(docs).collect()}
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    similar = [(i, j) for i in range(0, 900, 9) for j in range(900)
+               if i != j and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert len(similar) > 10_000
+    assert sum(groups[i] == groups[j] for i, j in similar) >= 0.99 * len(similar)
+    assert all(groups[i] == i for i in range(700, 900))
+
+
 def test_weighted_signatures_estimate_similarity():
     import numpy as np
     elements = np.arange(300, dtype=np.uint64)
@@ -152,3 +178,13 @@ def test_empty_tables(spark):
     assert exact_dedup.duplicate_groups(none).count() == 0
     assert near_dedup.near_duplicates(none).count() == 0
     assert mixing.plan_copies(none).count() == 0
+
+
+def test_extra_columns_may_have_any_name(spark):
+    rows = [(1, "a b", "s", 0), (2, "a b", "s", 1), (2, "a b", "s", 1), (3, "c d e", "t", 2)]
+    names = ["_key", "key", "copies", "_copy", "copy", "repeats", "decided_id", "_decided_key", "KEY2"]
+    docs = spark.createDataFrame(rows, DOCS).select("*", *[F.lit(i).alias(n) for i, n in enumerate(names)])
+    for step in (exact_dedup.drop_duplicates, near_dedup.drop_near_duplicates, mixing.mix):
+        kept = step(docs)
+        assert kept.columns == docs.columns
+        assert {tuple(r)[4:] for r in kept.collect()} == {tuple(range(len(names)))}
