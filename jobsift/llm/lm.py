@@ -6,10 +6,10 @@ contexts, from none to the last five bytes. At every node the Krichevsky-Trofimo
 counts competes with its longer contexts, weighted by how well either has coded the corpus. A text's
 score is the sum of the logarithms of the mixed probabilities.
 
-Every context of the corpus is kept, so the model grows with it. The tree is cut below contexts of one
-byte: what is above has a fixed size and travels to all tasks; what is below falls into buckets by
-the last two bytes of context. Texts are read in blocks; the distinct bytes in context of each block
-meet the corpus counts in their bucket, and their scores go back to the block.
+Every context of the corpus is kept, so the model grows with it. The tree is cut below contexts of two
+bytes: what is above has a bounded size and travels to all tasks; what is below falls into buckets by
+the last three bytes of context. Each byte in context is scored once, in its bucket, whichever texts
+hold it. Texts are read in blocks, and a join brings each block the scores of its distinct ones.
 The counts of frequent words travel along too; all other words are looked up by a join.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .common import remainder, slices, stored
 
-DEPTH = 5
+DEPTH, SHARED = 5, 3  # longest context; lengths of context, from 0, in the tree that all tasks have
 KEPT = 1 << 19
 _SLICE_BYTES = 5_000_000
 _BLOCK_BYTES = 16_000_000
@@ -53,6 +53,8 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each byte of the texts, each ended by a zero byte: its context and itself as one number
     (first byte highest; zeros stand before a text). Also how many bytes each text has, with its end."""
     parts = texts.cast(pa.binary()).to_pylist()
+    if not parts:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     unread = 7 - DEPTH  # numbers are read eight bytes at a time, of which the first are cut off
     data = b"\0" * unread + b"".join(b"\0" * DEPTH + p + b"\0" for p in parts)
     numbers = np.ndarray((len(data) - 7,), ">i8", data, strides=(1,))
@@ -63,15 +65,19 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of one task: words, and contexts with their byte."""
+    """Partial counts of one task: words, and contexts with their byte. What only texts held out have
+    counts 0: contexts are listed, since they will be scored, and words are not."""
     for batch in slices(batches, _SLICE_BYTES):
-        texts = _lowered(batch.column("text"))
-        words = pc.value_counts(_tokens(texts)[0])
-        grams, counts = np.unique(_grams(texts)[0], return_counts=True)
+        texts, held_out = _lowered(batch.column("text")), batch.column("held_out")
+        learned = texts.filter(pc.invert(held_out))
+        words = pc.value_counts(_tokens(learned)[0])
+        grams, counts = np.unique(_grams(learned)[0], return_counts=True)
+        others = np.setdiff1d(_grams(texts.filter(held_out))[0], grams)
         yield pa.record_batch(
-            [pa.concat_arrays([words.field("values"), pa.nulls(len(grams), pa.string())]),
-             pa.array(np.concatenate([np.zeros(len(words), np.int64), grams])),
-             pa.array(np.concatenate([words.field("counts").to_numpy(), counts]))],
+            [pa.concat_arrays([words.field("values"), pa.nulls(len(grams) + len(others), pa.string())]),
+             pa.array(np.concatenate([np.zeros(len(words), np.int64), grams, others])),
+             pa.array(np.concatenate([words.field("counts").to_numpy(), counts,
+                                      np.zeros(len(others), np.int64)]))],
             ["word", "gram", "n"])
 
 
@@ -179,42 +185,43 @@ class ContextTree:
 
 
 def _bucketed(grams: DataFrame, buckets: int) -> DataFrame:
-    """``grams`` with the bucket of their last two bytes of context."""
-    return grams.withColumn("bucket", F.pmod(F.xxhash64(F.expr("shiftright(gram, 8) & 65535L")),
-                                             F.lit(buckets)))
+    """``grams`` with the bucket of the last bytes of their context, one more than all tasks share."""
+    last = F.shiftright("gram", 8).bitwiseAND((1 << 8 * SHARED) - 1)
+    return grams.withColumn("bucket", F.pmod(F.xxhash64(last), F.lit(buckets)))
 
 
 def _top(grams: DataFrame) -> ContextTree:
-    """The tree of contexts up to one byte, weighed against all longer ones of the bucketed counts."""
+    """The tree of short contexts, weighed against all longer ones of the bucketed counts."""
     def weigh(table: pa.Table) -> pa.Table:
-        levels = _levels(table["gram"].to_numpy(), table["n"].to_numpy(), range(2, DEPTH + 1))
-        keys, at = np.unique(ContextTree._parents(levels[0][0], 2), return_inverse=True)
-        return pa.table({"key": keys, "longer": np.bincount(at, ContextTree.weigh(levels, 2)[1])})
+        levels = _levels(table["gram"].to_numpy(), table["n"].to_numpy(), range(SHARED, DEPTH + 1))
+        keys, at = np.unique(ContextTree._parents(levels[0][0], SHARED), return_inverse=True)
+        return pa.table({"key": keys, "longer": np.bincount(at, ContextTree.weigh(levels, SHARED)[1])})
 
     longer = (grams.groupBy("bucket").applyInArrow(weigh, "key long, longer double")
               .groupBy("key").agg(F.sum("longer").alias("longer")).toArrow().sort_by("key"))
-    short = grams.groupBy(F.expr("gram & 65535L").alias("gram")).agg(F.sum("n").alias("n")).toArrow()
-    levels = _levels(short["gram"].to_numpy(), short["n"].to_numpy(), range(2))
+    short = grams.groupBy(F.col("gram").bitwiseAND((1 << 8 * SHARED) - 1).alias("gram")).agg(
+        F.sum("n").alias("n")).toArrow()
+    levels = _levels(short["gram"].to_numpy(), short["n"].to_numpy(), range(SHARED))
     return ContextTree.fit(levels, longer=longer["longer"].to_numpy())
 
 
-def _gram_scores(asked: DataFrame, grams: DataFrame, top: ContextTree | None) -> DataFrame:
-    """log10 probability of each asked (block, gram), both tables bucketed alike."""
-    model = asked.sparkSession.sparkContext.broadcast(top)
+def _gram_scores(grams: DataFrame, top: ContextTree | None) -> DataFrame:
+    """log10 probability of each of the bucketed grams: gram, log."""
+    model = grams.sparkSession.sparkContext.broadcast(top)
 
-    def score(wanted: pa.Table, counted: pa.Table) -> pa.Table:
+    def score(table: pa.Table) -> pa.Table:
         tree = top = model.value
-        if top and len(counted):
+        counted = table.filter(pc.greater(table["n"], 0))
+        if len(counted):
             part = ContextTree.fit(
-                _levels(counted["gram"].to_numpy(), counted["n"].to_numpy(), range(2, DEPTH + 1)),
-                2, above=top.below)
+                _levels(counted["gram"].to_numpy(), counted["n"].to_numpy(), range(SHARED, DEPTH + 1)),
+                SHARED, above=top.below)
             tree = ContextTree(top.keys + part.keys, top.ones + part.ones)
-        some, at = np.unique(wanted["gram"].to_numpy(), return_inverse=True)
+        some = table["gram"].to_numpy()
         logs = tree.log10(some) if tree else np.full(len(some), -8 * np.log10(2))
-        return pa.table({"block": wanted["block"], "gram": wanted["gram"], "log": logs[at]})
+        return pa.table({"gram": some, "log": logs})
 
-    return asked.groupBy("bucket").cogroup(grams.groupBy("bucket")).applyInArrow(
-        score, "block long, gram long, log double")
+    return grams.groupBy("bucket").applyInArrow(score, "gram long, log double")
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,9 +247,9 @@ def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train(docs: DataFrame) -> tuple[DataFrame, DataFrame, pa.Table | None, int, int]:
-    """Counts of words and of bytes in context as tables, the counts of frequent words, all tokens and
-    distinct ones."""
-    counts = stored(docs.select("text").mapInArrow(_count, "word string, gram long, n long")
+    """Counts of words and of bytes in context (0 for those only in texts held out) as tables, the counts
+    of frequent words, all tokens and distinct ones."""
+    counts = stored(docs.select("text", "held_out").mapInArrow(_count, "word string, gram long, n long")
                     .groupBy("word", "gram").agg(F.sum("n").alias("n")), "corpus-counts")
     words = counts.where("word is not null").select("word", "n")
     grams = counts.where("word is null").select("gram", "n")
@@ -262,14 +269,16 @@ def score_documents(docs: DataFrame, folds: int = FOLDS, held_out: int = HELD_OU
     is that of random bits and ``base_score`` is 0."""
     spark = docs.sparkSession
     part = remainder(F.col("doc_id"), folds) == held_out
-    words, grams, frequent, total, distinct = _train(docs.where(~part))
+    docs = docs.select("doc_id", part.alias("held_out"), "text")
+    words, grams, frequent, total, distinct = _train(docs)
     buckets = grams.count() // _BUCKET_GRAMS + 2 * spark.sparkContext.defaultParallelism
     grams = _bucketed(grams, buckets)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = stored(docs.select("doc_id", part.alias("held_out"), "text").mapInArrow(
+    texts = stored(docs.mapInArrow(
         _in_blocks, f"doc_id {kind}, held_out boolean, text string, block long"), "text-blocks")
-    asked = _bucketed(texts.select("block", "text").mapInArrow(_asked, "block long, gram long"), buckets)
-    gram_scores = _gram_scores(asked, grams, _top(grams) if total else None)
+    scores = stored(_gram_scores(grams, _top(grams.where("n > 0")) if total else None), "gram-scores")
+    gram_scores = texts.select("block", "text").mapInArrow(_asked, "block long, gram long").join(
+        scores, "gram")
     common = pa.array([], pa.string()), np.zeros(0)
     if frequent:
         common = (frequent["word"].combine_chunks().cast(pa.string()),
