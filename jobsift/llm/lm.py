@@ -29,7 +29,7 @@ from .common import remainder, slices, stored
 
 DEPTH, SHARED = 5, 3  # longest context; lengths of context, from 0, in the tree that all tasks have
 KEPT = 1 << 19
-_SLICE_BYTES = 5_000_000
+_SLICE_BYTES = 2_500_000
 _BLOCK_BYTES = 16_000_000
 _BUCKET_GRAMS = 200_000
 FOLDS, HELD_OUT = 7, 2
@@ -64,6 +64,12 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers[inside].astype(np.int64) & ((1 << (8 * DEPTH + 8)) - 1), lengths
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """The distinct numbers in order. Sorting is faster here than ``np.unique``."""
+    numbers = np.sort(numbers)
+    return numbers[np.flatnonzero(np.diff(numbers, prepend=-1))]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of one task: words, and contexts with their byte. What only texts held out have
     counts 0: contexts are listed, since they will be scored, and words are not."""
@@ -72,7 +78,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = texts.filter(pc.invert(held_out))
         words = pc.value_counts(_tokens(learned)[0])
         grams, counts = np.unique(_grams(learned)[0], return_counts=True)
-        others = np.setdiff1d(_grams(texts.filter(held_out))[0], grams)
+        others = _distinct(_grams(texts.filter(held_out))[0])
         yield pa.record_batch(
             [pa.concat_arrays([words.field("values"), pa.nulls(len(grams) + len(others), pa.string())]),
              pa.array(np.concatenate([np.zeros(len(words), np.int64), grams, others])),
@@ -238,10 +244,10 @@ def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = batch.column("block").to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), batch.num_rows]
         for low, high in zip(cuts, cuts[1:]):
-            some = [np.unique(_grams(_lowered(part.column("text")))[0])
+            some = [_distinct(_grams(_lowered(part.column("text")))[0])
                     for part in slices([batch.slice(low, high - low)], _SLICE_BYTES)]
             if some:
-                grams = np.unique(np.concatenate(some))
+                grams = _distinct(np.concatenate(some))
                 yield pa.record_batch([pa.array(np.full(len(grams), blocks[low])), pa.array(grams)],
                                       ["block", "gram"])
 
