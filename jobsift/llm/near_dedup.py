@@ -8,12 +8,13 @@ to their weighted Jaccard similarity, and a text needs only a few hundred darts,
 Coordinates are joined in bands of four, and each band also together with the next one. Texts in one bucket
 are not paired with each other: each is compared with the bucket's leaders, its first and its last text, so
 comparisons grow with the texts and not with the square of a bucket. Two similar texts share several buckets, with
-different leaders; the double bands keep texts apart that merely share a passage. Each comparison is
-exact, on the runs of both texts.
+different leaders; the double bands keep texts apart that merely share a passage. Most pairs that are not
+similar are seen from their signatures; the others are compared exactly, on the runs of both texts.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -113,10 +114,12 @@ def _poisson(uniform: np.ndarray, mean: float) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Instead of each text: its runs as 32-bit numbers, a digest of them and the keys of its buckets."""
+    """Instead of each text: its runs as 32-bit numbers, a digest of them, the lowest bits of its signature and
+    the keys of its buckets."""
     for batch in slices(batches, _BATCH_BYTES):
         found = word_runs(batch.column("text").to_pylist())
         darts = dart_minhash([runs for runs, _ in found], [times for _, times in found])
+        signatures = darts.astype(np.uint8).view(np.int8)
         darts = darts.reshape(len(found), -1, BAND)
         bands = np.zeros(darts.shape[:2], np.uint64) + np.arange(darts.shape[1], dtype=np.uint64)
         for i in range(BAND):
@@ -127,18 +130,32 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             [batch.column("doc_id"), batch.column("text_key"),
              pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-             pa.array(list(buckets), pa.list_(pa.int64())),
+             pa.array(list(buckets), pa.list_(pa.int64())), pa.array(list(signatures), pa.list_(pa.int8())),
              pa.array([(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets],
                       pa.list_(pa.int32()))],
-            ["doc_id", "text_key", "digest", "buckets", "runs"])
+            ["doc_id", "text_key", "digest", "buckets", "signature", "runs"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose sets of runs have at least this Jaccard similarity."""
-    one = sets.select(F.col("node").alias("a"), F.col("runs").alias("_a"))
-    two = sets.select(F.col("node").alias("b"), F.col("runs").alias("_b"))
+def _both(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
+    """``pairs`` (a, b) with ``value`` of both nodes, as _a and _b."""
+    one = nodes.select(F.col("node").alias("a"), F.col(value).alias("_a"))
+    two = nodes.select(F.col("node").alias("b"), F.col(value).alias("_b"))
+    return pairs.join(one, "a").join(two, "b")
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose signatures agree as often as those of similar texts do. Of pairs just similar
+    enough, one in 30,000 falls below (four standard deviations)."""
+    least = COORDINATES * similarity - 4 * math.sqrt(COORDINATES * similarity * (1 - similarity))
+    same = F.aggregate(F.zip_with("_a", "_b", lambda x, y: (x == y).cast("int")), F.lit(0),
+                       lambda total, x: total + x)
+    return _both(pairs, nodes, "signature").where(same >= least).select("a", "b")
+
+
+def _similar(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose sets of runs have at least this Jaccard similarity."""
     shared = F.size(F.array_intersect("_a", "_b"))
-    return (pairs.join(one, "a").join(two, "b").select("a", "b", "_a", "_b", shared.alias("shared"))
+    return (_both(pairs, nodes, "runs").withColumn("shared", shared)
             .where(F.col("shared") >= similarity * (F.size("_a") + F.size("_b") - F.col("shared")))
             .select("a", "b"))
 
@@ -154,19 +171,22 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     repeated rows belong to one group."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     sketches = stored(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text").mapInArrow(
-        _sketch, f"doc_id {kind}, text_key long, digest binary, buckets array<long>, runs array<int>")
+        _sketch, f"doc_id {kind}, text_key long, digest binary, buckets array<long>, "
+                  "signature array<tinyint>, runs array<int>")
         .withColumn("row", F.monotonically_increasing_id()), "sketches")
     # Equal texts are one node: copies are not compared.
     nodes = stored(sketches.groupBy("digest").agg(F.min("row").alias("node")), "nodes")
-    firsts = sketches.join(nodes.select("node"), F.col("row") == F.col("node"))
-    members = stored(firsts.select("node", F.explode("buckets").alias("bucket")), "buckets")
+    firsts = stored(sketches.select(F.col("row").alias("node"), "buckets", "signature")
+                    .join(nodes.select("node"), "node"), "distinct-sketches")
+    members = firsts.select("node", F.explode("buckets").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     pairs = stored(members.join(leaders.where("first != last"), "bucket").select(
         "node", F.explode(F.array("first", "last")).alias("leader")).where("node != leader").select(
         F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), "pairs")
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(sketches.select(F.col("row").alias("node"), "runs").join(compared, "node"), "word-runs")
-    groups = connected(stored(_similar(pairs, sets, similarity), "similar-pairs"))
+    likely = stored(_likely(pairs, firsts, similarity), "likely-pairs")
+    compared = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    runs = stored(sketches.select(F.col("row").alias("node"), "runs").join(compared, "node"), "word-runs")
+    groups = connected(stored(_similar(likely, runs, similarity), "similar-pairs"))
 
     named = stored(sketches.select("doc_id", "text_key", "row", "digest").join(nodes, "digest")
                    .join(groups, "node", "left").select(
