@@ -94,7 +94,7 @@ class Element:
         self.children: list = []
         self.parent: Element | None = None
         self.is_open = False
-        self.ended = False  # closed by its own end tag, as opposed to implicitly or by EOF
+        self.ended = False  # closed by its own end tag or that of the body
         value = attrs.get("class")
         self.classes = _class_set(value) if value else _NO_CLASSES
 
@@ -411,6 +411,9 @@ class TreeBuilder:
     def handle_endtag(self, tag):
         self.skip_newline = False
         if tag in ("html", "body", "head"):
+            if tag != "head":
+                for el in self.stack:  # whatever is open ends with the page's body
+                    el.ended = True
             return
         if tag in BLOCK_END_TAGS:
             if not self._in_scope((tag,)):

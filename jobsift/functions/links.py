@@ -10,6 +10,7 @@ the optimizer never copies a call into a pushed-down filter, which would run it
 
 from __future__ import annotations
 
+import re
 from urllib.parse import urljoin, urlsplit
 
 import numpy as np
@@ -42,6 +43,8 @@ USES_PARAMS = ["", "ftp", "hdl", "prospero", "http", "imap", "https", "shttp", "
 # tab/CR/LF, a leading '//', a '.' or '..' segment, an empty trailing ';', '?' or '#', an empty
 # ';params' before '?' or '#', or an empty query before '#'.
 _NEEDS_JOIN = r"[\t\r\n]|^//|/\.\.?(?:[/;?#]|\z)|[;?#]\z|;[?#]|\?#"
+_UNSAFE = re.compile(r"^[\x00-\x20]+|[\t\r\n]")
+_REFERENCE = re.compile(r"((?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?)([^?#]*)(.*)", re.DOTALL)
 _BARE_ORIGIN = r"^[a-z][a-z0-9+.\-]*://[^/?#;@\[\]\s]+$"
 _SPLIT = r"(?s)^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)(?:\?([^#]*))?(?:#(.*))?$"
 _PARAMS = r"(?s)^((?:.*/)?[^/;]*)(?:;(.*))?$"
@@ -66,10 +69,19 @@ def _on_valid(values: pa.Array, compute, typ: pa.DataType, *others: pa.Array) ->
 
 
 def _join(href: str, base: str | None):
+    """``href`` resolved against ``base``. ``urljoin`` drops empty path segments, which RFC 3986 keeps,
+    so they are filled with a mark that the link does not hold and emptied again."""
     if base is None:
         return None
+    start, path, rest = _REFERENCE.match(_UNSAFE.sub("", href)).groups(default="")
     try:
-        return urljoin(base, href)
+        joined = urljoin(base, href)
+        if joined == href or "//" not in path:
+            return joined
+        mark = "\ue000"
+        while mark in href:
+            mark += mark
+        return urljoin(base, start + re.sub("(?<=/)(?=/)", mark, path) + rest).replace(mark, "")
     except ValueError:
         return None
 
@@ -128,17 +140,18 @@ def link_status(href, resolved) -> Column:
 
 
 def is_http_link(c) -> Column:
-    """True when a link has scheme http or https (any case) and a non-empty authority, and any
-    bracket in the authority encloses one valid IPv6 host. Null for null or ''."""
+    """True when a link has scheme http or https (any case) and a non-empty authority, any
+    bracket in the authority encloses one valid IPv6 host, and no other character in it stands for
+    one that would end it, as '℀' does for 'a/c'. Null for null or ''."""
     _ship_udfs()
     c = _col(c)
     cleaned = F.regexp_replace(c, r"[\t\r\n]", "")
     authority = F.regexp_extract(cleaned, _HTTP_AUTHORITY, 1)
     has_authority = cleaned.rlike(_HTTP_START)
-    bracketed = has_authority & authority.rlike(r"[\[\]]")
-    checked = _http_link_udf(F.when(bracketed, c))
+    special = has_authority & authority.rlike(r"[\[\]]|[^\x00-\x7F]")
+    checked = _http_link_udf(F.when(special, c))
     return (F.when(F.coalesce(c, F.lit("")) == "", F.lit(None).cast("boolean"))
-            .when(bracketed, checked)
+            .when(special, checked)
             .otherwise(has_authority))
 
 
@@ -208,3 +221,9 @@ def link_identity(c) -> Column:
     p = _url_parts(_col(c))
     path = F.regexp_replace(p["full_path"], r";[^/]*", "")
     return F.concat(p["scheme"], F.lit("://"), F.lower(p["authority"]), path)
+
+
+def job_identity(c) -> Column:
+    """What all links of one job share: ``link_identity`` of a web link, any other link itself."""
+    c = _col(c)
+    return F.when(c.rlike("(?i)^https?://"), link_identity(c)).otherwise(c)

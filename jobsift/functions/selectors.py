@@ -59,8 +59,8 @@ class ExtractionProfile:
     """Which elements are records, and which fields to take from each.
 
     ``item`` selects the records; each field selector is applied inside one record.
-    ``require_end_tag`` keeps only records whose end tag is in the page, so that a record cut
-    off by a truncated capture is no record at all.
+    ``require_end_tag`` keeps only records closed within the page, by their own end tag or together
+    with an ancestor, so that a record cut off by a truncated capture is no record at all.
     """
 
     item: str
@@ -178,6 +178,6 @@ def extract_records(markup: str | None, profile: ExtractionProfile) -> list[list
     chain = profile.compiled()["item"]
     records = []
     for el in root.iter_elements():
-        if _matches_chain(el, chain, None) and (el.ended or not profile.require_end_tag):
+        if _matches_chain(el, chain, None) and (el.ended or not el.is_open or not profile.require_end_tag):
             records.append(extract_record(el, profile))
     return records

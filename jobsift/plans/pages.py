@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.selectors import JOB_CARDS, NAV_LINKS
+from ..functions.text import WS
 from ..operators import cards as C
 from ..operators.extract import PAGE_ERROR, extract
 from ..session import new_run_folder
@@ -51,12 +52,39 @@ def failed_pages(stored_cards: DataFrame) -> DataFrame:
             .dropDuplicates(["page_id"]))
 
 
+# Why a page is set aside.
+NO_CAPTURE, PARSE_ERROR, TRUNCATED = "no_capture", "parse_error", "truncated"
+
+
+def capture_fault(html) -> F.Column:
+    """'no_capture' for a page without content, 'truncated' for one that breaks off before its closing
+    html tag, else null."""
+    html = F.col(html) if isinstance(html, str) else html
+    return (F.when(html.isNull(), F.lit(NO_CAPTURE))
+            .when(~html.rlike(rf"(?i)</html>{WS}*\z"), F.lit(TRUNCATED)))
+
+
+def pages_set_aside(stored_cards: DataFrame) -> DataFrame:
+    """Pages among stored cards (with url, capture_fault and a marker row for each page without cards)
+    that could not be read in full: each once, with the reason, how many cards it still gave and,
+    where reading it failed, the error."""
+    reason = F.when(F.col("error").isNotNull(), F.lit(PARSE_ERROR)).otherwise(F.col("capture_fault"))
+    page = [c for c in PAGE_COLUMNS if c != "page_id"] + ["url", "capture_fault"]
+    faulty = stored_cards.where(F.col("capture_fault").isNotNull() | F.col(PAGE_ERROR).isNotNull())
+    per_page = faulty.groupBy("page_id").agg(
+        *[F.max(c).alias(c) for c in page], F.max(PAGE_ERROR).alias("error"),
+        F.coalesce(F.max("card_pos") + 1, F.lit(0)).alias("cards"))
+    return per_page.select("page_id", "board_id", "crawl_id", "url", "captured_at",
+                           reason.alias("reason"), "cards", "error")
+
+
 @dataclass
 class IngestResult:
     postings: DataFrame
     rejects: DataFrame
     cards: DataFrame
     failed_pages: DataFrame
+    stored: DataFrame
 
 
 def ingest_pages(spark: SparkSession, boards: DataFrame, snapshots: DataFrame,
@@ -68,15 +96,20 @@ def ingest_pages(spark: SparkSession, boards: DataFrame, snapshots: DataFrame,
     Postings go to ``out_folder/postings`` and rejects to ``out_folder/rejects``, each as a new
     complete version. A page that cannot be read is listed in ``failed_pages``.
     """
-    stored = spark.read.parquet(versioned.write_version(ingested_cards(snapshots, boards),
-                                                        f"{out_folder}/cards"))
-    cards = stored.where(F.col(PAGE_ERROR).isNull()).drop(PAGE_ERROR)
+    return _outputs(ingested_cards(snapshots, boards), out_folder)
+
+
+def _outputs(parsed: DataFrame, out_folder: str) -> IngestResult:
+    """Write the parsed and classified cards, then the postings and rejects among them."""
+    spark = parsed.sparkSession
+    stored = spark.read.parquet(versioned.write_version(parsed, f"{out_folder}/cards"))
+    cards = stored.where(F.col("card_pos").isNotNull()).select(*CARD_COLUMNS)
     current = C.latest_per_link(C.postings(cards), "page_id")
     postings = spark.read.parquet(versioned.write_version(current, f"{out_folder}/postings"))
     dropped = C.rejects(cards, "page_id").dropDuplicates(["page_id", "card_pos"])
     rejects = spark.read.parquet(versioned.write_version(dropped, f"{out_folder}/rejects"))
     return IngestResult(postings=postings, rejects=rejects, cards=cards,
-                        failed_pages=failed_pages(stored))
+                        failed_pages=failed_pages(stored), stored=stored)
 
 
 def ingest_page_files(spark: SparkSession, boards_path: str, snapshots_path: str,
@@ -108,6 +141,21 @@ def ingest_batch_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return result.rejects.select("page_id", "card_pos", "stage", "errors")
 
 
+def quarantine_pages(spark: SparkSession, tables: str, out_folder: str | None = None) -> DataFrame:
+    """The page ingest, with the pages that could not be read in full set aside in a table of their own:
+    failed captures, pages that break off and pages that no parser got through. Cards found on a page
+    that breaks off still count. Writes postings, rejects and that table, and returns the table."""
+    out = out_folder or new_run_folder(spark, "quarantine_pages")
+    snapshots = read_snapshots(spark, table_path(tables, "snapshots")).withColumn(
+        "capture_fault", capture_fault("html"))
+    rows = extract(snapshots, JOB_CARDS, keep=(*PAGE_COLUMNS, "url", "capture_fault"),
+                   keep_empty_pages=True, keep_failed_pages=True)
+    classified = C.classify(rows, read_boards(spark, table_path(tables, "boards")))
+    result = _outputs(classified.select(*CARD_COLUMNS, PAGE_ERROR, "url", "capture_fault"), out)
+    aside = pages_set_aside(result.stored)
+    return spark.read.parquet(versioned.write_version(aside, f"{out}/set_aside"))
+
+
 def captured_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Captured pages with their declared schema, one row per capture."""
     return scan_snapshots(spark, table_path(tables, "snapshots"))

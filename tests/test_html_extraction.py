@@ -189,3 +189,12 @@ def test_overlong_character_reference_is_replaced():
 def test_self_closed_svg_holds_no_text():
     from jobsift.functions.html_tokens import tokenize
     assert list(tokenize("<svg/> July")) == [("start", "svg", {}), ("end", "svg"), ("text", " July")]
+
+
+def test_cards_closed_with_an_ancestor_are_cards():
+    # Markup made up for the test.
+    card = '<article class="action-buttons"><a class="resultJobItem" href="/x">'
+    closed = [f"<div>{card}</div>", f"{card}</body>", f"<body>{card}</html>", f"<ul><li>{card}</li></ul>"]
+    assert [len(extract_records(page, JOB_CARDS)) for page in closed] == [1, 1, 1, 1]
+    cut_off = [card, f"<div>{card}", f"<p></body>{card}"]
+    assert [len(extract_records(page, JOB_CARDS)) for page in cut_off] == [0, 0, 0]

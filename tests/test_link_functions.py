@@ -44,14 +44,14 @@ def _eval(spark, values, column):
     return [r.out for r in df.select(column.alias("out"), "i").orderBy("i").collect()]
 
 
-def test_resolve_link_matches_urljoin(spark, links):
+def test_resolve_link_matches_plain_rules(spark, links):
     got = _eval(spark, links, resolve_link(F.col("v"), F.lit(BASE)))
     want = [bf.resolve(v, BASE) for v in links]
     bad = [(v, g, w) for v, g, w in zip(links, got, want) if g != w]
     assert not bad, bad[:5]
 
 
-def test_http_link_check_matches_urlparse(spark, links):
+def test_http_link_check_matches_plain_rules(spark, links):
     got = _eval(spark, links, is_http_link(F.col("v")))
     want = [None if v == "" else bf.link_ok(v) for v in links]
     bad = [(v, g, w) for v, g, w in zip(links, got, want) if g != w]
@@ -166,3 +166,15 @@ def test_link_identity_matches_urlsplit_on_http_links(spark):
         return f"{p.scheme}://{p.netloc.lower()}" + re.sub(r";[^/]*", "", p.path)
 
     assert _eval(spark, values, link_identity(F.col("v"))) == [identity(v) for v in values]
+
+
+def test_resolved_links_keep_empty_segments(spark):
+    # Values made up for the test.
+    want = {"p//q": "/p//q", "a///b//": "/a///b//", "p//../q": "/p/q", "/x//y/./z": "/x//y/z", "  p//q ": "/p//q "}
+    got = _eval(spark, list(want), resolve_link(F.col("v"), F.lit(BASE)))
+    assert got == [BASE + path for path in want.values()]
+
+
+def test_characters_that_stand_for_delimiters_make_no_host(spark):
+    # Hosts made up for the test; U+2100 stands for 'a/c'.
+    assert _eval(spark, ["https://a\u2100b.org/", "https://\u00e9.org/"], is_http_link(F.col("v"))) == [False, True]
