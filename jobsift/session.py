@@ -67,5 +67,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     files, so a lost executor costs no recomputation, and numbers that depend on row order (such
     as ``monotonically_increasing_id``) are settled."""
     path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
