@@ -184,7 +184,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         "node", F.explode(F.array("first", "last")).alias("leader")).where("node != leader").select(
         F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), "pairs")
     likely = stored(_likely(pairs, firsts, similarity), "likely-pairs")
-    compared = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # Stored, their size is known before the join: while they are few, the runs need no shuffle.
+    compared = stored(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared-nodes")
     runs = stored(sketches.select(F.col("row").alias("node"), "runs").join(compared, "node"), "word-runs")
     groups = connected(stored(_similar(likely, runs, similarity), "similar-pairs"))
 
@@ -192,7 +193,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                    .join(groups, "node", "left").select(
         "doc_id", "text_key", "row", F.coalesce("root", "node").alias("root")), "near-groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
-    sizes = named.groupBy("root").agg(first, F.count("*").alias("group_size"))
+    sizes = stored(named.groupBy("root").agg(first, F.count("*").alias("group_size")), "group-sizes")
     return named.join(sizes, "root").select(
         "doc_id", F.col("first.doc_id").alias("group_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_key")
