@@ -212,7 +212,7 @@ def _top(grams: DataFrame) -> ContextTree:
 
 
 def _gram_scores(grams: DataFrame, top: ContextTree | None) -> DataFrame:
-    """log10 probability of each of the bucketed grams: gram, log."""
+    """log10 probability of each of the bucketed grams: gram, log (to seven digits)."""
     model = grams.sparkSession.sparkContext.broadcast(top)
 
     def score(table: pa.Table) -> pa.Table:
@@ -225,9 +225,9 @@ def _gram_scores(grams: DataFrame, top: ContextTree | None) -> DataFrame:
             tree = ContextTree(top.keys + part.keys, top.ones + part.ones)
         some = table["gram"].to_numpy()
         logs = tree.log10(some) if tree else np.full(len(some), -8 * np.log10(2))
-        return pa.table({"gram": some, "log": logs})
+        return pa.table({"gram": some, "log": logs.astype(np.float32)})
 
-    return grams.groupBy("bucket").applyInArrow(score, "gram long, log double")
+    return grams.groupBy("bucket").applyInArrow(score, "gram long, log float")
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,7 +294,7 @@ def score_documents(docs: DataFrame, folds: int = FOLDS, held_out: int = HELD_OU
     def score(block: pa.Table, scores: pa.Table) -> pa.Table:
         common_words, word_logs = model.value
         known_grams, at = np.unique(scores["gram"].to_numpy(), return_index=True)
-        gram_logs, done = scores["log"].to_numpy()[at], []
+        gram_logs, done = scores["log"].to_numpy()[at].astype(np.float64), []
         for batch in slices(block.combine_chunks().to_batches(), _SLICE_BYTES):
             texts = _lowered(batch.column("text"))
             number = len(texts)
