@@ -1,10 +1,11 @@
 """Allow and block rules for URLs, matched by a sorted sweep.
 
-The labels of a host are written in reverse order, followed by the path: ``com,example /en/``. In
+The labels of a host are written in reverse order, followed by the path: ``com/example?/en/``, with
+characters between them that no host can hold. In
 this order everything under a rule is one interval that starts at the rule, and intervals are either
 nested or apart. Sorting rules and URLs together and going through them once, the rules that can
 hold at a URL are those on the stack of the last rule passed. A URL is looked up once for each
-domain above its host, since a rule covers subdomains.
+domain above its host that is no longer than the longest rule's, since a rule covers subdomains.
 
 The sweep runs in many slices: by top-level domain, and by row within one. Each slice has all rules of
 its domain, so a domain with most of the URLs is shared out evenly.
@@ -34,7 +35,7 @@ def _labels(host: Column) -> Column:
 
 
 def _key(labels: Column, path: Column) -> Column:
-    return F.concat(F.array_join(labels, ","), F.lit(" "), path)
+    return F.concat(F.array_join(labels, "/"), F.lit("?"), path)
 
 
 def _stacks(rules: DataFrame) -> DataFrame:
@@ -63,12 +64,13 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"),
                         url_path(F.col("url")).alias("path"),
                         F.monotonically_increasing_id().alias("row"))
+    longest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     labels = urls.withColumn("labels", _labels(F.col("host")))
     asked = labels.select(
         "page_id", "host", "path", "row", F.col("labels")[0].alias("domain"),
         F.pmod(F.xxhash64("row"), F.lit(slices)).cast("int").alias("slice"),
-        F.explode(F.expr("transform(sequence(1, size(labels)), n -> "
-                         "concat(array_join(slice(labels, 1, n), ','), ' ', path))")).alias("key"))
+        F.explode(F.transform(F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(longest))),
+                              lambda n: _key(F.slice("labels", F.lit(1), n), F.col("path")))).alias("key"))
     starts = _stacks(rules).withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     sweep = (Window.partitionBy("domain", "slice").orderBy("key", F.col("row").isNotNull())

@@ -188,3 +188,15 @@ def test_extra_columns_may_have_any_name(spark):
         kept = step(docs)
         assert kept.columns == docs.columns
         assert {tuple(r)[4:] for r in kept.collect()} == {tuple(range(len(names)))}
+
+
+def test_hosts_with_commas_and_very_many_dots(spark):
+    # URLs made up for the test.
+    rules = spark.createDataFrame([("com", "/", "allow"), ("www.example.com", "/en/", "block")],
+                                  "host string, path string, verdict string")
+    urls = ["http://example,www.com/en/x", "http://www.example.com/en/x", "http://" + "a." * 16000 + "com/en/"]
+    pages = spark.createDataFrame(list(enumerate(urls + urls[:1])), "page_id long, url string")
+    found = {r.page_id: r.rule for r in url_rules.judge(pages, rules).collect()}
+    assert found == {0: "com/", 1: "www.example.com/en/", 2: "com/", 3: "com/"}
+    assert url_rules.judge(pages.limit(0), rules).count() == 0
+    assert [r.rule for r in url_rules.judge(pages, rules.limit(0)).collect()] == [None] * 4
