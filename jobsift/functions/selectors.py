@@ -1,57 +1,96 @@
-"""Pick records and fields out of a parsed page with simple CSS selectors.
+"""Records of a parsed page and, as Spark columns, the fields of a record.
+
+Reading a page gives each record's nodes: texts and attributes, each with the path of elements that leads
+to it. Which of them make up a field is then decided by DataFrame functions, with simple CSS selectors:
+an optional tag name and ``.class`` tokens, joined by the descendant combinator (a space), which is all
+that site profiles need, e.g. ``ul.list-unstyled li.date``.
 
-Selectors are compounds of an optional tag name and ``.class`` tokens, joined by the descendant
-combinator (a space), which is all that site profiles need, e.g. ``ul.list-unstyled li.date``.
 Field values follow the usual scraping conventions:
 
 * *first text*: over the matching elements in document order, their direct child text nodes
-  (text inside child elements excluded), the first one, blank or not; ``None`` if none;
+  (text inside child elements excluded), the first one, blank or not; null if none;
 * *all text*: every such text node, in document order;
 * *attribute*: the value of the first matching element that carries the attribute.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-from .html_tree import Element, parse_html
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-@dataclass(frozen=True)
-class Compound:
-    tag: str | None
-    classes: frozenset[str]
+from .html_tree import Element, parse_html
 
-    def matches(self, el: Element) -> bool:
-        if self.tag is not None and el.tag != self.tag:
-            return False
-        return self.classes <= el.classes if self.classes else True
+# Columns of a record's nodes.
+TEXTS, ATTRIBUTES = "texts", "attributes"
+NODES_SCHEMA = StructType([
+    StructField(TEXTS, ArrayType(StructType().add("path", StringType()).add("text", StringType()))),
+    StructField(ATTRIBUTES, ArrayType(StructType().add("path", StringType()).add("name", StringType())
+                                      .add("value", StringType())))])
 
 
-def compile_selector(text: str) -> tuple[Compound, ...]:
-    """``"h3.title span.noctitle"`` -> one Compound per descendant step."""
+def path_pattern(selector: str) -> str:
+    """Regular expression, for Spark and Python alike, that finds paths whose last element matches the
+    selector. In a path each element is a line: its tag and classes, each followed by a space."""
     steps = []
-    for part in text.split():
+    for part in selector.split():
         tag, *classes = part.split(".")
-        steps.append(Compound(tag.lower() or None, frozenset(c for c in classes if c)))
+        held = "".join(rf"(?=[^\n]* {re.escape(c)} )" for c in classes if c)
+        steps.append(rf"\n{re.escape(tag.lower()) or '[^ ]*'}(?= ){held}")
     if not steps:
-        raise ValueError(f"empty selector: {text!r}")
-    return tuple(steps)
-
+        raise ValueError(f"empty selector: {selector!r}")
+    return r"[\s\S]*".join(steps) + r"[^\n]*$"
+
+
+class _Paths:
+    """Paths for some selectors, made of only those elements that one of their steps could match, and of
+    equal elements in a row only as many as a selector has steps."""
+
+    def __init__(self, selectors: list[str]):
+        # An element that matches a step has its last class, or its tag if it names no class.
+        named = [[part.split(".")[-1] if "." in part else part.lower() for part in s.split()] for s in selectors]
+        self.names = {name for names in named for name in names}
+        self.ends = {names[-1] for names in named}
+        self.steps = max(map(len, named))
+        self.known: dict = {}
+
+    def step(self, el: Element) -> tuple[str, bool]:
+        """The element's part of a path, '' if none, and whether a selector could end with it."""
+        key = el.tag, el.classes
+        found = self.known.get(key)
+        if found is None:
+            held = {el.tag, *el.classes}
+            line = "\n" + "".join(f"{name} " for name in (el.tag, *el.classes))
+            found = ("" if held.isdisjoint(self.names) else line, not held.isdisjoint(self.ends))
+            if len(self.known) < 10_000:
+                self.known[key] = found
+        return found
 
-def _matches_chain(el: Element, chain: tuple[Compound, ...], scope: Element | None) -> bool:
-    """Does ``el`` match the chain, with the ancestor steps found at or below ``scope``?"""
-    if not chain[-1].matches(el):
-        return False
-    step = len(chain) - 2
-    node = el.parent
-    while step >= 0 and node is not None:
-        if node.tag != "#document" and chain[step].matches(node):
-            step -= 1
-        if node is scope:
-            break
-        node = node.parent
-    return step < 0
+    def nodes(self, top: Element) -> Iterator[tuple[Element | str, str]]:
+        """Elements and texts below ``top`` in document order, with the path of the element or of the
+        text's parent, where a selector could match it."""
+        stack = [(iter(top.children), self.step(top)[0], False)]
+        while stack:
+            children, path, ends = stack[-1]
+            for child in children:
+                if isinstance(child, str):
+                    if ends:
+                        yield child, path
+                elif isinstance(child, Element):
+                    step, last = self.step(child)
+                    inner = path + step if step and not path.endswith(step * self.steps) else path
+                    if last:
+                        yield child, inner
+                    if child.children:
+                        stack.append((iter(child.children), inner, last))
+                        break
+            else:
+                stack.pop()
 
 
 @dataclass(frozen=True)
@@ -69,20 +108,18 @@ class ExtractionProfile:
     attributes: tuple[tuple[str, str, str], ...] = ()
     require_end_tag: bool = True
     position_column: str = "card_pos"
-    _compiled: dict = field(default_factory=dict, compare=False, hash=False, repr=False)
 
-    @property
-    def columns(self) -> list[str]:
-        return ([c for c, _ in self.first_text] + [c for c, _ in self.all_text]
-                + [c for c, _, _ in self.attributes])
+    @cached_property
+    def item_paths(self) -> _Paths:
+        return _Paths([self.item])
 
-    def compiled(self):
-        if not self._compiled:
-            self._compiled["item"] = compile_selector(self.item)
-            self._compiled["first"] = [compile_selector(s) for _, s in self.first_text]
-            self._compiled["all"] = [compile_selector(s) for _, s in self.all_text]
-            self._compiled["attr"] = [(compile_selector(s), a) for _, s, a in self.attributes]
-        return self._compiled
+    @cached_property
+    def field_paths(self) -> _Paths:
+        return _Paths([field[1] for field in (*self.first_text, *self.all_text, *self.attributes)])
+
+    @cached_property
+    def is_item(self) -> Callable:
+        return re.compile(path_pattern(self.item)).search
 
 
 # Job cards of a result page, as the job board marks them up.
@@ -108,76 +145,48 @@ NAV_LINKS = ExtractionProfile(
 )
 
 
-def _step(chains, state: tuple[int, ...], el: Element, memo: dict):
-    """Advance each chain's matched-prefix length at ``el``; also report which chains ``el``
-    completes. Greedy matching of the earliest ancestors is exact for descendant combinators.
-    Results depend only on the element's tag and classes and the state, so they are kept."""
-    key = (el.tag, el.classes, state)
-    found = memo.get(key)
-    if found is not None:
-        return found
-    nxt = []
-    done = []
-    for chain, k in zip(chains, state):
-        last = len(chain) - 1
-        done.append(k == last and chain[last].matches(el))
-        nxt.append(k + 1 if k < last and chain[k].matches(el) else k)
-    found = (tuple(nxt), done)
-    if len(memo) < 10_000:
-        memo[key] = found
-    return found
-
-
-def extract_record(item: Element, profile: ExtractionProfile) -> list:
-    """Field values of one record, in ``profile.columns`` order."""
-    comp = profile.compiled()
-    first_chains, all_chains = comp["first"], comp["all"]
-    attr_chains = [c for c, _ in comp["attr"]]
-    attr_names = [a for _, a in comp["attr"]]
-    chains = first_chains + all_chains + attr_chains
-    n_first, n_all = len(first_chains), len(all_chains)
-    first: list = [None] * n_first
-    every: list[list[str]] = [[] for _ in range(n_all)]
-    attrs: list = [None] * len(attr_chains)
-    n_text = n_first + n_all
-    # The record itself may match the leading steps of a field selector, not its last one.
-    memo = profile._compiled.setdefault("memo", {})
-    start, _ = _step(chains, (0,) * len(chains), item, memo)
-    stack = [(iter(item.children), start, [False] * len(chains))]
-    while stack:
-        children, state, parent_done = stack[-1]
-        for child in children:
-            if isinstance(child, str):
-                # Text nodes are visited in document order.
-                for k in range(n_text):
-                    if parent_done[k]:
-                        if k < n_first:
-                            if first[k] is None:
-                                first[k] = child
-                        else:
-                            every[k - n_first].append(child)
-                continue
-            if not isinstance(child, Element):
-                continue
-            inner, done = _step(chains, state, child, memo)
-            for k, name in enumerate(attr_names):
-                if attrs[k] is None and done[n_text + k] and name in child.attrs:
-                    attrs[k] = child.attrs[name]
-            stack.append((iter(child.children), inner, done))
-            break
+def record_nodes(record: Element, profile: ExtractionProfile) -> tuple[list, list]:
+    """A record's texts as (path, text) and attributes as (path, name, value), in document order."""
+    texts, attributes = [], []
+    for node, path in profile.field_paths.nodes(record):
+        if isinstance(node, str):
+            texts.append((path, node))
         else:
-            stack.pop()
-    return first + every + attrs
+            attributes += [(path, name, value) for name, value in node.attrs.items() if name != "class"]
+    return texts, attributes
 
 
-def extract_records(markup: str | None, profile: ExtractionProfile) -> list[list]:
-    """All records of one page in document order; a missing page has none."""
+def extract_records(markup: str | None, profile: ExtractionProfile) -> list[tuple[list, list]]:
+    """The nodes of each record of one page, in document order; a missing page has no records."""
     if markup is None:
         return []
-    root = parse_html(markup)
-    chain = profile.compiled()["item"]
-    records = []
-    for el in root.iter_elements():
-        if _matches_chain(el, chain, None) and (el.ended or not el.is_open or not profile.require_end_tag):
-            records.append(extract_record(el, profile))
-    return records
+    return [record_nodes(el, profile) for el, path in profile.item_paths.nodes(parse_html(markup))
+            if isinstance(el, Element) and profile.is_item(path)
+            and (el.ended or not el.is_open or not profile.require_end_tag)]
+
+
+# --- fields of a record, as columns over its nodes ------------------------------------------
+
+def all_text(selector: str) -> Column:
+    """Every text directly inside elements that match the selector, in document order."""
+    inside = F.filter(TEXTS, lambda node: node["path"].rlike(path_pattern(selector)))
+    return F.transform(inside, lambda node: node["text"])
+
+
+def first_text(selector: str) -> Column:
+    """The first of these texts, or null."""
+    return F.get(all_text(selector), 0)
+
+
+def attribute(selector: str, name: str) -> Column:
+    """The attribute's value at the first matching element that has it, or null."""
+    found = F.filter(ATTRIBUTES, lambda node: (node["name"] == name)
+                     & node["path"].rlike(path_pattern(selector)))
+    return F.get(found, 0)["value"]
+
+
+def fields(profile: ExtractionProfile) -> list[Column]:
+    """The profile's fields, named, from the columns of a record's nodes."""
+    return ([first_text(selector).alias(name) for name, selector in profile.first_text]
+            + [all_text(selector).alias(name) for name, selector in profile.all_text]
+            + [attribute(selector, of).alias(name) for name, selector, of in profile.attributes])

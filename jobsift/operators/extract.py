@@ -2,7 +2,8 @@
 
 Each page is parsed once, in Python, inside ``mapInArrow``: pages stream through the Python
 workers in Arrow batches and records come back in Arrow batches, with the page's own columns
-carried along by index (``take``) rather than converted row by row. Nothing shuffles here.
+carried along by index (``take``) rather than converted row by row. A record comes back as its nodes;
+its fields are picked from them by column expressions. Nothing shuffles here.
 
 Spark cannot push filters or column pruning through ``mapInArrow``, so callers select and filter
 pages before extracting; this operator reads only the key columns they ask to keep plus ``html``.
@@ -15,9 +16,10 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from ..functions.selectors import JOB_CARDS, ExtractionProfile, extract_records
+from ..functions.selectors import (JOB_CARDS, NODES_SCHEMA, ExtractionProfile, extract_records,
+                                   fields)
 from ..session import ensure_workers_can_import, spread_for_parsing
 
 # Arrow batches of pages are kept small: one page can be hundreds of KB.
@@ -28,56 +30,34 @@ PAGES_PER_BATCH = 64
 PAGE_ERROR = "page_error"
 
 
-def record_schema(pages: DataFrame, profile: ExtractionProfile, keep: Sequence[str],
-                  keep_empty_pages: bool = False, keep_failed_pages: bool = False) -> StructType:
-    markers = keep_empty_pages or keep_failed_pages
-    fields = [pages.schema[c] for c in keep]
-    fields.append(StructField(profile.position_column, IntegerType(), markers))
-    fields += [StructField(c, StringType(), True) for c, _ in profile.first_text]
-    fields += [StructField(c, ArrayType(StringType(), False), markers)
-               for c, _ in profile.all_text]
-    fields += [StructField(c, StringType(), True) for c, _, _ in profile.attributes]
-    if keep_failed_pages:
-        fields.append(StructField(PAGE_ERROR, StringType(), True))
-    return StructType(fields)
+def _nodes_schema(pages: DataFrame, profile: ExtractionProfile, keep: Sequence[str]) -> StructType:
+    return StructType([*[pages.schema[c] for c in keep], StructField(profile.position_column, IntegerType()),
+                       *NODES_SCHEMA, StructField(PAGE_ERROR, StringType())])
 
 
-def _extractor(profile: ExtractionProfile, keep: Sequence[str], arrow_schema: pa.Schema,
-               keep_empty_pages: bool, keep_failed_pages: bool):
+def _reader(profile: ExtractionProfile, keep: Sequence[str], arrow_schema: pa.Schema,
+            keep_empty_pages: bool, keep_failed_pages: bool):
     keep = list(keep)
-    blank = [None] * len(profile.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for big in batches:
             for start in range(0, big.num_rows, PAGES_PER_BATCH):
                 batch = big.slice(start, PAGES_PER_BATCH)
-                rows: list[int] = []
-                positions: list[int] = []
-                values: list[list] = [[] for _ in profile.columns]
-                failed: dict[int, str] = {}
+                rows: list[tuple] = []  # page, position in it, texts, attributes, error
                 for i, markup in enumerate(batch.column("html").to_pylist()):
+                    error = None
                     try:
                         records = extract_records(markup, profile)
-                    except Exception as error:  # one odd page must not stop the job
-                        records, failed[i] = [], f"{type(error).__name__}: {error}"
-                    if not records and (keep_empty_pages or keep_failed_pages and i in failed):
-                        rows.append(i)
-                        positions.append(None)
-                        for k in range(len(blank)):
-                            values[k].append(None)
-                    for pos, record in enumerate(records):
-                        rows.append(i)
-                        positions.append(pos)
-                        for k, v in enumerate(record):
-                            values[k].append(v)
-                take = pa.array(rows, type=pa.int64())
+                    except Exception as failure:  # one odd page must not stop the job
+                        records, error = [], f"{type(failure).__name__}: {failure}"
+                    if not records and (keep_empty_pages or keep_failed_pages and error):
+                        rows.append((i, None, None, None, error))
+                    rows += [(i, pos, *nodes, None) for pos, nodes in enumerate(records)]
+                page, *found = zip(*rows) if rows else [()] * 5
+                take = pa.array(page, type=pa.int64())
                 columns = [batch.column(c).take(take) for c in keep]
-                columns.append(pa.array(positions, type=pa.int32()))
-                for k, name in enumerate(profile.columns):
-                    typ = arrow_schema.field(name).type
-                    columns.append(pa.array(values[k], type=typ))
-                if keep_failed_pages:
-                    columns.append(pa.array([failed.get(i) for i in rows], type=pa.string()))
+                columns += [pa.array(values, type=field.type)
+                            for values, field in zip(found, list(arrow_schema)[len(keep):])]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     return run
@@ -99,7 +79,8 @@ def extract(pages: DataFrame, profile: ExtractionProfile = JOB_CARDS,
     """
     spark = pages.sparkSession
     ensure_workers_can_import(spark)
-    schema = record_schema(pages, profile, keep, keep_empty_pages, keep_failed_pages)
+    schema = _nodes_schema(pages, profile, keep)
     source = spread_for_parsing(pages.select(*keep, "html"))
-    run = _extractor(profile, keep, to_arrow_schema(schema), keep_empty_pages, keep_failed_pages)
-    return source.mapInArrow(run, schema)
+    run = _reader(profile, keep, to_arrow_schema(schema), keep_empty_pages, keep_failed_pages)
+    error = [PAGE_ERROR] if keep_failed_pages else []
+    return source.mapInArrow(run, schema).select(*keep, profile.position_column, *fields(profile), *error)

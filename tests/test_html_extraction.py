@@ -8,19 +8,33 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import SparkSession
 
 from compare import data_dir
 from jobsift.functions.html_tree import Element, parse_html
 from jobsift.functions.selectors import JOB_CARDS, NAV_LINKS, ExtractionProfile, extract_records
+from jobsift.operators.extract import extract
 from jobsift.plans import pages
 
+
+def read_fields(markup, profile):
+    """Field values of each record of one page."""
+    page = SparkSession.getActiveSession().createDataFrame([(1, markup)], "page_id long, html string")
+    return [list(r)[2:] for r in extract(page, profile).collect()]
+
+
 def first_text(markup, selector="li.x"):
     profile = ExtractionProfile(item="div.card", first_text=(("t", selector),),
                                 all_text=(("a", selector),))
-    recs = extract_records(f'<div class="card">{markup}</div>', profile)
+    recs = read_fields(f'<div class="card">{markup}</div>', profile)
     return recs[0] if recs else None
 
 
+@pytest.fixture(autouse=True)
+def _session(spark):
+    """Fields are picked by Spark."""
+
+
 def card(body: str, cls="result action-buttons") -> str:
     return f'<article class="{cls}">{body}</article>'
 
@@ -78,36 +92,36 @@ def test_misnested_formatting_goes_through_adoption_agency():
 def test_class_tokens_match_in_any_order_case_sensitively():
     markup = card('<ul class="list-unstyled"><li class="x date">d</li></ul>',
                   cls="featured  action-buttons\tresult")
-    assert extract_records(markup, JOB_CARDS)[0][1] == "d"
-    assert extract_records(card("", cls="Action-Buttons"), JOB_CARDS) == []
+    assert read_fields(markup, JOB_CARDS)[0][1] == "d"
+    assert read_fields(card("", cls="Action-Buttons"), JOB_CARDS) == []
 
 
 def test_card_cut_off_by_truncation_is_no_card():
     markup = (card('<a class="resultJobItem" href="/1">x</a>')
               + '<article class="action-buttons"><a href="//ww')
-    assert len(extract_records(markup, JOB_CARDS)) == 1
+    assert len(read_fields(markup, JOB_CARDS)) == 1
 
 
 def test_first_link_with_the_attribute_wins_and_is_kept_as_written():
     markup = card('<a class="resultJobItem">no</a>'
                   '<a class="resultJobItem" href="  /p?a=1&amp;b=2 "></a>'
                   '<a class="resultJobItem" href="/2"></a>')
-    assert extract_records(markup, JOB_CARDS)[0][-1] == "  /p?a=1&b=2 "
+    assert read_fields(markup, JOB_CARDS)[0][-1] == "  /p?a=1&b=2 "
 
 
 def test_missing_elements_give_null_and_empty_list():
-    assert extract_records(card(""), JOB_CARDS) == [[None, None, None, None, [], None]]
+    assert read_fields(card(""), JOB_CARDS) == [[None, None, None, None, [], None]]
 
 
 def test_null_page_and_page_without_cards_give_nothing():
-    assert extract_records(None, JOB_CARDS) == []
-    assert extract_records("<html><body><nav><ul><li><a href='/'>x</a></li></ul></nav>",
+    assert read_fields(None, JOB_CARDS) == []
+    assert read_fields("<html><body><nav><ul><li><a href='/'>x</a></li></ul></nav>",
                            JOB_CARDS) == []
 
 
 def test_nav_profile_reads_link_text_and_target():
     markup = "<nav><ul><li><a href='/a'>A</a></li><li><b>x</b></li></ul></nav><ul><li>no</li></ul>"
-    assert extract_records(markup, NAV_LINKS) == [["A", "/a"], [None, None]]
+    assert read_fields(markup, NAV_LINKS) == [["A", "/a"], [None, None]]
 
 
 # --- the real captured pages, against a regex reading of their regular markup --------------
@@ -198,3 +212,21 @@ def test_cards_closed_with_an_ancestor_are_cards():
     assert [len(extract_records(page, JOB_CARDS)) for page in closed] == [1, 1, 1, 1]
     cut_off = [card, f"<div>{card}", f"<p></body>{card}"]
     assert [len(extract_records(page, JOB_CARDS)) for page in cut_off] == [0, 0, 0]
+
+
+def test_selectors_see_ancestors_within_the_record_only():
+    # Markup made up for the test.
+    markup = ('<ul class="x"><div class="card">own<b>a</b><i class="y x"><i>b<b>c</b></i></i></div></ul>'
+              '<b>out</b>')
+    def texts(selector):
+        return read_fields(markup, ExtractionProfile(item="div.card", all_text=(("t", selector),)))[0][0]
+    assert texts("b") == ["a", "c"] and texts("i b") == ["c"] and texts(".x.y i") == ["b"]
+    assert texts(".x b") == ["c"] and texts("div b") == ["a", "c"]
+    assert texts("div") == texts("ul b") == texts("i i i") == texts(".X") == []
+
+
+def test_deeply_nested_elements_have_short_paths():
+    page = '<article class="action-buttons">' + "<ul class='list-unstyled'>" * 3000 + "<li class='date'>d"
+    (texts, _), = extract_records(page + "</article>", JOB_CARDS)
+    assert texts[-1][1] == "d" and len(texts[-1][0]) < 200
+    assert read_fields(page + "</article>", JOB_CARDS)[0][1] == "d"
