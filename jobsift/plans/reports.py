@@ -37,9 +37,8 @@ def classified_rows(snapshots: DataFrame, boards: DataFrame) -> DataFrame:
 
 
 def _classified(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
-    snapshots = read_snapshots(spark, table_path(tables, "snapshots"))
-    if as_of is not None:
-        snapshots = snapshots.filter(F.col("captured_at") <= F.lit(as_of))
+    captured = None if as_of is None else F.col("captured_at") <= F.lit(as_of)
+    snapshots = read_snapshots(spark, table_path(tables, "snapshots"), captured)
     return classified_rows(snapshots, read_boards(spark, table_path(tables, "boards")))
 
 

@@ -3,15 +3,17 @@
 A file whose columns or types differ from the declared schema fails the job instead of being
 silently coerced (Parquet readers widen some types on their own). The check reads only Parquet
 footers, those of all files in one Spark job. It finds a wrong type or an unexpected column in any
-file; a column that only some files lack is read as null. The data is then scanned with the declared schema, so filters and column pruning still
-reach the scan.
+file. The data is then scanned with the declared schema, so column pruning still reaches the scan. A column
+that only some files lack gets a mark instead of null there, on which the scan fails, also that of a
+stream whose files arrive later.
 """
 
 from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from .. import schemas
 from ..session import ensure_workers_can_import
@@ -21,6 +23,27 @@ class SchemaMismatch(ValueError):
     """An input file does not have the declared columns and types."""
 
 
+# What a scan reads where a file lacks a column of this type: SQL of a value that no capture holds.
+ABSENT = {"string": "'\\u0000 absent column'", "int": "-2147483647", "bigint": "-9223372036854775807L",
+          "timestamp": "timestamp'0001-01-01 00:00:01.234567Z'", "array<string>": "array('\\u0000 absent column')"}
+
+
+def _marked(declared: StructType) -> StructType:
+    """The schema with a value for files without a column (Spark's default for columns added later)."""
+    return StructType([StructField(f.name, f.dataType, True, {
+        "EXISTS_DEFAULT": ABSENT[f.dataType.simpleString()],
+        "CURRENT_DEFAULT": ABSENT[f.dataType.simpleString()]}) for f in declared])
+
+
+def _all_present(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, read with a marked schema, failing at the first row of a file that lacks a column."""
+    def present(field: StructField) -> F.Column:
+        absent = F.expr(ABSENT[field.dataType.simpleString()]).cast(field.dataType)
+        failure = F.raise_error(F.lit(f"{path}: a file lacks the column {field.name}"))
+        return F.when(F.col(field.name).eqNullSafe(absent), failure).otherwise(F.col(field.name))
+    return rows.select(*[present(f).alias(f.name, metadata={}) for f in rows.schema])
+
+
 def _shape(schema: StructType) -> dict[str, str]:
     """Column name -> type, ignoring nullability."""
     return {f.name: f.dataType.simpleString() for f in schema}
@@ -38,8 +61,10 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
             f"wrong type {[(k, have[k], want[k]) for k in wrong]})")
 
 
-def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Batch read of Parquet at ``path`` with a declared schema, failing on any mismatch."""
+def read_table(spark: SparkSession, path: str, declared: StructType,
+               where: F.Column | None = None) -> DataFrame:
+    """Batch read of Parquet at ``path`` with a declared schema, failing on any mismatch. ``where`` is a
+    condition for the scan itself, which then skips what cannot meet it."""
     ensure_workers_can_import(spark)
     try:
         found = spark.read.option("mergeSchema", True).parquet(path).schema
@@ -48,23 +73,31 @@ def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFram
             raise
         raise SchemaMismatch(f"{path}: files differ in their column types") from error
     check_schema(found, declared, path)
-    return spark.read.schema(declared).parquet(path)
+    rows = spark.read.schema(_marked(declared)).parquet(path)
+    return _all_present(rows if where is None else rows.where(where), path)
 
 
 def stream_table(spark: SparkSession, path: str, declared: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the Parquet files in folder ``path`` with a declared schema."""
-    ensure_workers_can_import(spark)
-    reader = spark.readStream.schema(declared)
+    """Stream the Parquet files of a folder, or a single Parquet file, with a declared schema;
+    files already present are checked against it first."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(_marked(declared))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    if fs.exists(p):
+        read_table(spark, path, declared)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return _all_present(reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString()), path)
+    return _all_present(reader.parquet(path), path)
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Captured result pages. Repeated captures (same page_id) are exact copies; the page jobs
+def read_snapshots(spark: SparkSession, path: str, where: F.Column | None = None) -> DataFrame:
+    """Captured result pages, all or those that meet a condition. Repeated captures (same page_id) are exact copies; the page jobs
     tolerate them instead of shuffling whole pages to drop them here."""
-    return read_table(spark, path, schemas.SNAPSHOTS)
+    return read_table(spark, path, schemas.SNAPSHOTS, where)
 
 
 def scan_snapshots(spark: SparkSession, path: str) -> DataFrame:

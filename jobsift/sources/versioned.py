@@ -5,7 +5,10 @@ its ``_SUCCESS`` marker, and readers take the newest such version, so they see t
 the new one, never a mix; a run stopped partway leaves the old version readable, and running it
 again writes a fresh version. Nothing is ever deleted or overwritten in place.
 
-This rewrites the whole table per write. On a catalog with a table format that supports it
+A table can also grow by appended parts, each a version that adds to those before it, until a compacted
+part stands for all of them.
+
+Writing complete versions rewrites the whole table per write. On a catalog with a table format that supports it
 (Delta, Iceberg), ``DataFrame.mergeInto`` is the scalable way to upsert instead.
 """
 
@@ -17,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
 
+# Key of a part that stands for all parts before it.
+COMPACTED = "compacted"
+
 
 def _fs(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
@@ -72,3 +78,20 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete version of a table, or None if it has none yet."""
     path = current_version(spark, table)
     return spark.read.parquet(path) if path else None
+
+
+def live_parts(spark: SparkSession, table: str) -> list[str]:
+    """Paths of the parts that make up a table of appended parts, oldest first: the newest compacted one
+    and all after it."""
+    names = versions(spark, table)
+    start = max((i for i, name in enumerate(names) if f"-{COMPACTED}-" in name), default=0)
+    return [f"{table.rstrip('/')}/{name}" for name in names[start:]]
+
+
+def part_sizes(spark: SparkSession, table: str) -> list[int]:
+    """Bytes of each of these parts."""
+    sizes = []
+    for part in live_parts(spark, table):
+        fs, path = _fs(spark, part)
+        sizes.append(fs.getContentSummary(path).getLength())
+    return sizes

@@ -20,8 +20,7 @@ from ..functions.links import job_identity
 from ..operators import cards as C
 from ..plans import pages
 from ..session import new_run_folder
-from ..sources.tables import read_boards, read_posting_store, table_path
-from .ingest import stream_source
+from ..sources.tables import read_boards, read_posting_store, stream_table, table_path
 
 ALERT_COLUMNS = ["identity", *pages.POSTING_COLUMNS]
 _FIRST = ["page_id", "card_pos"]
@@ -62,7 +61,7 @@ def start_job_alerts(spark: SparkSession, boards: DataFrame, known_links: DataFr
                      available_now: bool = True):
     """Start (and with ``available_now``, run to the end of the input) announcing new jobs under
     ``out_folder/alerts``. Start again with the same folders to go on after a stop."""
-    stream = stream_source(spark, snapshots_path, schemas.SNAPSHOTS, max_files_per_trigger)
+    stream = stream_table(spark, snapshots_path, schemas.SNAPSHOTS, max_files_per_trigger)
     found = new_jobs(C.postings(pages.classified_page_cards(stream, boards)), known_links)
     writer = (found.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", f"{out_folder}/alerts"))

@@ -7,11 +7,12 @@ postings table and an append-only rejects table, micro-batch by micro-batch.
   where they are the newest for their link. The state holds small keys only; use the RocksDB
   state store provider at scale.
 * ``foreachBatch`` writes each micro-batch idempotently, keyed by batch id: the batch's cards
-  are written once (parsing happens once and the lineage is cut), its rejects are appended as
-  the batch's part of the rejects table, and the postings table gets a new version that merges
-  the batch into the previous one by latest sighting. A batch replayed after a crash skips the
-  outputs it already completed and rewrites the ones it did not; half-written output is never
-  read.
+  are written once (parsing happens once and the lineage is cut), and its rejects and the latest
+  sighting of each of its links are appended as the batch's parts of the rejects and postings tables.
+  Readers take the latest sighting over the parts. Once the parts appended to the postings are as large as
+  what they were appended to, all become one part, so what a batch writes depends on its own size,
+  not on the table's. A batch replayed after a crash skips the outputs it already completed and
+  rewrites the ones it did not; half-written output is never read.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from ..plans import pages
 from ..plans.card_fields import CURRENT_COLUMNS
 from ..session import new_run_folder
 from ..sources import versioned
-from ..sources.tables import check_schema, read_boards, table_path
+from ..sources.tables import read_boards, stream_table, table_path
 
 POSTINGS, REJECTS, CARDS = "postings", "rejects", "cards"
 
@@ -38,23 +39,6 @@ COUNTS_SCHEMA = ("board_id int, hour timestamp, pages bigint, cards bigint, drop
                  "rejected bigint, valid bigint")
 
 
-def stream_source(spark: SparkSession, path: str, declared, max_files_per_trigger: int | None
-                  ) -> DataFrame:
-    """Stream the Parquet files of a folder, or a single Parquet file, with a declared schema;
-    files already present are checked against it first."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(declared)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fs.exists(p):
-        check_schema(spark.read.parquet(path).schema, declared, path)
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
-        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
-    return reader.parquet(path)
-
-
 def read_rejects(spark: SparkSession, out_folder: str) -> DataFrame | None:
     """The rejects table a stream has appended so far: all complete micro-batch parts."""
     table = f"{out_folder}/{REJECTS}"
@@ -63,7 +47,18 @@ def read_rejects(spark: SparkSession, out_folder: str) -> DataFrame | None:
 
 
 def read_postings(spark: SparkSession, out_folder: str) -> DataFrame | None:
-    return versioned.read_current(spark, f"{out_folder}/{POSTINGS}")
+    """The current postings: each link's latest sighting among all parts appended so far."""
+    parts = versioned.live_parts(spark, f"{out_folder}/{POSTINGS}")
+    if not parts:
+        return None
+    rows = spark.read.parquet(*parts)
+    return C.latest_per_link(rows, "page_id" if "page_id" in rows.columns else "capture_id")
+
+
+def compact_postings(spark: SparkSession, out_folder: str) -> None:
+    """Write the current postings as one part that stands for all parts so far. A stream does this
+    itself after enough batches."""
+    versioned.write_version(read_postings(spark, out_folder), f"{out_folder}/{POSTINGS}", versioned.COMPACTED)
 
 
 def read_failed_pages(spark: SparkSession, out_folder: str) -> DataFrame | None:
@@ -104,11 +99,10 @@ def _upsert_batch(out_folder: str, key: str, checkpoint: str):
             part = C.rejects(cards, key).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             versioned.write_version(part, rejects_table, name)
         if not done_postings:
-            current = C.latest_per_link(C.postings(cards), key)
-            previous = versioned.read_current(spark, postings_table)
-            if previous is not None:
-                current = C.latest_per_link(previous.unionByName(current), key)
-            versioned.write_version(current, postings_table, name)
+            versioned.write_version(C.latest_per_link(C.postings(cards), key), postings_table, name)
+            first, *appended = versioned.part_sizes(spark, postings_table)
+            if sum(appended) > first:
+                compact_postings(spark, out_folder)
     return run
 
 
@@ -130,7 +124,7 @@ def start_page_ingest(spark: SparkSession, boards: DataFrame, snapshots_path: st
     """Start (and with ``available_now``, run to the end of the input) the streaming page
     ingest. Postings and rejects accumulate under ``out_folder``; progress is kept in
     ``checkpoint``, so starting again with the same folders resumes where it stopped."""
-    stream = stream_source(spark, snapshots_path, schemas.SNAPSHOTS, max_files_per_trigger)
+    stream = stream_table(spark, snapshots_path, schemas.SNAPSHOTS, max_files_per_trigger)
     cards = pages.ingested_cards(stream, boards).dropDuplicates(["page_id", "card_pos"])
     return _run(cards, _upsert_batch(out_folder, "page_id", checkpoint), checkpoint,
                 available_now=available_now)
@@ -146,7 +140,7 @@ def start_card_ingest(spark: SparkSession, boards: DataFrame, raw_cards_path: st
                       available_now: bool = True):
     """The streaming ingest over card fields extracted upstream, like the worker queue that
     validates, normalises and upserts scraped items one by one."""
-    stream = stream_source(spark, raw_cards_path, schemas.RAW_CARDS, max_files_per_trigger)
+    stream = stream_table(spark, raw_cards_path, schemas.RAW_CARDS, max_files_per_trigger)
     cards = (C.classify(stream, boards).select(*CARD_STREAM_COLUMNS)
              .dropDuplicates(["capture_id", "card_pos"]))
     return _run(cards, _upsert_batch(out_folder, "capture_id", checkpoint), checkpoint,
@@ -164,7 +158,7 @@ def _write_complete(table: str, checkpoint: str):
 
 def _page_status_stream(spark: SparkSession, boards: DataFrame, snapshots_path: str,
                         max_files_per_trigger: int | None) -> DataFrame:
-    stream = stream_source(spark, snapshots_path, schemas.SNAPSHOTS, max_files_per_trigger)
+    stream = stream_table(spark, snapshots_path, schemas.SNAPSHOTS, max_files_per_trigger)
     rows = extract(stream, JOB_CARDS, keep=pages.PAGE_COLUMNS, keep_empty_pages=True)
     classified = C.classify(rows, boards)
     return classified.select(

@@ -8,6 +8,7 @@ import shutil
 import pytest
 
 from jobsift.plans import pages
+from jobsift.sources import versioned
 from jobsift.sources.tables import read_boards, read_snapshots, table_path
 from jobsift.streaming import ingest
 
@@ -59,3 +60,19 @@ def test_new_checkpoint_on_the_same_output(spark, halves):
     for name, folder in (("one", first), ("two", second)):
         ingest.start_page_ingest(spark, boards, folder, f"{scratch}/out", f"{scratch}/{name}")
     _same(spark, f"{scratch}/out", batch)
+
+
+def test_a_batch_writes_postings_by_its_own_size(spark, halves):
+    boards, first, second, batch, scratch = halves
+    inbox, table = f"{scratch}/in", f"{scratch}/out/{ingest.POSTINGS}"
+    pages_left = spark.read.parquet(second)
+    sizes = []
+    for i, rows in enumerate([spark.read.parquet(first), pages_left.limit(0), pages_left.limit(2), pages_left]):
+        rows.coalesce(1).write.mode("append").parquet(inbox)
+        ingest.start_page_ingest(spark, boards, inbox, f"{scratch}/out", f"{scratch}/progress")
+        sizes.append(versioned.part_sizes(spark, table))
+    assert len(sizes[2]) == 3 and sizes[2][0] == sizes[0][0] > max(sizes[2][1:])
+    _same(spark, f"{scratch}/out", batch)
+    ingest.compact_postings(spark, f"{scratch}/out")
+    assert len(versioned.live_parts(spark, table)) == 1
+    _same(spark, f"{scratch}/out", batch)
