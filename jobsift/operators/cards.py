@@ -134,15 +134,15 @@ def postings(classified: DataFrame) -> DataFrame:
     return normalize(classified.filter(F.col("status") == "valid"))
 
 
-def latest_per_link(sightings: DataFrame, key: str) -> DataFrame:
+def latest_per_link(sightings: DataFrame, key: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per exact job link: the sighting with the greatest (captured_at, key, card_pos)
-    wins whole, nulls included.
+    wins whole, nulls and ``extra`` columns included.
 
-    A hash aggregate with map-side partial aggregation, so a link seen in a third of all rows is
+    An aggregate with map-side partial aggregation, so a link seen in a third of all rows is
     first reduced to one row per task before the shuffle, never collected into one group.
     """
     fields = ["title", "date", "business", "location", "salary", "logo", "source", "country",
-              key, "card_pos", "board_id", "captured_at"]
+              key, "card_pos", "board_id", "captured_at", *extra]
     order = F.struct("captured_at", key, "card_pos")
     winner = F.max_by(F.struct(*fields), order).alias("w")
     out = sightings.groupBy("job_link").agg(winner)
