@@ -1,7 +1,8 @@
 """Quality scores by voting among the nearest labelled documents.
 
-A text becomes a vector of how often each pair of character classes occurs (lower case, capitals,
-digits, single punctuation marks and so on), with the shares of repeated words and lines. Latent
+A text becomes a vector of its terms, weighted by how few labelled documents have them, and of its shape:
+how often each pair of character classes occurs (lower case, capitals, digits, single punctuation marks
+and so on), with the shares of repeated words and lines. Terms are hashed to a fixed number of places. Latent
 semantic analysis of a bounded labelled sample gives the directions that matter; the sample's own
 vectors travel to every task. Each document is compared with all of them, in blocks, and the labels
 of the nearest ones are averaged by similarity.
@@ -10,7 +11,9 @@ of the nearest ones are averaged by similarity.
 from __future__ import annotations
 
 import string
+from collections import Counter
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -22,6 +25,9 @@ from .common import labelled_sample, remainder
 SAMPLE_PER_CLASS = 3000
 _BLOCK = 512
 
+# Places for hashed terms, and how much all terms of a text count beside its shape.
+TERMS, TERM_WEIGHT = 4096, 0.5
+
 
 def _character_classes() -> np.ndarray:
     """Class of each byte of UTF-8: 0 control, 1 a-z, 2 A-Z, 3 digit, 4 space, 5 line feed, 6 part of a
@@ -39,7 +45,7 @@ _CLASSES = _character_classes()
 _KINDS = int(_CLASSES.max()) + 1
 
 
-def features(text: str | None) -> np.ndarray:
+def shape(text: str) -> np.ndarray:
     """Square roots of the shares of class pairs, repeated neighbours, words and lines."""
     found = np.zeros(_KINDS * _KINDS + 3, np.float32)
     if not text:
@@ -54,10 +60,33 @@ def features(text: str | None) -> np.ndarray:
     return np.sqrt(found)
 
 
+def terms(text: str) -> np.ndarray:
+    """How often terms occur at each place, on a logarithmic scale."""
+    counts = Counter(text.lower().split())
+    places = [crc32(word.encode("utf-8", "replace")) % TERMS for word in counts]
+    found = np.bincount(np.array(places, np.int64), np.fromiter(counts.values(), np.float64, len(counts)), TERMS)
+    return np.log1p(found).astype(np.float32)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
+def leading_directions(rows: np.ndarray, dimensions: int, rounds: int = 8) -> np.ndarray:
+    """The directions in which ``rows`` reach furthest, by repeated multiplication of a few more."""
+    start = np.random.default_rng(0).standard_normal((rows.shape[1], dimensions + 16), np.float32)
+    basis, _ = np.linalg.qr(start)
+    for _ in range(rounds):
+        basis, _ = np.linalg.qr(rows.T @ (rows @ basis))
+    _, _, order = np.linalg.svd(rows @ basis, full_matrices=False)
+    return basis @ order[:dimensions].T
+
+
 @dataclass
 class Neighbours:
     """Labelled documents in latent space."""
 
+    rarity: np.ndarray
     directions: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
@@ -65,22 +94,26 @@ class Neighbours:
     sharpness: int = 16
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[int], dimensions: int = 48) -> "Neighbours":
-        found = np.stack([features(t) for t in texts])
-        _, directions = np.linalg.eigh((found.T @ found).astype(np.float64))
-        directions = directions[:, ::-1][:, :dimensions].astype(np.float32)
-        return cls(directions, cls._unit(found @ directions), np.array(labels, np.float32))
+    def fit(cls, texts: list[str], labels: list[int], dimensions: int = 96) -> "Neighbours":
+        held = np.zeros(TERMS, np.float32)
+        for text in texts:
+            held += terms(text) > 0
+        rarity = np.log((1 + len(texts)) / (1 + held)).astype(np.float32)
+        found = cls._features(texts, rarity)
+        directions = leading_directions(found, dimensions)
+        return cls(rarity, directions, _unit(found @ directions), np.array(labels, np.float32))
 
     @staticmethod
-    def _unit(vectors: np.ndarray) -> np.ndarray:
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    def _features(texts: list[str | None], rarity: np.ndarray) -> np.ndarray:
+        weighted = _unit(np.stack([terms(t or "") for t in texts]) * rarity)
+        return np.hstack([np.stack([shape(t or "") for t in texts]), TERM_WEIGHT * weighted])
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         scores = np.empty(len(texts))
         prior = float(self.labels.mean())
         for at in range(0, len(texts), _BLOCK):
-            found = np.stack([features(t) for t in texts[at:at + _BLOCK]])
-            cosines = self._unit(found @ self.directions) @ self.vectors.T
+            found = self._features(texts[at:at + _BLOCK], self.rarity)
+            cosines = _unit(found @ self.directions) @ self.vectors.T
             k = min(self.nearest, cosines.shape[1])
             near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
             weights = np.maximum(np.take_along_axis(cosines, near, 1), 0) ** self.sharpness

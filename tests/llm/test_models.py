@@ -209,3 +209,16 @@ def test_quality_votes(spark):
     assert sum(r.predicted == 1 - texts[r.doc_id][2] for r in held) >= 0.95 * len(held)
     none = quality.score_documents(docs, labels.limit(0)).first()
     assert none.score == 0.5
+
+
+def test_quality_that_shows_only_in_words(spark):
+    # Both classes are made up for the test, of words of the same letters and lengths.
+    rng = random.Random(3)
+    good, bad = (["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(60)] for _ in range(2))
+    rows = [(i, " ".join(rng.choices(bad if i % 2 else good, k=40))) for i in range(300)]
+    docs = spark.createDataFrame([*rows, (300, ""), (301, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i, _ in rows], "doc_id long, quality int")
+    found = {r.doc_id: r for r in quality.score_documents(docs, labels).collect()}
+    held = [r for r in found.values() if r.held_out and r.doc_id < 300]
+    assert len(held) > 30 and all(abs(r.score - (1 - r.doc_id % 2)) < 0.2 for r in held)
+    assert found[300].score == found[301].score
