@@ -30,7 +30,8 @@ def small_files(spark, tmp_path_factory):
 @pytest.mark.parametrize("job, batch", [
     (ingest.ingest_stream, pages.ingest_batch),
     (alerts.alert_new_postings, None),
-    (ingest.stream_hourly_card_counts, None)], ids=lambda f: getattr(f, "__name__", ""))
+    (ingest.stream_hourly_card_counts, None),
+    (ingest.stream_windowed_counts_watermark, None)], ids=lambda f: getattr(f, "__name__", ""))
 def test_small_files_share_a_micro_batch(spark, small_files, job, batch):
     top = f"{shared_folder(spark).removeprefix('file:')}/jobsift"
 
