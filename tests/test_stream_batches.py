@@ -31,7 +31,8 @@ def small_files(spark, tmp_path_factory):
     (ingest.ingest_stream, pages.ingest_batch),
     (alerts.alert_new_postings, None),
     (ingest.stream_hourly_card_counts, None),
-    (ingest.stream_windowed_counts_watermark, None)], ids=lambda f: getattr(f, "__name__", ""))
+    (ingest.stream_windowed_counts_watermark, None),
+    (ingest.stream_rejects, pages.ingest_batch_rejects)], ids=lambda f: getattr(f, "__name__", ""))
 def test_small_files_share_a_micro_batch(spark, small_files, job, batch):
     top = f"{shared_folder(spark).removeprefix('file:')}/jobsift"
 
