@@ -33,7 +33,8 @@ def small_files(spark, tmp_path_factory):
     (ingest.stream_hourly_card_counts, None),
     (ingest.stream_windowed_counts_watermark, None),
     (ingest.stream_rejects, pages.ingest_batch_rejects),
-    (ingest.ingest_stream_restart, pages.ingest_batch)], ids=lambda f: getattr(f, "__name__", ""))
+    (ingest.ingest_stream_restart, pages.ingest_batch),
+    (ingest.ingest_cards_stream, card_fields.ingest_cards)], ids=lambda f: getattr(f, "__name__", ""))
 def test_small_files_share_a_micro_batch(spark, small_files, job, batch):
     top = f"{shared_folder(spark).removeprefix('file:')}/jobsift"
 
