@@ -99,7 +99,10 @@ class Neighbours:
         for text in texts:
             held += terms(text) > 0
         rarity = np.log((1 + len(texts)) / (1 + held)).astype(np.float32)
-        found = cls._features(texts, rarity)
+        # In blocks, so that little but the features themselves is held at a time.
+        found = np.empty((len(texts), _KINDS * _KINDS + 3 + TERMS), np.float32)
+        for at in range(0, len(texts), _BLOCK):
+            found[at:at + _BLOCK] = cls._features(texts[at:at + _BLOCK], rarity)
         directions = leading_directions(found, dimensions)
         return cls(rarity, directions, _unit(found @ directions), np.array(labels, np.float32))
 

@@ -222,3 +222,14 @@ def test_quality_that_shows_only_in_words(spark):
     held = [r for r in found.values() if r.held_out and r.doc_id < 300]
     assert len(held) > 30 and all(abs(r.score - (1 - r.doc_id % 2)) < 0.2 for r in held)
     assert found[300].score == found[301].score
+
+
+def test_learning_quality_holds_little_more_than_the_features():
+    import tracemalloc
+
+    texts = [f"word{i} other{i % 7} text" for i in range(3000)]
+    tracemalloc.start()
+    model = quality.Neighbours.fit(texts, [i % 2 for i in range(3000)], dimensions=8)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * len(texts) * model.directions.shape[0] * 4
