@@ -13,18 +13,20 @@ The ids equal those of the SentencePiece library for byte-pair models without no
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from .common import slices
+
 SPACE = "▁"
 _UNITS = re.compile(r" +[^ \n]*|\n|[^ \n]+")
-_WORDS_AT_ONCE = 100_000
+# What a Python worker holds at once: bytes of text, words to encode and characters of words remembered.
+_BATCH_BYTES, _WORDS_AT_ONCE, _KNOWN_CHARS = 1 << 21, 100_000, 1 << 22
 _NEVER = np.iinfo(np.int64).max
 _TIME = 1 << 31
 
@@ -41,6 +43,8 @@ class Vocabulary:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         size = model.get_piece_size()
         self.size = size
+        self.known: dict[str, bytes] = {}
+        self.known_chars = 0
         self.byte_ids = np.zeros(256, np.int32)
         self.plain: list[bytes] = [b""] * size
         pieces: dict[str, int] = {}
@@ -236,39 +240,32 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return ids, np.bincount(word, minlength=len(words))
 
 
-def encode(texts: list[str | None], vocabulary: Vocabulary) -> list[np.ndarray]:
-    """Ids of each text; null and empty texts have none."""
-    numbers: dict[str, int] = defaultdict(count().__next__)
-    found = []
-    for text in texts:
-        units = _UNITS.findall(" " + text.replace(SPACE, " ")) if text else []
-        found.append(np.fromiter(map(numbers.__getitem__, units), np.int32, len(units)))
-    if not numbers:
-        return [np.zeros(0, np.int32) for _ in texts]
+def _learn(units: list[str], vocabulary: Vocabulary) -> None:
+    """Remember the ids of ``units``, words with the spaces before them, as bytes."""
     # Spaces before the one in front of a word are a run of their own, joined last.
-    units = list(numbers)
     words = [u if u[:2] != "  " else " " + u.lstrip(" ") for u in units]
-    parts = [encode_words(words[i:i + _WORDS_AT_ONCE], vocabulary)
-             for i in range(0, len(words), _WORDS_AT_ONCE)]
-    ids, sizes = (np.concatenate(part) for part in zip(*parts))
-    begins = np.cumsum(sizes) - sizes
-    extra, added = [], 0
-    for i in (i for i, (u, w) in enumerate(zip(units, words)) if len(u) != len(w)):
-        word = ids[begins[i]:begins[i] + sizes[i]]
-        more = len(units[i]) - len(words[i])
-        if word[0] == vocabulary.space:
-            word, more = word[1:], more + 1
-        whole = np.concatenate([np.array(vocabulary.spaces(more), np.int32), word])
-        begins[i], sizes[i] = len(ids) + added, len(whole)
-        extra.append(whole)
-        added += len(whole)
-    ids = np.concatenate([ids, *extra])
-    result = []
-    for units in found:
-        size = sizes[units]
-        inner = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        result.append(ids[np.repeat(begins[units], size) + inner])
-    return result
+    ids, sizes = encode_words(words, vocabulary)
+    ends, every = 4 * np.cumsum(sizes), ids.astype(np.int32).tobytes()
+    for unit, word, begin, end in zip(units, words, (ends - 4 * sizes).tolist(), ends.tolist()):
+        own = every[begin:end]
+        if len(unit) != len(word):
+            more, space = len(unit) - len(word), np.int32(vocabulary.space).tobytes()
+            if own.startswith(space):
+                own, more = own[4:], more + 1
+            own = np.array(vocabulary.spaces(more), np.int32).tobytes() + own
+        vocabulary.known[unit] = own
+    vocabulary.known_chars += sum(map(len, units))
+
+
+def encode(texts: list[str | None], vocabulary: Vocabulary) -> list[np.ndarray]:
+    """Ids of each text; null and empty texts have none. Words are encoded once while they are remembered."""
+    if vocabulary.known_chars > _KNOWN_CHARS:
+        vocabulary.known, vocabulary.known_chars = {}, 0
+    found = [_UNITS.findall(" " + text.replace(SPACE, " ")) if text else [] for text in texts]
+    new = list(set(chain.from_iterable(found)).difference(vocabulary.known))
+    for i in range(0, len(new), _WORDS_AT_ONCE):
+        _learn(new[i:i + _WORDS_AT_ONCE], vocabulary)
+    return [np.frombuffer(b"".join(map(vocabulary.known.__getitem__, units)), np.int32) for units in found]
 
 
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
@@ -278,26 +275,25 @@ def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     return text[1:] if text.startswith(" ") else text
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, _BATCH_BYTES):
+        texts = [t or "" for t in batch.column("text").to_pylist()]
+        ids = encode(texts, vocabulary)
+        exact = [decode(i, vocabulary) == t for i, t in zip(ids, texts)]
+        yield pa.record_batch(
+            [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())),
+             pa.array([len(i) for i in ids], pa.int64()), pa.array(exact, pa.bool_())],
+            ["doc_id", "ids", "n_ids", "exact"])
+
+
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, ids, n_ids and exact (whether the ids decode to
     the same text; a text that holds U+2581, the mark for a space, does not). Null texts are encoded
     and compared as empty ones."""
     model = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = model.value
-        for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = encode(texts, vocabulary)
-            exact = [decode(i, vocabulary) == t for i, t in zip(ids, texts)]
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())),
-                 pa.array([len(i) for i in ids], pa.int64()), pa.array(exact, pa.bool_())],
-                ["doc_id", "ids", "n_ids", "exact"])
-
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, ids array<int>, n_ids long, exact boolean")
+        lambda batches: _encoded(batches, model.value), f"doc_id {kind}, ids array<int>, n_ids long, exact boolean")
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:

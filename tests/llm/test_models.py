@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,17 @@ def test_stored_pieces_decode_to_the_texts(spark, scratch):
     assert {r.doc_id: r.text for r in found} == {i: t or "" for i, t in enumerate(texts)}
 
 
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="needs TOKENIZER_DIR")
+def test_encoding_holds_a_part_of_a_large_batch_at_once():
+    vocabulary = pieces.Vocabulary(MODEL)
+    batch = pa.record_batch({"doc_id": range(1200), "text": ["some words of a text " * 500] * 1200})
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in pieces._encoded(iter([batch]), vocabulary))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 1200 and peak < 60e6
+
+
 def test_nearest_recall(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(800, 16))
