@@ -5,11 +5,12 @@ at the plane of rank and weight that belongs to a run; those that land under its
 64 coordinates the dart of lowest rank is kept. Two texts keep the same dart with a probability equal
 to their weighted Jaccard similarity, and a text needs only a few hundred darts, however long it is.
 
-Coordinates are joined in bands of four, and each band also together with the next one. Texts in one bucket
-are not paired with each other: each is compared with the bucket's leaders, its first and its last text, so
-comparisons grow with the texts and not with the square of a bucket. Two similar texts share several buckets, with
-different leaders; the double bands keep texts apart that merely share a passage. Most pairs that are not
-similar are seen from their signatures; the others are compared exactly, on the runs of both texts.
+Coordinates are joined in bands of four, and each band also together with the next one. At first each text of a
+bucket is compared with the bucket's leaders only, its first and its last text, which brings nearly all
+similar texts together. Texts of one bucket that are still in different groups are then compared with each other. In a
+bucket of copies these are few. A bucket of texts that all differ takes the square of its size, in blocks that are spread over
+tasks. Both comparisons are exact, on the runs of both texts; at first, most pairs that are not similar are
+seen from their signatures.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ RUN, SIMILARITY = 5, 0.8
 COORDINATES, BAND = 64, 4
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _BATCH_BYTES = 1 << 21
+# Texts of a bucket on either side of a block of comparisons.
+_BLOCK = 1000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -115,7 +119,7 @@ def _poisson(uniform: np.ndarray, mean: float) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Instead of each text: its runs as 32-bit numbers, a digest of them, the lowest bits of its signature and
-    the keys of its buckets."""
+    the keys of its buckets, even for single bands and odd for double ones."""
     for batch in slices(batches, _BATCH_BYTES):
         found = word_runs(batch.column("text").to_pylist())
         darts = dart_minhash([runs for runs, _ in found], [times for _, times in found])
@@ -125,7 +129,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(BAND):
             bands = _mix(bands) ^ darts[:, :, i]
         double = _mix(_mix(bands) + np.roll(bands, 1, axis=1))
-        buckets = np.concatenate([_mix(bands), double], axis=1).view(np.int64)
+        one = np.uint64(1)
+        buckets = np.concatenate([_mix(bands) & ~one, double | one], axis=1).view(np.int64)
         sets = [each_occurrence(*each) for each in found]
         yield pa.record_batch(
             [batch.column("doc_id"), batch.column("text_key"),
@@ -160,13 +165,69 @@ def _similar(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame
             .select("a", "b"))
 
 
+def _runs(nodes: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The runs of the texts that ``nodes`` names."""
+    # Stored, their size is known before the join: while they are few, the runs need no shuffle.
+    compared = stored(nodes.select("node").distinct(), "compared-nodes")
+    return stored(sketches.select(F.col("row").alias("node"), "runs").join(compared, "node"), "word-runs")
+
+
+def _apart(met: DataFrame, groups: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs (a, b) among texts that share a bucket of ``met`` (node, bucket, texts) but no group; of
+    those between one text and one group, one in each block.
+
+    Of each bucket, the texts outside its largest group are compared with all of its texts."""
+    crowd = stored(met.where((F.col("texts") > 3) & (F.col("bucket").bitwiseAND(1) == 0)).join(groups, "node", "left")
+                   .select("node", "bucket", F.coalesce("root", "node").alias("root")), "crowded-buckets")
+    parts = crowd.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
+    placed = stored(crowd.join(parts, "bucket").select(
+        "bucket", "node", "root", (F.col("root") != F.col("most.root")).alias("outside"),
+        F.ceil(F.col("n") / _BLOCK).alias("columns"), F.ceil((F.col("n") - F.col("most.n")) / _BLOCK).alias("rows")),
+        "texts-apart")
+
+    def side(rows: DataFrame, across: str, own: str, outside: bool) -> DataFrame:
+        block = F.pmod(F.xxhash64("node"), F.col(own + "s"))
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(across + "s") - 1))
+        return rows.select("bucket", every.alias(across), block.alias(own), "node", "root",
+                           F.lit(outside).alias("outside"))
+
+    blocks = side(placed.where("outside"), "column", "row", True).unionByName(side(placed, "row", "column", False))
+
+    def compare(block: pa.Table) -> pa.Table:
+        outside = block.column("outside").to_numpy()
+        nodes, roots = block.column("node").to_numpy(), block.column("root").to_numpy()
+        runs = block.column("runs").combine_chunks()
+        sizes, values = pc.list_value_length(runs).to_numpy(), runs.flatten().to_numpy()
+        begins = np.cumsum(sizes) - sizes
+        # Where each run occurs among all texts of the block.
+        owner = np.repeat(np.arange(len(nodes)), sizes)
+        among = np.flatnonzero(~outside[owner])
+        among = among[np.argsort(values[among], kind="stable")]
+        ordered, owner = values[among], owner[among]
+        a, b = [], []
+        for i in np.flatnonzero(outside):
+            own = values[begins[i]:begins[i] + sizes[i]]
+            low, high = np.searchsorted(ordered, own), np.searchsorted(ordered, own, side="right")
+            times = high - low
+            at = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+            shared = np.bincount(owner[at], minlength=len(nodes))
+            hit = np.flatnonzero((shared >= similarity * (sizes[i] + sizes - shared)) & (roots != roots[i]) & ~outside)
+            hit = hit[np.unique(roots[hit], return_index=True)[1]]
+            a += [nodes[i]] * len(hit)
+            b += nodes[hit].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return blocks.join(_runs(placed, sketches), "node").groupBy("bucket", "row", "column").applyInArrow(
+        compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, group_id (smallest doc_id of its group),
     group_size, kept (one row of each group) and text_key.
 
-    A group is a set of texts that links connect. A text is linked to each leader of its buckets that is at
-    least ``similarity`` like it, and to texts with the same runs. Two similar texts without a link of
-    their own are in one group if leaders connect them, as nearly always. Texts of fewer than five words
+    A group is a set of texts that links connect: texts that share a bucket and are at least ``similarity``
+    alike, and texts with the same runs, are in one group. Texts of fewer than five words
     are alike only if equal in lower case; null and empty texts form one group. Null ids come last;
     repeated rows belong to one group."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -179,15 +240,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     firsts = stored(sketches.select(F.col("row").alias("node"), "buckets", "signature")
                     .join(nodes.select("node"), "node"), "distinct-sketches")
     members = firsts.select("node", F.explode("buckets").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    pairs = stored(members.join(leaders.where("first != last"), "bucket").select(
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"),
+                                            F.count("*").alias("texts"))
+    met = stored(members.join(leaders.where("first != last"), "bucket"), "shared-buckets")
+    pairs = stored(met.select(
         "node", F.explode(F.array("first", "last")).alias("leader")).where("node != leader").select(
         F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), "pairs")
     likely = stored(_likely(pairs, firsts, similarity), "likely-pairs")
-    # Stored, their size is known before the join: while they are few, the runs need no shuffle.
-    compared = stored(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared-nodes")
-    runs = stored(sketches.select(F.col("row").alias("node"), "runs").join(compared, "node"), "word-runs")
+    runs = _runs(likely.select(F.explode(F.array("a", "b")).alias("node")), sketches)
     groups = connected(stored(_similar(likely, runs, similarity), "similar-pairs"))
+    apart = stored(_apart(met, groups, sketches, similarity), "pairs-apart")
+    if not apart.isEmpty():
+        groups = connected(groups.toDF("a", "b").unionByName(apart))
 
     named = stored(sketches.select("doc_id", "text_key", "row", "digest").join(nodes, "digest")
                    .join(groups, "node", "left").select(

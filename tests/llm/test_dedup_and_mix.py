@@ -102,6 +102,24 @@ def test_a_large_group_of_near_copies_is_found(spark):
     assert all(groups[i] == i for i in range(700, 900))
 
 
+def test_no_link_between_edited_copies_is_lost(spark):
+    """Copies edited so much that most are not similar, and so few to the leaders of their buckets."""
+    rng = random.Random(5)
+    base = _words(78, 200).split()
+    texts = []
+    for _ in range(500):
+        copy = list(base)
+        for at in rng.sample(range(200), rng.choice([3, 5, 7, 9])):
+            copy[at] = f"x{rng.randrange(40)}"
+        texts.append(copy)
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in texts]
+    docs = spark.createDataFrame([(i, " ".join(t), "s", 0) for i, t in enumerate(texts)], DOCS)
+    groups = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(docs).collect()}
+    similar = [(i, j) for i in range(500) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert len(similar) > 100
+    assert [pair for pair in similar if groups[pair[0]] != groups[pair[1]]] == []
+
+
 def test_weighted_signatures_estimate_similarity():
     import numpy as np
     elements = np.arange(300, dtype=np.uint64)
