@@ -47,9 +47,10 @@ class _Words:
         found = [_WORD.findall(text) for text in texts]
         new = list(set(chain.from_iterable(found)).difference(self.known))
         self.chars += sum(map(len, new))
-        first = [word for word in new if not word[0].isspace()]
-        new = [word for word in new if word[0].isspace()]
-        for part in [[word] for word in first] + [new[i:i + _AT_ONCE] for i in range(0, len(new), _AT_ONCE)]:
+        # The first word of a text and white space at its end would run into their neighbours.
+        alone = [word for word in new if word.isspace() or not word[0].isspace()]
+        new = list(set(new).difference(alone))
+        for part in [[word] for word in alone] + [new[i:i + _AT_ONCE] for i in range(0, len(new), _AT_ONCE)]:
             self._learn(part)
         for words in found:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
