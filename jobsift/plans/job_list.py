@@ -18,6 +18,9 @@ from .vacancies import WORD, match_postings
 # A posting counts as open this long after it was last captured.
 OPEN_HOURS = 30 * 24
 
+# Pairs of a record and a search's word that one task scores; they are what its memory grows with.
+PAIRS_PER_TASK = 500_000
+
 LIST_COLUMNS = ["vacancy", "title", "date", "business", "location", "salary", "country", "pay_low",
                 "pay_high", "pay_period", "links", "first_seen", "last_seen"]
 
@@ -65,26 +68,34 @@ def _words(*columns: str) -> Column:
     return F.regexp_extract_all(F.lower(F.concat_ws(" ", *columns)), F.lit(WORD), F.lit(0))
 
 
-def best_matches(searches: DataFrame, records: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` records (vacancy, title, business, location) for each search (q, place), by BM25 over
-    words: rare words count more, repeated ones and those of long records less. Only records that share
-    a word with a search are compared with it."""
+def match_scores(searches: DataFrame, records: DataFrame) -> DataFrame:
+    """The score of each record (vacancy, title, business, location) for each search (q, place) that shares
+    a word with it, by BM25: rare words count more, repeated ones and those of long records less.
+
+    Each task scores its share of the records. The more pairs share a word, the more tasks there are."""
     held = stored(records.select("vacancy", _words("title", "business", "location").alias("words")),
                   "record-words")
     records_n, mean = held.agg(F.count("*"), F.avg(F.size("words"))).first()
     if not mean:
         mean = 1.0
     length = 1.2 * (0.25 + 0.75 * F.col("length") / F.lit(mean))
-    terms = held.select("vacancy", F.size("words").alias("length"), F.explode("words").alias("word")).groupBy(
-        "vacancy", "length", "word").agg(F.count("*").alias("times"))
-    spread = terms.groupBy("word").agg(F.count("*").alias("n")).select("word", F.log(
-        1 + (F.lit(records_n) - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("rarity"))
-    asked = searches.select("q", "place", F.explode(F.array_distinct(_words("q", "place"))).alias("word"))
+    terms = stored(held.select("vacancy", F.size("words").alias("length"), F.explode("words").alias("word")).groupBy(
+        "vacancy", "length", "word").agg(F.count("*").alias("times")), "record-terms")
+    spread = terms.groupBy("word").agg(F.count("*").alias("n")).withColumn("rarity", F.log(
+        1 + (F.lit(records_n) - F.col("n") + 0.5) / (F.col("n") + 0.5)))
+    asked = stored(searches.select("q", "place", F.explode(F.array_distinct(_words("q", "place"))).alias("word"))
+                   .join(spread, "word"), "search-words")
+    tasks = 1 + (asked.agg(F.sum("n")).first()[0] or 0) // PAIRS_PER_TASK
     weight = F.col("rarity") * 2.2 * F.col("times") / (F.col("times") + length)
-    scores = asked.join(spread, "word").join(terms, "word").groupBy("q", "place", "vacancy").agg(
+    return terms.repartition(tasks, "vacancy").join(asked, "word").groupBy("vacancy", "q", "place").agg(
         F.round(F.sum(weight), 6).alias("score"))
+
+
+def best_matches(searches: DataFrame, records: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` records (vacancy, title, business, location) with the greatest scores for each search
+    (q, place). Only records that share a word with a search are compared with it."""
     order = Window.partitionBy("q", "place").orderBy(F.desc("score"), "vacancy")
-    best = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best = match_scores(searches, records).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return best.join(records.select("vacancy", "title", "business", "location"), "vacancy").select(
         "q", "place", "rank", "vacancy", "title", "business", "location", "score")
 

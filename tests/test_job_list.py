@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir, normalized
 from jobsift.functions.pay import parse_pay
@@ -90,6 +91,19 @@ def test_searches(spark, world):
         assert found[key].vacancy == vacancy and found[key].score == pytest.approx(score, abs=2e-6)
 
 
+def test_searches_are_scored_in_shares(spark, monkeypatch):
+    """One word that all searches and records share makes many pairs; no task gets them all."""
+    monkeypatch.setattr(job_list, "PAIRS_PER_TASK", 1000)
+    records = spark.range(400).selectExpr("concat('job ', id) as vacancy", "'cook' as title",
+                                          "concat('Inn ', id) as business", "'Oakhaven' as location")
+    searches = spark.range(20).selectExpr("'cook' as q", "concat('town', id) as place").distinct()
+    shares = job_list.match_scores(searches, records).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in shares) == 400 * 20
+    assert max(r["count"] for r in shares) <= 2000
+    best = job_list.best_matches(searches, records, top=3).collect()
+    assert len(best) == 60 and {r.vacancy for r in best} == {"job 0", "job 1", "job 10"}
+
+
 def test_durations(spark, world):
     folder, seen, captured, _ = world
     jobs, titles = defaultdict(list), defaultdict(list)
